@@ -59,11 +59,17 @@ class KeyedTable:
         """Create the empty table when it is absent."""
         if not self.exists():
             empty = self.spark.createDataFrame([], self.schema)
-            self._write(empty.withColumn(PARTITION, F.year(self.date_col)), self.path, "errorifexists")
+            self._write(empty.withColumn(PARTITION, F.year(self.date_col).cast("int")), self.path, "errorifexists")
         return self
 
+    def _stored(self, path: str | None = None) -> DataFrame:
+        """The folder's rows with the partition column; the schema is given, so an
+        empty table (no data files yet) reads as empty."""
+        stored = T.StructType(self.schema.fields + [T.StructField(PARTITION, T.IntegerType())])
+        return self.spark.read.schema(stored).parquet(path or self.path)
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         (
@@ -79,15 +85,15 @@ class KeyedTable:
         self.ensure()
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         require_unique_keys(batch, self.keys)
-        batch = batch.withColumn(PARTITION, F.year(self.date_col))
+        batch = batch.withColumn(PARTITION, F.year(self.date_col).cast("int"))
         years = batch.select(PARTITION).distinct()
-        target = self.spark.read.parquet(self.path)
+        target = self._stored()
         touched = target.join(years, PARTITION, "left_semi")
         merged = merge_rows(touched, batch, self.keys + (PARTITION,))
         staging = f"{self.path}_staging_{uuid.uuid4().hex}"
         try:
             self._write(merged, staging, "errorifexists")
-            self._write(self.spark.read.parquet(staging), self.path, "overwrite")
+            self._write(self._stored(staging), self.path, "overwrite")
         finally:
             remove_own_path(self.spark, staging)
         return self.read()
