@@ -67,9 +67,15 @@ def features_incremental(prices: DataFrame, stored: DataFrame, key: str = "symbo
 
 
 def run_features_incremental(prices: DataFrame, table: KeyedTable, key: str = "symbol") -> DataFrame:
-    """Compute the new rows and upsert them; returns the new rows."""
+    """Compute the new rows and upsert them; returns the new rows.
+
+    The stored table's last date is read first, as a value, so the returned
+    rows do not depend on table files the upsert replaces.
+    """
     table.ensure()
-    new_rows = features_incremental(one_row_per_key(prices, key), table.read(), key)
+    d0 = table.read().agg(F.max("date")).first()[0]
+    since = prices.sparkSession.createDataFrame([(d0,)], "date date")
+    new_rows = features_incremental(one_row_per_key(prices, key), since, key)
     table.upsert(new_rows)
     return new_rows
 
