@@ -15,205 +15,191 @@ Definitions (rows are counted within a series, see ``series``):
 
 Everything except the exponential mean is a native window expression over
 one shared window, so the whole feature set costs one shuffle and one sort.
-The exponential mean is a recurrence with no fixed frame.  Without a missing
-gain inside the last 14 rows the simple mean always exists and the recurrence
-is never consulted, so only the series that do have such a hole go through a
-grouped pandas function (one series per call), and the rest never leave the JVM.
+Without a missing gain inside the last 14 rows the simple mean always exists
+and the recurrence is never consulted, so only series that do have such a
+hole go through grouped pandas functions (``ewm``); the rest never leave the
+JVM.  Hot series are evaluated in chunks (``panel``) with the same
+expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkbars.operators.series import (
-    carried_close,
-    clean_close,
-    full_rows_mean,
-    full_rows_stddev,
-    ratio_change,
-    series_window,
-)
+from sparkbars.operators.ewm import ewm_chunked, ewm_whole_series, recurrence_function
+from sparkbars.operators.panel import DEFAULT_POLICY, SeriesFrame, SplitPolicy, split_frames, union_all
+from sparkbars.operators.series import clean_close, full_rows_mean, full_rows_stddev, ratio_change
 
 RSI_PERIOD = 14
 MOMENTUM_LOOKBACK = 10
 VOL_WINDOW = 21
+ALPHA = 1.0 / RSI_PERIOD
 
-
-def ewm_group_function(columns: list[str], alpha: float, min_obs: int):
-    """Build a grouped-map function adding ``ewm_<c>`` for each column in order ``rn``.
-
-    The recurrence: the mean m starts at the first non-NULL value; a later value
-    x that comes g rows after the previous one sets m to (q*m + alpha*x) / (q + alpha)
-    with q = (1 - alpha)**g; NULL rows leave m unchanged.  A row reports m once
-    ``min_obs`` values have been seen.  Self-contained so that Python workers
-    need nothing but numpy and pandas.
-    """
-
-    def run(pdf):
-        import numpy as np
-
-        pdf = pdf.sort_values("rn", kind="stable")
-        keep = 1.0 - alpha
-        for name in columns:
-            values = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
-            out = np.full(len(values), np.nan)
-            m = np.nan
-            seen = 0
-            last = -1
-            for i in range(len(values)):
-                x = values[i]
-                if x == x:
-                    if seen == 0:
-                        m = x
-                    elif m != x:
-                        q = keep ** (i - last)
-                        m = (q * m + alpha * x) / (q + alpha)
-                    seen += 1
-                    last = i
-                if seen >= min_obs:
-                    out[i] = m
-            pdf["ewm_" + name] = out
-        return pdf
-
-    return run
-
-
-def _with_gain_loss(df: DataFrame, w) -> DataFrame:
-    delta = F.col("close") - F.lag("close", 1).over(w)
-    return (
-        df.withColumn("_delta", delta)
-        .withColumn("gain", F.when(F.col("_delta").isNotNull(), F.greatest("_delta", F.lit(0.0))))
-        .withColumn("loss", F.when(F.col("_delta").isNotNull(), F.greatest(-F.col("_delta"), F.lit(0.0))))
-        .drop("_delta")
-    )
-
-
-def _prepared(bars: DataFrame, key: str) -> tuple[DataFrame, object]:
-    df = bars.withColumn("close", clean_close(F.col("close")))
-    w = series_window(df, key)
-    return df, w
+# Kept for callers that run the recurrence on one pandas frame.
+ewm_group_function = recurrence_function
 
 
-def rolling_mean(bars: DataFrame, key: str = "symbol", n: int = RSI_PERIOD) -> DataFrame:
-    """symbol, date, mean_gain_<n>: mean gain of the last n rows when all are known."""
-    df, w = _prepared(bars, key)
-    df = _with_gain_loss(df, w)
-    return df.select(
-        F.col(key).alias("symbol"), "date", full_rows_mean(F.col("gain"), w, n).alias(f"mean_gain_{n}")
-    )
+def frames_of(bars: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False) -> list[SeriesFrame]:
+    return split_frames(bars.withColumn("close", clean_close(F.col("close"))), key, policy, dedupe)
 
 
-def momentum(bars: DataFrame, key: str = "symbol", lookback: int = MOMENTUM_LOOKBACK) -> DataFrame:
-    """symbol, date, momentum_<n>d = close / close n rows earlier - 1."""
-    df, w = _prepared(bars, key)
-    value = ratio_change(F.col("close"), F.lag("close", lookback).over(w))
-    return df.select(F.col(key).alias("symbol"), "date", value.alias(f"momentum_{lookback}d"))
+def gains(frame: SeriesFrame) -> tuple[Column, Column, Column]:
+    delta = F.col("close") - F.lag("close", 1).over(frame.w)
+    gain = F.when(delta.isNotNull(), F.greatest(delta, F.lit(0.0)))
+    loss = F.when(delta.isNotNull(), F.greatest(-delta, F.lit(0.0)))
+    return delta, gain, loss
 
 
-def volatility(bars: DataFrame, key: str = "symbol", n: int = VOL_WINDOW) -> DataFrame:
-    """symbol, date, vol_21d: sample stddev of the last n carried-forward returns."""
-    df, w = _prepared(bars, key)
-    df = df.withColumn("_c", carried_close(F.col("close"), w))
-    df = df.withColumn("_ret", ratio_change(F.col("_c"), F.lag("_c", 1).over(w)))
-    return df.select(F.col(key).alias("symbol"), "date", full_rows_stddev(F.col("_ret"), w, n).alias("vol_21d"))
+def carried_close(frame: SeriesFrame) -> Column:
+    """The row's close, or the last known close before it (carried across chunks)."""
+    running = frame.w.rowsBetween(Window.unboundedPreceding, 0)
+    return F.coalesce(F.last("close", ignorenulls=True).over(running), frame.carry_close)
 
 
-def ewm_mean(bars: DataFrame, key: str = "symbol", period: int = RSI_PERIOD) -> DataFrame:
-    """symbol, date, ewm_gain_<n>: the exponential mean of gain behind the RSI fallback.
+def carried_return(frame: SeriesFrame, df: DataFrame) -> tuple[DataFrame, Column]:
+    df = df.withColumn("_cf", carried_close(frame))
+    return df, ratio_change(F.col("_cf"), F.lag("_cf", 1).over(frame.w))
 
-    Runs the recurrence for every series, one series per grouped-map call.
-    """
-    df, w = _prepared(bars, key)
-    df = _with_gain_loss(df, w).withColumn("rn", F.row_number().over(w))
-    staged = df.select(F.col(key).alias("symbol"), "date", "rn", "gain")
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("rn", T.IntegerType()),
-            T.StructField("gain", T.DoubleType()),
-            T.StructField("ewm_gain", T.DoubleType()),
-        ]
-    )
-    fn = ewm_group_function(["gain"], 1.0 / period, period)
-    out = staged.groupBy("symbol").applyInPandas(fn, schema)
-    return out.select("symbol", "date", F.col("ewm_gain").alias(f"ewm_gain_{period}"))
 
+def _own(frame: SeriesFrame, df: DataFrame) -> DataFrame:
+    return df.where(frame.keep) if frame.chunked else df
 
-def _rsi_value(g, l):
-    return F.when(
-        g.isNotNull() & l.isNotNull() & (l != 0), F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l)
-    )
 
-
-def _indicator_frame(bars: DataFrame, key: str, lookback: int, vol_window: int, ret_col: str | None) -> DataFrame:
-    """All native window columns, in one window pass, plus the fallback flag."""
-    df, w = _prepared(bars, key)
-    df = _with_gain_loss(df, w)
+def _indicator_rows(frame: SeriesFrame, lookback: int, vol_window: int, ret_col: str | None) -> DataFrame:
+    """Own rows of one frame with every native window column and the hole flag."""
+    w = frame.w
+    _, gain, loss = gains(frame)
+    df = frame.rows.withColumn("gain", gain).withColumn("loss", loss)
     if ret_col is None:
-        df = df.withColumn("_c", carried_close(F.col("close"), w))
-        df = df.withColumn("_ret", ratio_change(F.col("_c"), F.lag("_c", 1).over(w)))
+        df, ret = carried_return(frame, df)
+        df = df.withColumn("_ret", ret)
     else:
         df = df.withColumn("_ret", F.col(ret_col))
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
     df = (
-        df.withColumn("rn", F.row_number().over(w))
+        df.withColumn("rn", frame.rn)
         .withColumn("mean_gain", full_rows_mean(F.col("gain"), w, RSI_PERIOD))
         .withColumn("mean_loss", full_rows_mean(F.col("loss"), w, RSI_PERIOD))
-        .withColumn("seen", F.count("gain").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("seen", F.count(F.when(frame.keep, F.col("gain"))).over(running) + frame.seen_before)
         .withColumn("momentum", ratio_change(F.col("close"), F.lag("close", lookback).over(w)))
         .withColumn("vol", full_rows_stddev(F.col("_ret"), w, vol_window))
     )
     hole = (F.col("mean_gain").isNull() | F.col("mean_loss").isNull()) & (F.col("seen") >= RSI_PERIOD)
-    return df.withColumn("needs_ewm", F.max(hole).over(Window.partitionBy(key)))
+    df = _own(frame, df.withColumn("hole", hole))
+    chunk = F.col("_chunk") if frame.chunked else F.lit(0).cast("long")
+    return df.select(
+        F.col(frame.key).alias("key"), "date", "rn", chunk.alias("chunk"),
+        "gain", "loss", "mean_gain", "mean_loss", "momentum", "vol", "hole",
+    )
 
 
-_FALLBACK_SCHEMA = T.StructType(
+_PASS = T.StructType(
     [
-        T.StructField("key", T.StringType()),
         T.StructField("date", T.DateType()),
-        T.StructField("rn", T.IntegerType()),
-        T.StructField("gain", T.DoubleType()),
-        T.StructField("loss", T.DoubleType()),
         T.StructField("mean_gain", T.DoubleType()),
         T.StructField("mean_loss", T.DoubleType()),
         T.StructField("momentum", T.DoubleType()),
         T.StructField("vol", T.DoubleType()),
-        T.StructField("ewm_gain", T.DoubleType()),
-        T.StructField("ewm_loss", T.DoubleType()),
     ]
 )
 
 
-def _with_rsi(frame: DataFrame, key: str) -> DataFrame:
-    """Attach rsi: native for series with no hole, recurrence for the others."""
-    cols = ["date", "rn", "gain", "loss", "mean_gain", "mean_loss", "momentum", "vol"]
-    native = frame.where(~F.col("needs_ewm")).select(F.col(key).alias("key"), *cols).withColumn(
-        "rsi", _rsi_value(F.col("mean_gain"), F.col("mean_loss"))
+def _rsi_value(g: Column, l: Column) -> Column:
+    return F.when(g.isNotNull() & l.isNotNull() & (l != 0), F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l))
+
+
+def _with_rsi(frame: SeriesFrame, rows: DataFrame) -> DataFrame:
+    """key, date, rsi, momentum, vol: native RSI where no series hole exists,
+    the exponential fallback for series that have one."""
+    if frame.chunked:
+        flags = rows.groupBy("key").agg(F.max("hole").alias("needs_ewm"))
+        cond = rows["key"].eqNullSafe(flags["key"])
+        rows = rows.join(flags, cond).drop(flags["key"])
+    else:
+        rows = rows.withColumn("needs_ewm", F.max("hole").over(Window.partitionBy("key")))
+    native = rows.where(~F.col("needs_ewm")).select(
+        "key", "date", _rsi_value(F.col("mean_gain"), F.col("mean_loss")).alias("rsi"), "momentum", "vol"
     )
-    fn = ewm_group_function(["gain", "loss"], 1.0 / RSI_PERIOD, RSI_PERIOD)
-    fallback = (
-        frame.where(F.col("needs_ewm"))
-        .select(F.col(key).alias("key"), *cols)
-        .groupBy("key")
-        .applyInPandas(fn, _FALLBACK_SCHEMA)
-        .withColumn(
-            "rsi",
-            _rsi_value(
-                F.coalesce(F.col("mean_gain"), F.col("ewm_gain")),
-                F.coalesce(F.col("mean_loss"), F.col("ewm_loss")),
-            ),
-        )
-        .drop("ewm_gain", "ewm_loss")
+    holed = rows.where(F.col("needs_ewm"))
+    if frame.chunked:
+        ewm = ewm_chunked(holed, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
+    else:
+        ewm = ewm_whole_series(holed, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
+    fallback = ewm.select(
+        "key",
+        "date",
+        _rsi_value(
+            F.coalesce(F.col("mean_gain"), F.col("ewm_gain")), F.coalesce(F.col("mean_loss"), F.col("ewm_loss"))
+        ).alias("rsi"),
+        "momentum",
+        "vol",
     )
     return native.unionByName(fallback)
 
 
-def rsi(bars: DataFrame, key: str = "symbol") -> DataFrame:
+def rolling_mean(bars: DataFrame, key: str = "symbol", n: int = RSI_PERIOD, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """symbol, date, mean_gain_<n>: mean gain of the last n rows when all are known."""
+    parts = []
+    for frame in frames_of(bars, key, policy):
+        _, gain, _ = gains(frame)
+        df = frame.rows.withColumn("gain", gain)
+        df = df.withColumn("_m", full_rows_mean(F.col("gain"), frame.w, n))
+        parts.append(_own(frame, df).select(F.col(key).alias("symbol"), "date", F.col("_m").alias(f"mean_gain_{n}")))
+    return union_all(parts)
+
+
+def momentum(bars: DataFrame, key: str = "symbol", lookback: int = MOMENTUM_LOOKBACK, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """symbol, date, momentum_<n>d = close / close n rows earlier - 1."""
+    parts = []
+    for frame in frames_of(bars, key, policy):
+        value = ratio_change(F.col("close"), F.lag("close", lookback).over(frame.w))
+        df = frame.rows.withColumn("_v", value)
+        parts.append(_own(frame, df).select(F.col(key).alias("symbol"), "date", F.col("_v").alias(f"momentum_{lookback}d")))
+    return union_all(parts)
+
+
+def volatility(bars: DataFrame, key: str = "symbol", n: int = VOL_WINDOW, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """symbol, date, vol_21d: sample stddev of the last n carried-forward returns."""
+    parts = []
+    for frame in frames_of(bars, key, policy):
+        df, ret = carried_return(frame, frame.rows)
+        df = df.withColumn("_ret", ret).withColumn("_v", full_rows_stddev(F.col("_ret"), frame.w, n))
+        parts.append(_own(frame, df).select(F.col(key).alias("symbol"), "date", F.col("_v").alias("vol_21d")))
+    return union_all(parts)
+
+
+def ewm_mean(bars: DataFrame, key: str = "symbol", period: int = RSI_PERIOD, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """symbol, date, ewm_gain_<n>: the exponential mean of gain behind the RSI fallback."""
+    extra = T.StructType([T.StructField("date", T.DateType())])
+    parts = []
+    for frame in frames_of(bars, key, policy):
+        _, gain, _ = gains(frame)
+        df = frame.rows.withColumn("gain", gain).withColumn("rn", frame.rn)
+        chunk = F.col("_chunk") if frame.chunked else F.lit(0).cast("long")
+        own = _own(frame, df).select(F.col(key).alias("key"), "date", "rn", chunk.alias("chunk"), "gain")
+        if frame.chunked:
+            out = ewm_chunked(own, ["gain"], 1.0 / period, period, extra)
+        else:
+            out = ewm_whole_series(own, ["gain"], 1.0 / period, period, extra)
+        parts.append(out.select(F.col("key").alias("symbol"), "date", F.col("ewm_gain").alias(f"ewm_gain_{period}")))
+    return union_all(parts)
+
+
+def _features(bars: DataFrame, key: str, lookback: int, vol_window: int, ret_col: str | None,
+              policy: SplitPolicy, dedupe: bool) -> DataFrame:
+    parts = []
+    for frame in frames_of(bars, key, policy, dedupe):
+        rows = _indicator_rows(frame, lookback, vol_window, ret_col)
+        parts.append(_with_rsi(frame, rows))
+    return union_all(parts)
+
+
+def rsi(bars: DataFrame, key: str = "symbol", policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """symbol, date, rsi_14."""
-    frame = _indicator_frame(bars, key, MOMENTUM_LOOKBACK, VOL_WINDOW, None)
-    return _with_rsi(frame, key).select(F.col("key").alias("symbol"), "date", F.col("rsi").alias("rsi_14"))
+    out = _features(bars, key, MOMENTUM_LOOKBACK, VOL_WINDOW, None, policy, False)
+    return out.select(F.col("key").alias("symbol"), "date", F.col("rsi").alias("rsi_14"))
 
 
 def features_daily(
@@ -222,15 +208,18 @@ def features_daily(
     momentum_lookback: int = MOMENTUM_LOOKBACK,
     vol_window: int = VOL_WINDOW,
     ret_col: str | None = None,
+    policy: SplitPolicy = DEFAULT_POLICY,
+    dedupe: bool = False,
 ) -> DataFrame:
     """date, ticker, rsi_14, momentum_<n>d, vol_21d: one row per price row, warm-up kept.
 
     ``ret_col`` names a stored return to use for volatility; without one the
-    carried-forward return is derived.  Later rows never change earlier values
-    and series never affect each other.
+    carried-forward return is derived.  With ``dedupe`` only the first row of
+    each (ticker, date) in value order is used.  Later rows never change
+    earlier values and series never affect each other.
     """
-    frame = _indicator_frame(prices, key, momentum_lookback, vol_window, ret_col)
-    return _with_rsi(frame, key).select(
+    out = _features(prices, key, momentum_lookback, vol_window, ret_col, policy, dedupe)
+    return out.select(
         "date",
         F.col("key").alias("ticker"),
         F.col("rsi").alias("rsi_14"),

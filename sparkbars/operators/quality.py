@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars.functions.calendar import is_weekday, weekdays_between, weekdays_inclusive
-from sparkbars.operators.series import clean_close, series_window, simple_return
+from sparkbars.operators.features import frames_of
+from sparkbars.operators.panel import DEFAULT_POLICY, SplitPolicy, union_all
+from sparkbars.operators.series import clean_close, simple_return
 
 FRESHNESS_LIMIT = 3
 TOP_GAPS = 10
@@ -26,23 +28,19 @@ def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def dq_nulls(prices: DataFrame, key: str = "symbol") -> DataFrame:
+def dq_nulls(prices: DataFrame, key: str = "symbol", policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """null_date, null_ticker, null_close, null_ret_1d_excl_first, null_ret_1d_first_rows.
 
     A stored ``ret_1d`` is used when present, else the one-day return is derived.
     """
-    raw_close = F.col("close")
-    df = prices
-    w = series_window(df.withColumn("close", clean_close(raw_close)), key)
-    if "ret_1d" in df.columns:
-        ret = F.col("ret_1d")
-        df = df.withColumn("_close_ok", clean_close(raw_close))
-    else:
-        df = df.withColumn("close", clean_close(raw_close)).withColumn("_close_ok", F.col("close"))
-        ret = simple_return(F.col("close"), w)
-    df = df.select(
-        F.col("date"), F.col(key).alias("_key"), F.col("_close_ok"), ret.alias("_ret"), F.row_number().over(w).alias("_rn")
-    )
+    stored = "ret_1d" in prices.columns
+    parts = []
+    for frame in frames_of(prices, key, policy):
+        ret = F.col("ret_1d") if stored else simple_return(F.col("close"), frame.w)
+        df = frame.rows.withColumn("_ret", ret).withColumn("_rn", frame.rn)
+        df = df.where(frame.keep) if frame.chunked else df
+        parts.append(df.select("date", F.col(key).alias("_key"), F.col("close").alias("_close_ok"), "_ret", "_rn"))
+    df = union_all(parts)
     return df.agg(
         _count_if(F.col("date").isNull()).alias("null_date"),
         _count_if(F.col("_key").isNull()).alias("null_ticker"),

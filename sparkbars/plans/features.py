@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.features import features_daily
-from sparkbars.operators.series import clean_close, series_window
 from sparkbars.operators.serving import FEATURE_COLUMNS, features_recent
 from sparkbars.operators.upsert import merge_rows
 from sparkbars.sources.store import KeyedTable
@@ -20,25 +19,19 @@ from sparkbars.sources.store import KeyedTable
 CHANGE_TOLERANCE = 1e-6
 
 
-def one_row_per_key(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """Price rows with non-NULL date and instrument, one row per (instrument, date).
-
-    Of repeated rows the first in series order survives (the smallest close,
-    then open, high, low, volume), a deterministic choice, so a re-executed task
-    keeps the same row.  It is found with the series window itself: a row is
-    kept when its date differs from the previous row's.  The feature windows
-    that follow share that window's exchange and sort.
-    """
-    rows = prices.where(F.col("date").isNotNull() & F.col(key).isNotNull())
-    rows = rows.withColumn("close", clean_close(F.col("close")))
-    w = series_window(rows, key)
-    first = F.coalesce(F.lag("date", 1).over(w) != F.col("date"), F.lit(True))
-    return rows.withColumn("_first", first).where(F.col("_first")).drop("_first")
+def usable_rows(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """Price rows that can carry a feature key: non-NULL date and instrument."""
+    return prices.where(F.col("date").isNotNull() & F.col(key).isNotNull())
 
 
 def computed_features(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """Features over the deduplicated price rows."""
-    return features_daily(one_row_per_key(prices, key), key)
+    """Features over one row per (instrument, date).
+
+    Of repeated rows the first in series order survives (the smallest close,
+    then open, high, low, volume), a deterministic choice, so a re-executed
+    task keeps the same row.
+    """
+    return features_daily(usable_rows(prices, key), key, dedupe=True)
 
 
 def feature_build(prices: DataFrame, stored: DataFrame, key: str = "symbol") -> DataFrame:
@@ -54,7 +47,7 @@ def run_feature_build(prices: DataFrame, table: KeyedTable, key: str = "symbol")
     return result, features_recent(result, 10)
 
 
-def features_incremental(prices: DataFrame, stored: DataFrame, key: str = "symbol") -> DataFrame:
+def features_incremental(prices: DataFrame, stored: DataFrame, key: str = "symbol", dedupe: bool = False) -> DataFrame:
     """Features only for price dates after the stored table's last date.
 
     The windows still run over each series' full history; the date filter is
@@ -62,7 +55,7 @@ def features_incremental(prices: DataFrame, stored: DataFrame, key: str = "symbo
     above the window).
     """
     d0 = F.coalesce(stored.agg(F.max("date")).scalar(), F.lit("0001-01-01").cast("date"))
-    feats = features_daily(prices.where(F.col("date").isNotNull()), key)
+    feats = features_daily(prices.where(F.col("date").isNotNull()), key, dedupe=dedupe)
     return feats.where(F.col("date") > d0)
 
 
@@ -75,7 +68,7 @@ def run_features_incremental(prices: DataFrame, table: KeyedTable, key: str = "s
     table.ensure()
     d0 = table.read().agg(F.max("date")).first()[0]
     since = prices.sparkSession.createDataFrame([(d0,)], "date date")
-    new_rows = features_incremental(one_row_per_key(prices, key), since, key)
+    new_rows = features_incremental(usable_rows(prices, key), since, key, dedupe=True)
     table.upsert(new_rows)
     return new_rows
 
