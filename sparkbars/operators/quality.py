@@ -58,18 +58,26 @@ def dq_nulls_unkeyed(prices: DataFrame) -> DataFrame:
     return prices.agg(*aggs)
 
 
-def dq_duplicate_keys(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """n_dupes: number of (date, key) pairs, NULLs alike, on more than one row.
+def key_counts(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """Rows per (date, key), NULLs alike: the shared input of the key and calendar checks.
 
-    The per-key count is combined map-side, so a hot key costs one partial row
-    per task rather than a shuffle of all its rows.
+    The count is combined map-side, so a hot key costs one partial row per
+    task rather than a shuffle of all its rows.
     """
-    counts = prices.groupBy("date", key).agg(F.count(F.lit(1)).alias("n"))
+    return prices.groupBy("date", F.col(key).alias("ticker")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_keys_from(counts: DataFrame) -> DataFrame:
     return counts.agg(_count_if(F.col("n") > 1).alias("n_dupes")).select(
         F.coalesce(F.col("n_dupes"), F.lit(0).cast("long")).alias("n_dupes")
     )
 
 
+def dq_duplicate_keys(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """n_dupes: number of (date, key) pairs, NULLs alike, on more than one row."""
+    return duplicate_keys_from(key_counts(prices, key))
+
+
 def ticker_span(prices: DataFrame, key: str = "symbol") -> DataFrame:
     """ticker, min_d, max_d per instrument (NULL instrument is one group)."""
     return prices.groupBy(F.col(key).alias("ticker")).agg(
@@ -97,11 +105,12 @@ def dq_date_gaps(prices: DataFrame, key: str = "symbol") -> DataFrame:
     Distinct (key, date) pairs are formed first (combined map-side), so
     repeated rows neither inflate the counts nor the shuffle.
     """
-    pairs = (
-        prices.where(F.col("date").isNotNull() & F.col(key).isNotNull())
-        .select(F.col(key).alias("ticker"), "date")
-        .distinct()
-    )
+    return gaps_from(key_counts(prices, key))
+
+
+def gaps_from(counts: DataFrame) -> DataFrame:
+    """The per-instrument gap estimate from (date, ticker) pair counts."""
+    pairs = counts.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
     spans = pairs.groupBy("ticker").agg(
         F.min("date").alias("min_d"),
         F.max("date").alias("max_d"),
@@ -150,7 +159,11 @@ def dq_feature_nulls(features: DataFrame) -> DataFrame:
 
 def dq_freshness(prices: DataFrame, as_of: str) -> DataFrame:
     """max_date, business_days_since_max_date, passed (at most three weekdays)."""
-    latest = prices.agg(F.max("date").alias("max_date"))
+    return freshness_from(prices, as_of)
+
+
+def freshness_from(prices_or_counts: DataFrame, as_of: str) -> DataFrame:
+    latest = prices_or_counts.agg(F.max("date").alias("max_date"))
     days = weekdays_between(F.col("max_date"), F.lit(as_of).cast("date"))
     return latest.select(
         "max_date",
@@ -178,9 +191,10 @@ def as_check_rows(one_row: DataFrame) -> DataFrame:
 
 def hard_check_rows(prices: DataFrame, as_of: str, key: str = "symbol") -> DataFrame:
     """(check, value) for every hard check: NULL counts, repeated keys and staleness."""
+    counts = key_counts(prices, key)
     nulls = dq_nulls(prices, key).drop("null_ret_1d_first_rows")
-    dupes = dq_duplicate_keys(prices, key)
-    fresh = dq_freshness(prices, as_of).select("business_days_since_max_date")
+    dupes = duplicate_keys_from(counts)
+    fresh = freshness_from(counts, as_of).select("business_days_since_max_date")
     return as_check_rows(nulls).unionByName(as_check_rows(dupes)).unionByName(as_check_rows(fresh))
 
 

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from sparkbars.operators.quality import (
     FRESHNESS_LIMIT,
     as_check_rows,
-    dq_date_gaps,
-    dq_duplicate_keys,
     dq_feature_nulls,
-    dq_freshness,
     dq_nulls,
+    duplicate_keys_from,
+    freshness_from,
+    gaps_from,
+    key_counts,
 )
 from sparkbars.sources.tables import TICKER_CANDIDATES, pick_column
 
 HARD = ("null_date", "null_ticker", "null_close", "null_ret_1d_excl_first", "n_dupes", "business_days_since_max_date")
+CHECK_ORDER = (
+    "null_date", "null_ticker", "null_close", "null_ret_1d_excl_first", "null_ret_1d_first_rows",
+    "n_dupes", "missing_weekdays", "null_rsi", "null_mom", "null_vol", "business_days_since_max_date",
+)
 
 
 class QualityFailure(RuntimeError):
@@ -30,7 +35,13 @@ class QualityFailure(RuntimeError):
 
 
 def quality_report(prices: DataFrame, features: DataFrame | None, as_of: str) -> DataFrame:
-    """check, value, severity, passed for every check, then the verdict."""
+    """check, value, severity, passed for every check, then the verdict.
+
+    The key, calendar and freshness checks share one (date, ticker) count table
+    (one exchange); the NULL checks need the series window.  The check rows are
+    gathered into one row (at most a dozen entries) so the verdict is derived in
+    the same pass rather than by evaluating the checks twice.
+    """
     if "date" not in prices.columns:
         raise ValueError("price table has no 'date' column")
     key = pick_column(prices.columns, TICKER_CANDIDATES)
@@ -38,31 +49,42 @@ def quality_report(prices: DataFrame, features: DataFrame | None, as_of: str) ->
         raise ValueError("price table has no instrument column")
     if "close" not in prices.columns and "Close" in prices.columns:
         prices = prices.withColumnRenamed("Close", "close")
+    counts = key_counts(prices, key)
     parts = [
         as_check_rows(dq_nulls(prices, key)),
-        as_check_rows(dq_duplicate_keys(prices, key)),
-        as_check_rows(
-            dq_date_gaps(prices, key).agg(F.sum("missing_weekdays_estimate").cast("long").alias("missing_weekdays"))
-        ),
+        as_check_rows(duplicate_keys_from(counts)),
+        as_check_rows(gaps_from(counts).agg(F.sum("missing_weekdays_estimate").cast("long").alias("missing_weekdays"))),
     ]
     if features is not None:
         nulls = dq_feature_nulls(features)
         if nulls.columns:
             parts.append(as_check_rows(nulls))
-    parts.append(as_check_rows(dq_freshness(prices, as_of).select("business_days_since_max_date")))
+    parts.append(as_check_rows(freshness_from(counts, as_of).select("business_days_since_max_date")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    order = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check"))
     is_hard = F.col("check").isin(*HARD)
     limit = F.when(F.col("check") == "business_days_since_max_date", F.lit(FRESHNESS_LIMIT)).otherwise(F.lit(0))
     passed = F.when(is_hard, F.coalesce(F.col("value") <= limit, F.lit(False))).otherwise(F.lit(True))
-    report = rows.select(
-        "check", "value", F.when(is_hard, F.lit("hard")).otherwise(F.lit("info")).alias("severity"), passed.alias("passed")
+    judged = rows.select(
+        order.alias("i"),
+        "check",
+        "value",
+        F.when(is_hard, F.lit("hard")).otherwise(F.lit("info")).alias("severity"),
+        passed.alias("passed"),
     )
-    verdict = report.agg(F.sum(F.when(~F.col("passed"), 1).otherwise(0)).cast("long").alias("value")).select(
-        F.lit("verdict").alias("check"), "value", F.lit("hard").alias("severity"), (F.col("value") == 0).alias("passed")
+    gathered = judged.agg(F.sort_array(F.collect_list(F.struct("i", "check", "value", "severity", "passed"))).alias("r"))
+    failed = F.size(F.filter("r", lambda x: ~x["passed"])).cast("long")
+    verdict = F.struct(
+        F.lit(len(CHECK_ORDER) + 1).alias("i"),
+        F.lit("verdict").alias("check"),
+        failed.alias("value"),
+        F.lit("hard").alias("severity"),
+        (failed == 0).alias("passed"),
     )
-    return report.unionByName(verdict)
+    out = gathered.select(F.explode(F.concat("r", F.array(verdict))).alias("x"))
+    return out.select("x.check", "x.value", "x.severity", "x.passed")
 
 
 def run_quality(prices: DataFrame, features: DataFrame | None, as_of: str, report_path: str | None = None) -> DataFrame:
