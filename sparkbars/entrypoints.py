@@ -248,3 +248,13 @@ def feed_rejects(spark, base_dir):
 
 def daily_ingest(spark, base_dir):
     return vendor.daily_ingest(*_vendor(spark, base_dir))
+
+
+# --- additional checks -------------------------------------------------------
+
+def feature_freshness(spark, base_dir):
+    return dq.feature_freshness(_bars(spark, base_dir), _features(spark, base_dir))
+
+
+def ingest_run_summary(spark, base_dir):
+    return vendor.ingest_run_summary(*_vendor(spark, base_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkbars.functions.calendar import is_weekday, weekdays_between, weekdays_inclusive
+from sparkbars.functions.calendar import is_weekday, weekday_ordinal, weekdays_between, weekdays_inclusive
 from sparkbars.operators.features import frames_of
 from sparkbars.operators.panel import DEFAULT_POLICY, SplitPolicy, union_all
 from sparkbars.operators.series import clean_close, simple_return
@@ -212,3 +212,28 @@ def dq_verdict(prices: DataFrame, as_of: str, key: str = "symbol") -> DataFrame:
     return rows.agg(failing.alias("f")).select(
         (F.size("f") == 0).alias("passed"), F.array_join(F.col("f.c"), ",").alias("failed_checks")
     )
+
+
+def feature_freshness(prices: DataFrame, features: DataFrame, key: str = "symbol", limit: int = FRESHNESS_LIMIT) -> DataFrame:
+    """Per priced instrument: its latest price date, its latest feature date and how many
+    weekdays the features trail the prices; stale beyond ``limit`` or without features.
+
+    Both sides shrink to one row per instrument (combined map-side) before the join.
+    """
+    priced = prices.where(F.col(key).isNotNull() & F.col("date").isNotNull()).groupBy(
+        F.col(key).alias("ticker")
+    ).agg(F.max("date").alias("price_date"))
+    featured = features.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).groupBy("ticker").agg(
+        F.max("date").alias("feature_date")
+    )
+    joined = priced.join(featured, "ticker", "left")
+    behind = F.greatest(
+        weekday_ordinal(F.col("price_date")) - weekday_ordinal(F.col("feature_date")), F.lit(0).cast("long")
+    )
+    return joined.select(
+        "ticker",
+        "price_date",
+        "feature_date",
+        behind.alias("weekdays_behind"),
+        F.coalesce(behind > limit, F.lit(True)).alias("stale"),
+    )

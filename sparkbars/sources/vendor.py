@@ -132,3 +132,33 @@ def daily_ingest(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int =
     return joined.where(in_run_window(F.col("date"), F.col("as_of"), days)).select(
         "run_id", "as_of", "date", "open", "high", "low", "close", "volume", "symbol"
     )
+
+
+def ingest_run_summary(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per loader run: list entries, accepted and rejected pulls, accepted bars and symbols.
+
+    The per-pull layout table and the accepted bars are both reduced to one row
+    per run before they meet the run table.
+    """
+    layouts = pull_layouts(pulls, rows)
+    per_pull = layouts.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long").alias("accepted_pulls"),
+        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("rejected_pulls"),
+    )
+    bars = daily_ingest(runs, pulls, rows, days)
+    per_bar = bars.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("bars"), F.count_distinct("symbol").alias("symbols")
+    )
+    out = runs.select("run_id", "loader", "as_of").join(per_pull, "run_id", "left").join(per_bar, "run_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "run_id",
+        "loader",
+        "as_of",
+        F.coalesce("entries", zero).alias("entries"),
+        F.coalesce("accepted_pulls", zero).alias("accepted_pulls"),
+        F.coalesce("rejected_pulls", zero).alias("rejected_pulls"),
+        F.coalesce("bars", zero).alias("bars"),
+        F.coalesce("symbols", zero).alias("symbols"),
+    )
