@@ -27,6 +27,7 @@ the list handed to the plan is bounded by construction.
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -82,10 +83,27 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return joined.drop(*[right[c] for c in cols])
 
 
+_HOT_MEMO: OrderedDict = OrderedDict()
+_HOT_MEMO_SIZE = 64
+
+
 def hot_series(df: DataFrame, key: str, policy: SplitPolicy) -> list:
-    """Instruments with more than ``policy.hot_rows`` rows (at most total / hot_rows)."""
+    """Instruments with more than ``policy.hot_rows`` rows (at most total / hot_rows).
+
+    The answer is remembered per input plan for the session, so operators that
+    read the same table in one job count it once.  A stale answer only moves
+    a series between two exact paths; it never changes a result.
+    """
+    memo_key = (df.semanticHash(), key, policy.hot_rows)
+    if memo_key in _HOT_MEMO:
+        _HOT_MEMO.move_to_end(memo_key)
+        return _HOT_MEMO[memo_key]
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.where(F.col("_n") > policy.hot_rows).select(key).collect()]
+    hot = [r[key] for r in counts.where(F.col("_n") > policy.hot_rows).select(key).collect()]
+    _HOT_MEMO[memo_key] = hot
+    while len(_HOT_MEMO) > _HOT_MEMO_SIZE:
+        _HOT_MEMO.popitem(last=False)
+    return hot
 
 
 def _is_in(key: str, values: list) -> Column:

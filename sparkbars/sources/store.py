@@ -1,7 +1,9 @@
 """A keyed Parquet table on a shared file system, with an upsert that survives retries.
 
-The table lives in one folder, partitioned by year so that an upsert rewrites
-only the years its batch touches.  An upsert merges the batch with the
+The table lives in one folder, partitioned by year and by a hash bucket of
+the instrument, so that an upsert rewrites only the (year, bucket) partitions
+its batch touches: a batch for a few instruments rewrites a few small
+partitions, not whole years.  An upsert merges the batch with the
 affected partitions, writes the result to a staging folder (which also cuts
 the lineage, so a lost executor never replays the read of the table being
 replaced), then overwrites just those partitions from the staging copy.  The
@@ -20,6 +22,11 @@ from sparkbars.operators.upsert import FEATURE_KEY, require_unique_keys, merge_r
 from sparkbars.sources.tables import FEATURE_SCHEMA
 
 PARTITION = "year"
+BUCKET = "bucket"
+BUCKETS = 16
+# One task writes each (year, bucket) partition, split into files of at most
+# this many rows; choose ``buckets`` so that a partition stays near 1 GB.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -45,12 +52,20 @@ class KeyedTable:
     """A Parquet table with a unique, non-NULL key, kept by upserts."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = FEATURE_SCHEMA,
-                 keys: tuple[str, ...] = FEATURE_KEY, date_col: str = "date"):
+                 keys: tuple[str, ...] = FEATURE_KEY, date_col: str = "date", bucket_col: str = "ticker",
+                 buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.date_col = date_col
+        self.bucket_col = bucket_col
+        self.buckets = buckets
+
+    def _with_partitions(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(PARTITION, F.year(self.date_col).cast("int")).withColumn(
+            BUCKET, F.pmod(F.xxhash64(self.bucket_col), F.lit(self.buckets)).cast("int")
+        )
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -59,13 +74,15 @@ class KeyedTable:
         """Create the empty table when it is absent."""
         if not self.exists():
             empty = self.spark.createDataFrame([], self.schema)
-            self._write(empty.withColumn(PARTITION, F.year(self.date_col).cast("int")), self.path, "errorifexists")
+            self._write(self._with_partitions(empty), self.path, "errorifexists")
         return self
 
     def _stored(self, path: str | None = None) -> DataFrame:
         """The folder's rows with the partition column; the schema is given, so an
         empty table (no data files yet) reads as empty."""
-        stored = T.StructType(self.schema.fields + [T.StructField(PARTITION, T.IntegerType())])
+        stored = T.StructType(
+            self.schema.fields + [T.StructField(PARTITION, T.IntegerType()), T.StructField(BUCKET, T.IntegerType())]
+        )
         return self.spark.read.schema(stored).parquet(path or self.path)
 
     def read(self) -> DataFrame:
@@ -73,10 +90,12 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         (
-            df.sortWithinPartitions(PARTITION, *self.keys)
+            df.repartition(PARTITION, BUCKET)
+            .sortWithinPartitions(PARTITION, BUCKET, *self.keys)
             .write.mode(mode)
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(PARTITION, BUCKET)
             .parquet(path)
         )
 
@@ -85,11 +104,11 @@ class KeyedTable:
         self.ensure()
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         require_unique_keys(batch, self.keys)
-        batch = batch.withColumn(PARTITION, F.year(self.date_col).cast("int"))
-        years = batch.select(PARTITION).distinct()
+        batch = self._with_partitions(batch)
+        parts = batch.select(PARTITION, BUCKET).distinct()
         target = self._stored()
-        touched = target.join(years, PARTITION, "left_semi")
-        merged = merge_rows(touched, batch, self.keys + (PARTITION,))
+        touched = target.join(parts, [PARTITION, BUCKET], "left_semi")
+        merged = merge_rows(touched, batch, self.keys + (PARTITION, BUCKET))
         staging = f"{self.path}_staging_{uuid.uuid4().hex}"
         try:
             self._write(merged, staging, "errorifexists")

@@ -1,8 +1,10 @@
 """Keeping the feature table current as price rows arrive.
 
-Each micro-batch of price rows is stored (in its own ``batch_id`` partition),
-then every series it touches is recomputed over all of its stored rows and
-upserted into the keyed feature table.  A late row therefore updates the
+Each micro-batch of price rows is stored (in its own ``batch_id`` partition,
+sorted by symbol), then every series it touches is recomputed over all of its
+stored rows (read with the batch's symbol list pushed into the scan) and
+upserted into the keyed feature table, which rewrites only the partitions of
+those instruments.  A late row therefore updates the
 later rows whose windows include it, and the final table equals a full
 build over all rows, whatever the arrival order.  Replaying a batch rewrites
 the same partition and upserts the same values.
@@ -42,17 +44,22 @@ class FeatureStreamUpsert:
         self.price_store = price_store.rstrip("/")
         self.table = table
 
-    def prices(self) -> DataFrame:
+    def prices(self, symbols: list | None = None) -> DataFrame:
         if not path_exists(self.spark, self.price_store):
             return self.spark.createDataFrame([], PRICE_SCHEMA)
-        return self.spark.read.parquet(self.price_store).drop("batch_id")
+        df = self.spark.read.parquet(self.price_store).drop("batch_id")
+        if symbols is not None:
+            df = df.where(F.col("symbol").isin(symbols))
+        return df
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
-        write_batch_partition(batch, self.price_store, batch_id)
+        write_batch_partition(batch, self.price_store, batch_id, ("symbol", "date"))
         touched = batch.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol").distinct()
-        series = self.prices().join(touched, "symbol", "left_semi")
-        self.table.upsert(computed_features(series))
+        # Bounded by the batch: the instruments among its rows.
+        symbols = [r["symbol"] for r in touched.collect()]
+        if symbols:
+            self.table.upsert(computed_features(self.prices(symbols)))
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         self.table.ensure()

@@ -1,8 +1,10 @@
 """Each ticker's latest bar, kept current as snapshot files land.
 
 After every micro-batch the latest bar is recomputed for the affected symbols
-only: those on the batch's lines and those on stored lines of files the batch
-re-lands (a new version can drop a symbol or a day).
+only: those on any version of the files the batch lands (a new version can
+drop a symbol or a day).  Their stored lines are read with the symbol list
+pushed into the scan, so a batch reads the history of its own symbols, not
+the whole store.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkbars.functions.cells import line_is_valid
 from sparkbars.sources.snapshots import run_date
 from sparkbars.sources.store import path_exists
 from sparkbars.streaming.lines import LineStore, write_batch_partition
@@ -74,12 +75,13 @@ class LatestBars:
         try:
             self.store.append(batch, batch_id)
             relanded = batch.select("file_name").distinct()
-            touched = self.store.lines().join(relanded, "file_name", "left_semi").select("symbol")
-            arriving = batch.where(line_is_valid()).select(F.upper("symbol").alias("symbol"))
-            affected = touched.unionByName(arriving).where(F.col("symbol").isNotNull()).distinct()
-            current = self.store.current_lines().join(affected, "symbol", "left_semi")
+            affected = self.store.symbols_of_files(relanded).where(F.col("symbol").isNotNull())
+            # Bounded by the batch: the symbols on its files' versions.
+            symbols = [r["symbol"] for r in affected.collect()]
+            current = self.store.current_lines(symbols)
             fresh = latest_bar_per_symbol(current)
-            update = affected.join(fresh, "symbol", "left").select(*LATEST_SCHEMA.fieldNames())
+            wanted = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+            update = wanted.join(fresh, "symbol", "left").select(*LATEST_SCHEMA.fieldNames())
             write_batch_partition(update, self.updates_path, batch_id)
         finally:
             batch.unpersist()

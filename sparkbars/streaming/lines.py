@@ -3,8 +3,10 @@
 Three Parquet folders under one root:
   lines/       valid lines, typed, with file_name, landed_at and line_no
   quarantine/  lines with a cell that fails the typed load, and the cell
-  versions/    one row per landed file version (file_name, landed_at)
-Each is partitioned by ``batch_id``.  The current version of a file is its
+  versions/    one row per landed file version: file_name, landed_at and the
+               symbols on its valid lines
+Each is partitioned by ``batch_id``; line files are sorted by symbol, so a
+read for a few symbols skips most row groups by their statistics.  The current version of a file is its
 latest landing, read from the small ``versions`` folder; the lines of a
 superseded version stay stored but drop out of every current view.
 """
@@ -29,11 +31,13 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
     """Write (or rewrite, on replay) the partition of one micro-batch."""
+    df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
@@ -55,8 +59,10 @@ class LineStore:
         bad = batch.where(~line_is_valid()).select(
             "file_name", "landed_at", "line_no", first_failing_column().alias("column")
         )
-        versions = batch.select("file_name", "landed_at").distinct()
-        write_batch_partition(valid, self.lines_path, batch_id)
+        versions = batch.groupBy("file_name", "landed_at").agg(
+            F.array_sort(F.collect_set(F.when(line_is_valid(), F.upper("symbol")))).alias("symbols")
+        )
+        write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
         write_batch_partition(bad, self.quarantine_path, batch_id)
         write_batch_partition(versions, self.versions_path, batch_id)
 
@@ -67,12 +73,21 @@ class LineStore:
         versions = self.spark.read.parquet(self.versions_path)
         return versions.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
-    def lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.lines_path).drop("batch_id")
+    def lines(self, symbols: list | None = None) -> DataFrame:
+        """Stored typed lines, optionally only those of the given symbols (pushed into the scan)."""
+        df = self.spark.read.parquet(self.lines_path).drop("batch_id")
+        if symbols is not None:
+            df = df.where(F.col("symbol").isin(symbols))
+        return df
+
+    def symbols_of_files(self, file_names: DataFrame) -> DataFrame:
+        """Symbols on any stored version of the given files (from the small versions table)."""
+        versions = self.spark.read.parquet(self.versions_path).join(file_names, "file_name", "left_semi")
+        return versions.select(F.explode("symbols").alias("symbol")).distinct()
 
-    def current_lines(self) -> DataFrame:
+    def current_lines(self, symbols: list | None = None) -> DataFrame:
         """Typed valid lines of current file versions."""
-        return self.lines().join(self.current_versions(), ["file_name", "landed_at"], "left_semi")
+        return self.lines(symbols).join(self.current_versions(), ["file_name", "landed_at"], "left_semi")
 
     def raw_table(self) -> DataFrame:
         """The raw price table: file_name, line_no and the typed cells of current lines."""
