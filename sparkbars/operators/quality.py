@@ -97,6 +97,11 @@ def weekday_calendar(spark: SparkSession, prices: DataFrame) -> DataFrame:
     return days.where(is_weekday(F.col("d")))
 
 
+def weekday_coverage(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """ticker, have_days: distinct Monday-Friday dates present per instrument."""
+    return gaps_from(key_counts(prices, key)).select("ticker", "have_days")
+
+
 def dq_date_gaps(prices: DataFrame, key: str = "symbol") -> DataFrame:
     """ticker, min_d, max_d, have_days, missing_weekdays_estimate per instrument.
 

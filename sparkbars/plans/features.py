@@ -15,6 +15,7 @@ from sparkbars.operators.features import features_daily
 from sparkbars.operators.serving import FEATURE_COLUMNS, features_recent
 from sparkbars.operators.upsert import merge_rows
 from sparkbars.sources.store import KeyedTable
+from sparkbars.sources.tables import canonical_prices
 
 CHANGE_TOLERANCE = 1e-6
 
@@ -24,25 +25,31 @@ def usable_rows(prices: DataFrame, key: str = "symbol") -> DataFrame:
     return prices.where(F.col("date").isNotNull() & F.col(key).isNotNull())
 
 
-def computed_features(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """Features over one row per (instrument, date).
+def computed_features(prices: DataFrame, key: str | None = None) -> DataFrame:
+    """Features over one row per (instrument, date) of any price table.
 
-    Of repeated rows the first in series order survives (the smallest close,
-    then open, high, low, volume), a deterministic choice, so a re-executed
-    task keeps the same row.
+    The table is first projected to ``date, ticker, close[, ret_1d]``: the
+    instrument is the first of ``ticker, symbol, Ticker, SYMBOL`` (one series
+    called UNKNOWN when there is none), the close is ``close`` or ``Close``,
+    and a stored return is used for volatility when the table has one.  Of
+    repeated rows the one with the smallest close survives, a deterministic
+    choice, so a re-executed task keeps the same row.
     """
-    return features_daily(usable_rows(prices, key), key, dedupe=True)
+    canon = canonical_prices(prices)
+    canon = canon.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+    ret_col = "ret_1d" if "ret_1d" in canon.columns else None
+    return features_daily(canon, "ticker", ret_col=ret_col, dedupe=True)
 
 
-def feature_build(prices: DataFrame, stored: DataFrame, key: str = "symbol") -> DataFrame:
+def feature_build(prices: DataFrame, stored: DataFrame) -> DataFrame:
     """The feature table after upserting freshly computed features (no write)."""
-    batch = computed_features(prices, key)
+    batch = computed_features(prices)
     return merge_rows(stored.select(*batch.columns), batch)
 
 
-def run_feature_build(prices: DataFrame, table: KeyedTable, key: str = "symbol") -> tuple[DataFrame, DataFrame]:
+def run_feature_build(prices: DataFrame, table: KeyedTable) -> tuple[DataFrame, DataFrame]:
     """Compute, upsert into the stored table, and report the ten newest rows."""
-    batch = computed_features(prices, key)
+    batch = computed_features(prices)
     result = table.upsert(batch)
     return result, features_recent(result, 10)
 
@@ -80,9 +87,9 @@ def _differs(a: F.Column, b: F.Column) -> F.Column:
     return one | (both & (F.abs(a - b) > F.lit(CHANGE_TOLERANCE) * scale))
 
 
-def feature_reconcile(prices: DataFrame, stored: DataFrame, key: str = "symbol") -> DataFrame:
+def feature_reconcile(prices: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys in both the stored and a fresh computation, with both values and a change flag."""
-    new = computed_features(prices, key)
+    new = computed_features(prices)
     s = stored.select("date", "ticker", *[F.col(c).alias(f"stored_{c}") for c in FEATURE_COLUMNS])
     n = new.select("date", "ticker", *[F.col(c).alias(f"new_{c}") for c in FEATURE_COLUMNS])
     joined = s.join(n, ["date", "ticker"])

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from sparkbars.operators.quality import (
     FRESHNESS_LIMIT,
     as_check_rows,
+    dq_date_gaps_global,
     dq_feature_nulls,
     dq_nulls,
+    dq_nulls_unkeyed,
     duplicate_keys_from,
     freshness_from,
     gaps_from,
@@ -45,16 +47,23 @@ def quality_report(prices: DataFrame, features: DataFrame | None, as_of: str) ->
     if "date" not in prices.columns:
         raise ValueError("price table has no 'date' column")
     key = pick_column(prices.columns, TICKER_CANDIDATES)
-    if key is None:
-        raise ValueError("price table has no instrument column")
     if "close" not in prices.columns and "Close" in prices.columns:
         prices = prices.withColumnRenamed("Close", "close")
-    counts = key_counts(prices, key)
-    parts = [
-        as_check_rows(dq_nulls(prices, key)),
-        as_check_rows(duplicate_keys_from(counts)),
-        as_check_rows(gaps_from(counts).agg(F.sum("missing_weekdays_estimate").cast("long").alias("missing_weekdays"))),
-    ]
+    if key is None:
+        # One unnamed series: NULL counts without instrument or return checks,
+        # the whole-table gap estimate, and no key check.
+        parts = [
+            as_check_rows(dq_nulls_unkeyed(prices)),
+            as_check_rows(dq_date_gaps_global(prices).select(F.col("missing_weekdays_estimate").alias("missing_weekdays"))),
+        ]
+        counts = prices
+    else:
+        counts = key_counts(prices, key)
+        parts = [
+            as_check_rows(dq_nulls(prices, key)),
+            as_check_rows(duplicate_keys_from(counts)),
+            as_check_rows(gaps_from(counts).agg(F.sum("missing_weekdays_estimate").cast("long").alias("missing_weekdays"))),
+        ]
     if features is not None:
         nulls = dq_feature_nulls(features)
         if nulls.columns:

@@ -24,6 +24,20 @@ FIELDS = ("open", "high", "low", "close", "volume")
 WINDOW_DAYS = 120
 
 
+def listed_tickers(runs: DataFrame) -> DataFrame:
+    """run_id, position (1-based), requested, symbol for every entry of each run's ticker list.
+
+    The list is typed by people: entries are trimmed of spaces and upper-cased
+    for the symbol; repeated entries are kept and empty ones are marked by an
+    empty symbol, as each entry becomes its own download.
+    """
+    entries = runs.select("run_id", F.posexplode(F.split(F.col("tickers"), ",")).alias("pos", "requested"))
+    return entries.select(
+        "run_id", (F.col("pos") + 1).cast("int").alias("position"), "requested",
+        pull_symbol(F.col("requested")).alias("symbol"),
+    )
+
+
 def flat_name(cell: Column) -> Column:
     """Joined, lower-cased header name of one cell struct."""
     levels = F.filter(F.array(cell["level0"], cell["level1"]), lambda x: x.isNotNull() & (x != ""))
