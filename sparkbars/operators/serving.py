@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.returns import with_returns
+from sparkbars.operators.series import TIEBREAK, clean_close, series_window, simple_return
 
 FEATURE_COLUMNS = ("rsi_14", "momentum_10d", "vol_21d")
 
@@ -26,11 +27,38 @@ def _on_latest_date(df: DataFrame, source: DataFrame) -> DataFrame:
     return df.where(F.col("date") == source.agg(F.max("date")).scalar())
 
 
+def _series_order(df: DataFrame) -> F.Column:
+    """A struct that sorts rows like the series window (date, then values, NULLs last)."""
+    parts = [F.col("date")]
+    for c in TIEBREAK:
+        if c in df.columns:
+            parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
 def latest_prices(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """date, ticker, close, ret_1d on the table-wide latest date."""
-    df = with_returns(prices, key)
-    out = df.select("date", F.col(key).alias("ticker"), "close", "ret_1d")
-    return _on_latest_date(out, prices)
+    """date, ticker, close, ret_1d on the table-wide latest date.
+
+    A return needs only the row before it, so the window runs over the latest
+    day's rows plus each instrument's last earlier row (found with a
+    map-side-combined ``max_by``), not over the whole history.  The result is
+    the same as deriving returns over the full history and then filtering.
+    """
+    df = prices.withColumn("close", clean_close(F.col("close")))
+    latest = prices.agg(F.max("date")).scalar()
+    cols = [c for c in df.columns]
+    today = df.where(F.col("date") == latest)
+    earlier = (
+        df.where(F.col("date") < latest)
+        .groupBy(key)
+        .agg(F.max_by(F.struct(*[c for c in cols if c != key]), _series_order(df)).alias("_last"))
+        .select(key, "_last.*")
+        .select(*cols)
+    )
+    small = today.withColumn("_today", F.lit(True)).unionByName(earlier.withColumn("_today", F.lit(False)))
+    w = series_window(small, key)
+    out = small.withColumn("ret_1d", simple_return(F.col("close"), w)).where(F.col("_today"))
+    return out.select("date", F.col(key).alias("ticker"), "close", "ret_1d")
 
 
 def latest_features(features: DataFrame) -> DataFrame:

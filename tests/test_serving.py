@@ -60,3 +60,13 @@ def test_features_recent_order(spark):
     _, feats = tables(spark)
     got = [(r["date"], r["ticker"]) for r in serving.features_recent(feats, 3).collect()]
     assert got == [(day(5), "AAA"), (day(5), "BBB"), (day(2), "AAA")]
+
+
+def test_latest_prices_with_repeated_latest_rows_and_gaps(spark):
+    prices = bars(spark, [("AAA", day(1), 10.0), ("AAA", day(2), 12.0), ("AAA", day(8), 14.0), ("AAA", day(8), 13.0),
+                          ("BBB", day(8), 5.0), ("CCC", day(2), 1.0), (None, day(8), 2.0), (None, day(3), 4.0),
+                          ("AAA", None, 99.0)])
+    got = sorted((r["ticker"] or "", r["close"], None if r["ret_1d"] is None else round(r["ret_1d"], 9))
+                 for r in serving.latest_prices(prices).collect())
+    assert got == [("", 2.0, round(2.0 / 4.0 - 1, 9)), ("AAA", 13.0, round(13.0 / 12.0 - 1, 9)),
+                   ("AAA", 14.0, round(14.0 / 13.0 - 1, 9)), ("BBB", 5.0, None)]
