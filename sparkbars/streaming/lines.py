@@ -13,11 +13,12 @@ superseded version stay stored but drop out of every current view.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkbars.functions.cells import first_failing_column, line_is_valid, typed_cells
+from sparkbars.functions.cells import first_failing_column, typed_cells
 from sparkbars.sources.snapshots import CELLS
 from sparkbars.sources.store import path_exists
 
@@ -53,18 +54,28 @@ class LineStore:
         self.versions_path = f"{self.root}/versions"
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Type and store one micro-batch of raw lines."""
-        batch = batch.select(*LINE_SCHEMA.fieldNames())
-        valid = batch.where(line_is_valid()).select("file_name", "landed_at", "line_no", *typed_cells())
-        bad = batch.where(~line_is_valid()).select(
-            "file_name", "landed_at", "line_no", first_failing_column().alias("column")
+        """Type and store one micro-batch of raw lines.
+
+        The batch is validated once and kept in memory (spilling to disk) for
+        its three writes, instead of re-reading the landed files for each.
+        """
+        checked = (
+            batch.select(*LINE_SCHEMA.fieldNames())
+            .withColumn("_bad", first_failing_column())
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        versions = batch.groupBy("file_name", "landed_at").agg(
-            F.array_sort(F.collect_set(F.when(line_is_valid(), F.upper("symbol")))).alias("symbols")
-        )
-        write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
-        write_batch_partition(bad, self.quarantine_path, batch_id)
-        write_batch_partition(versions, self.versions_path, batch_id)
+        try:
+            ok = F.col("_bad").isNull()
+            valid = checked.where(ok).select("file_name", "landed_at", "line_no", *typed_cells())
+            bad = checked.where(~ok).select("file_name", "landed_at", "line_no", F.col("_bad").alias("column"))
+            versions = checked.groupBy("file_name", "landed_at").agg(
+                F.array_sort(F.collect_set(F.when(ok, F.upper("symbol")))).alias("symbols")
+            )
+            write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
+            write_batch_partition(bad, self.quarantine_path, batch_id)
+            write_batch_partition(versions, self.versions_path, batch_id)
+        finally:
+            checked.unpersist()
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.versions_path)
