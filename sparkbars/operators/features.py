@@ -41,8 +41,9 @@ ALPHA = 1.0 / RSI_PERIOD
 ewm_group_function = recurrence_function
 
 
-def frames_of(bars: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False) -> list[SeriesFrame]:
-    return split_frames(bars.withColumn("close", clean_close(F.col("close"))), key, policy, dedupe)
+def frames_of(bars: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False,
+              heat: DataFrame | None = None) -> list[SeriesFrame]:
+    return split_frames(bars.withColumn("close", clean_close(F.col("close"))), key, policy, dedupe, heat)
 
 
 def gains(frame: SeriesFrame) -> tuple[Column, Column, Column]:

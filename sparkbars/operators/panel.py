@@ -196,15 +196,20 @@ def first_of_each_date(df: DataFrame, key: str) -> DataFrame:
     return best.select(key, "date", *[F.col(f"_v.{c}").alias(c) for c in ties + others]).select(*df.columns)
 
 
-def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False) -> list[SeriesFrame]:
+def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False,
+                 heat: DataFrame | None = None) -> list[SeriesFrame]:
     """The cold rows as one whole-series frame and the hot series, if any, chunked.
 
     ``df`` must already carry a NaN-cleaned ``close``.  With ``dedupe`` only the
     first row of each (series, date) in value order is kept: on the cold path by
     comparing with the previous row's date inside the series window (no extra
     exchange), on the hot path by a combined aggregate before indexing.
+
+    ``heat`` is an optional cheaper table holding at least the rows of ``df``
+    (same key column) to count instead; over-counting only sends a series down
+    the other exact path.
     """
-    hot = hot_series(df, key, policy)
+    hot = hot_series(heat if heat is not None else df, key, policy)
     cold_rows = df.where(~_is_in(key, hot)) if hot else df
     w_cold = series_window(df, key)
     if dedupe:

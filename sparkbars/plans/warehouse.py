@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkbars.operators.returns import daily_returns
 from sparkbars.operators.serving import prices_preview
@@ -34,7 +35,8 @@ def fact_rows(lines: DataFrame) -> DataFrame:
     """The fact table rows (symbol, date, close, volume, ret_1d) from snapshot lines."""
     require_rows(lines, "snapshot line")
     raw = raw_prices_typed(lines).select(*RAW_PRICE_SCHEMA.fieldNames())
-    return daily_returns(raw)
+    heat = lines.select(F.upper("symbol").alias("symbol"))
+    return daily_returns(raw, heat=heat)
 
 
 @dataclass

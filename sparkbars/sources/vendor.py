@@ -123,6 +123,14 @@ def vendor_to_bars(pulls: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def feeds_union(*feeds: DataFrame) -> DataFrame:
+    """Accepted bars of several normalisations appended, duplicates kept."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def in_run_window(date: Column, as_of: Column, days: int = WINDOW_DAYS) -> Column:
     """as_of - days <= date <= as_of."""
     return date.between(F.date_sub(as_of, days), as_of)

@@ -67,3 +67,17 @@ def test_weekday_coverage(spark):
 
     df = bars(spark, [("AAA", day(d), 1.0) for d in (1, 1, 2, 6, 7)])
     assert [tuple(r) for r in weekday_coverage(df).collect()] == [("AAA", 2)]
+
+
+def test_series_row_number_and_returns_attach(spark):
+    from sparkbars.operators.returns import returns_attach, series_row_number
+    from sparkbars.sources.vendor import feeds_union
+
+    df = series(spark, [1.0, 2.0, 4.0])
+    rn = [r["rn"] for r in series_row_number(df).orderBy("date").collect()]
+    assert rn == [1, 2, 3]
+    prices = canonical_prices(df)
+    stored = spark.createDataFrame([(day(2), "AAA", 0.5)], "date date, ticker string, ret_1d double")
+    got = {r["date"]: r["ret_1d"] for r in returns_attach(prices, stored).collect()}
+    assert got[day(2)] == 0.5 and got[day(1)] is None
+    assert feeds_union(df, df).count() == 6
