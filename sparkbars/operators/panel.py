@@ -22,7 +22,9 @@ instead sit in one task.  Such *hot* series take a second, exact path:
 
 Which series are hot is decided from per-series row counts, a map-side
 combined aggregate; at most ``total_rows / hot_rows`` series can qualify, so
-the list handed to the plan is bounded by construction.
+the list handed to the plan is bounded by construction.  The hot rows are
+checkpointed (to ``spark.checkpoint.dir``) with their row ids before they are
+numbered, which keeps the numbering stable when tasks are re-executed.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkbars.operators.series import TIEBREAK, series_window
+from sparkbars.session import ensure_checkpoint_dir
 
 HOT_SERIES_ROWS = 5_000_000
 CHUNK_ROWS = 1_000_000
@@ -118,7 +121,7 @@ def _is_in(key: str, values: list) -> Column:
 def index_rows(df: DataFrame, key: str, policy: SplitPolicy) -> DataFrame:
     """Add ``_rn``, the 1-based position of each row in its series (value order within a date)."""
     ties = [c for c in TIEBREAK if c in df.columns]
-    rows = df.withColumn("_uid", F.monotonically_increasing_id())
+    rows = df if "_uid" in df.columns else df.withColumn("_uid", F.monotonically_increasing_id())
     per_date = rows.groupBy(key, "date").agg(F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy(key).orderBy(F.col("date").asc_nulls_last())
     starts = per_date.select(
@@ -231,6 +234,10 @@ def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY,
         hot_part = df.where(_is_in(key, hot))
         if dedupe:
             hot_part = first_of_each_date(hot_part, key)
+        # Row ids drive the salting of repeated dates; they are fixed in the
+        # checkpoint folder so that a re-executed task cannot renumber rows.
+        ensure_checkpoint_dir(df.sparkSession)
+        hot_part = hot_part.withColumn("_uid", F.monotonically_increasing_id()).checkpoint(eager=True)
         chunked = chunk_rows(index_rows(hot_part, key, policy), policy)
         w = Window.partitionBy(key, "_chunk").orderBy("_rn")
         delta = F.col("close") - F.lag("close", 1).over(w)

@@ -46,12 +46,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset."""
+    """Return the session's checkpoint folder.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir`` (shared
+    storage every executor can read).  Only a local-mode session without one
+    gets a fresh local folder, as in tests.
+    """
     existing = checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs cut lineage there")
     local = tempfile.mkdtemp(prefix="sparkbars-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
