@@ -8,6 +8,7 @@ every operator, and every re-execution after a lost task, sees the same order.
 
 All window operators over one series share ``series_window``; Catalyst then
 plans one exchange on the instrument column and one sort for all of them.
+Series too large for one task are evaluated in chunks instead (``panel``).
 """
 
 from __future__ import annotations
@@ -55,8 +56,3 @@ def ratio_change(x: Column, previous: Column) -> Column:
 def simple_return(close: Column, w: WindowSpec) -> Column:
     """Close over the previous row's close, minus one."""
     return ratio_change(close, F.lag(close, 1).over(w))
-
-
-def carried_close(close: Column, w: WindowSpec) -> Column:
-    """The row's close, or the last non-NULL close before it in the series."""
-    return F.last(close, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
