@@ -100,19 +100,25 @@ class KeyedTable:
         )
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Merge the batch into the table and return the table as read afterwards."""
+        """Merge the batch into the table and return the table as read afterwards.
+
+        The batch is computed once: it is staged, its keys are checked on the
+        staged copy (a NULL or repeated key raises ``KeyViolation`` and nothing
+        is written), the touched partitions are merged with it into a second
+        staging folder, and only those partitions are then overwritten.
+        """
         self.ensure()
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        require_unique_keys(batch, self.keys)
-        batch = self._with_partitions(batch)
-        parts = batch.select(PARTITION, BUCKET).distinct()
-        target = self._stored()
-        touched = target.join(parts, [PARTITION, BUCKET], "left_semi")
-        merged = merge_rows(touched, batch, self.keys + (PARTITION, BUCKET))
         staging = f"{self.path}_staging_{uuid.uuid4().hex}"
         try:
-            self._write(merged, staging, "errorifexists")
-            self._write(self._stored(staging), self.path, "overwrite")
+            self._write(self._with_partitions(batch), f"{staging}/batch", "errorifexists")
+            staged = self._stored(f"{staging}/batch")
+            require_unique_keys(staged, self.keys)
+            parts = staged.select(PARTITION, BUCKET).distinct()
+            touched = self._stored().join(parts, [PARTITION, BUCKET], "left_semi")
+            merged = merge_rows(touched, staged, self.keys + (PARTITION, BUCKET))
+            self._write(merged, f"{staging}/merged", "errorifexists")
+            self._write(self._stored(f"{staging}/merged"), self.path, "overwrite")
         finally:
             remove_own_path(self.spark, staging)
         return self.read()

@@ -105,3 +105,21 @@ def canonical_prices(prices: DataFrame) -> DataFrame:
     if "ret_1d" in cols and ticker:
         out.append(F.col("ret_1d").cast("double").alias("ret_1d"))
     return prices.select(*out)
+
+
+def parse_tickers(tickers: str) -> list[str]:
+    """A comma-separated ticker list as typed: entries trimmed of spaces,
+    upper-cased, empty ones dropped."""
+    return [t.strip(" ").upper() for t in tickers.split(",") if t.strip(" ")]
+
+
+def universe_bars(bars: DataFrame, tickers: str, as_of: str, days: int = 120, key: str = "symbol") -> DataFrame:
+    """Bars of the listed tickers from ``days`` calendar days before ``as_of`` through it.
+
+    The ticker list is a parameter, so its size is bounded by what the caller
+    typed; it becomes an ``IN`` filter that reaches the Parquet scan together
+    with the date range.
+    """
+    listed = parse_tickers(tickers)
+    end = F.lit(as_of).cast("date")
+    return bars.where(F.upper(F.col(key)).isin(listed) & F.col("date").between(F.date_sub(end, days), end))

@@ -111,3 +111,14 @@ def test_dashboard_views_from_one_read(spark):
     assert {r["date"] for r in views.latest_prices.collect()} == {latest}
     assert views.price_history.count() == read_table(spark, base, "equity_bars").count()
     assert views.ticker_list.count() > 0 and views.latest_features.count() > 0
+
+
+def test_dashboard_publish(spark):
+    from sparkbars.plans.dashboard import publish_dashboard
+
+    base = data_dir("sf0.01")
+    views = refresh_dashboard(read_table(spark, base, "equity_bars"), read_table(spark, base, "feat_daily"))
+    out = tempfile.mkdtemp(prefix="sparkbars-dash-")
+    stored = publish_dashboard(views, out)
+    assert stored.price_history.count() == views.price_history.count()
+    assert sorted(os.listdir(out)) == sorted(["latest_prices", "latest_features", "price_history", "ticker_list", "latest_date"])

@@ -81,3 +81,13 @@ def test_series_row_number_and_returns_attach(spark):
     got = {r["date"]: r["ret_1d"] for r in returns_attach(prices, stored).collect()}
     assert got[day(2)] == 0.5 and got[day(1)] is None
     assert feeds_union(df, df).count() == 6
+
+
+def test_universe_bars_from_a_typed_list(spark):
+    from sparkbars.sources.tables import parse_tickers, universe_bars
+    from tests.frames import bars
+
+    assert parse_tickers(" spy,AAPL , msft,") == ["SPY", "AAPL", "MSFT"]
+    df = bars(spark, [("SPY", day(1), 1.0), ("SPY", day(20), 1.0), ("AAPL", day(10), 1.0), ("IBM", day(10), 1.0)])
+    got = sorted((r["symbol"], r["date"]) for r in universe_bars(df, " spy, aapl", "2024-01-15", days=10).collect())
+    assert got == [("AAPL", day(10))]
