@@ -20,7 +20,7 @@ from sparkbars.plans.quality import quality_report
 from sparkbars.plans.warehouse import fact_rows
 from sparkbars.sources import snapshots as snap
 from sparkbars.sources import vendor
-from sparkbars.sources.tables import read_features, read_table
+from sparkbars.sources.tables import price_source, read_features, read_table
 
 DEFAULT_AS_OF = "2025-01-03"
 
@@ -142,7 +142,8 @@ def ticker_freshness(spark, base_dir, as_of: str = DEFAULT_AS_OF):
 
 
 def quality_run(spark, base_dir, as_of: str = DEFAULT_AS_OF):
-    return quality_report(_bars(spark, base_dir), _features(spark, base_dir), as_of)
+    """Checks over the fact table when one exists, else the raw price table."""
+    return quality_report(price_source(spark, base_dir), _features(spark, base_dir), as_of)
 
 
 # --- serving -----------------------------------------------------------------
@@ -222,6 +223,13 @@ def snapshot_file_audit(spark, base_dir):
     return snap.snapshot_file_audit(_lines(spark, base_dir))
 
 
+def latest_bar_per_symbol(spark, base_dir):
+    """Batch form of the streaming latest-bar table, for backfills and checks."""
+    from sparkbars.streaming.latest import latest_bar_per_symbol as latest
+
+    return latest(snap.type_lines(snap.current_lines(_lines(spark, base_dir))))
+
+
 def symbol_count_approx(spark, base_dir):
     return snap.symbol_count_approx(_lines(spark, base_dir))
 
