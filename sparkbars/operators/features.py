@@ -111,23 +111,22 @@ def _rsi_value(g: Column, l: Column) -> Column:
     return F.when(g.isNotNull() & l.isNotNull() & (l != 0), F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l))
 
 
-def _with_rsi(frame: SeriesFrame, rows: DataFrame) -> DataFrame:
+def _with_rsi(frame: SeriesFrame, rows: DataFrame, holes_possible: bool = True) -> DataFrame:
     """key, date, rsi, momentum, vol: native RSI where no series hole exists,
     the exponential fallback for series that have one."""
+    native_rsi = _rsi_value(F.col("mean_gain"), F.col("mean_loss")).alias("rsi")
+    if not holes_possible:
+        return rows.select("key", "date", native_rsi, "momentum", "vol")
     if frame.chunked:
         flags = rows.groupBy("key").agg(F.max("hole").alias("needs_ewm"))
         cond = rows["key"].eqNullSafe(flags["key"])
         rows = rows.join(flags, cond).drop(flags["key"])
-    else:
-        rows = rows.withColumn("needs_ewm", F.max("hole").over(Window.partitionBy("key")))
-    native = rows.where(~F.col("needs_ewm")).select(
-        "key", "date", _rsi_value(F.col("mean_gain"), F.col("mean_loss")).alias("rsi"), "momentum", "vol"
-    )
-    holed = rows.where(F.col("needs_ewm"))
-    if frame.chunked:
+        native = rows.where(~F.col("needs_ewm")).select("key", "date", native_rsi, "momentum", "vol")
+        holed = rows.where(F.col("needs_ewm"))
         ewm = ewm_chunked(holed, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
     else:
-        ewm = ewm_whole_series(holed, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
+        native = None
+        ewm = ewm_whole_series(rows, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
     fallback = ewm.select(
         "key",
         "date",
@@ -137,7 +136,25 @@ def _with_rsi(frame: SeriesFrame, rows: DataFrame) -> DataFrame:
         "momentum",
         "vol",
     )
-    return native.unionByName(fallback)
+    return fallback if native is None else native.unionByName(fallback)
+
+
+def _split_by_missing_close(frame: SeriesFrame) -> tuple[SeriesFrame, SeriesFrame]:
+    """Whole-series frames for series without and with a missing close.
+
+    Only a series with a missing close can have a hole in its 14-row means, so
+    the others never need the exponential fallback.  The flag is an unbounded
+    frame over the series window itself, so it shares that window's exchange
+    and sort, and each row then goes through the indicator windows once.
+    """
+    everything = frame.w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged = frame.rows.withColumn("_gappy", F.max(F.col("close").isNull()).over(everything))
+    clean = flagged.where(~F.col("_gappy")).drop("_gappy")
+    gappy = flagged.where(F.col("_gappy")).drop("_gappy")
+    return (
+        SeriesFrame(clean, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, frame.seen_before, False),
+        SeriesFrame(gappy, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, frame.seen_before, False),
+    )
 
 
 def rolling_mean(bars: DataFrame, key: str = "symbol", n: int = RSI_PERIOD, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -192,8 +209,12 @@ def _features(bars: DataFrame, key: str, lookback: int, vol_window: int, ret_col
               policy: SplitPolicy, dedupe: bool) -> DataFrame:
     parts = []
     for frame in frames_of(bars, key, policy, dedupe):
-        rows = _indicator_rows(frame, lookback, vol_window, ret_col)
-        parts.append(_with_rsi(frame, rows))
+        if frame.chunked:
+            parts.append(_with_rsi(frame, _indicator_rows(frame, lookback, vol_window, ret_col)))
+            continue
+        clean, gappy = _split_by_missing_close(frame)
+        parts.append(_with_rsi(clean, _indicator_rows(clean, lookback, vol_window, ret_col), holes_possible=False))
+        parts.append(_with_rsi(gappy, _indicator_rows(gappy, lookback, vol_window, ret_col)))
     return union_all(parts)
 
 
