@@ -20,7 +20,7 @@ from sparkbars.plans.quality import quality_report
 from sparkbars.plans.warehouse import fact_rows
 from sparkbars.sources import snapshots as snap
 from sparkbars.sources import vendor
-from sparkbars.sources.tables import price_source, read_features, read_table
+from sparkbars.sources.tables import canonical_prices, price_source, read_features, read_table
 
 DEFAULT_AS_OF = "2025-01-03"
 
@@ -43,6 +43,14 @@ def _vendor(spark: SparkSession, base_dir: str):
 
 # --- returns and features ----------------------------------------------------
 
+def series_row_number(spark, base_dir):
+    return ret_ops.series_row_number(_bars(spark, base_dir)).select("symbol", "date", "close", "rn")
+
+
+def prices_canonical(spark, base_dir):
+    return canonical_prices(price_source(spark, base_dir))
+
+
 def gain_loss(spark, base_dir):
     return ret_ops.gain_loss(_bars(spark, base_dir))
 
@@ -105,6 +113,14 @@ def ticker_span(spark, base_dir):
     return dq.ticker_span(_bars(spark, base_dir))
 
 
+def weekday_coverage(spark, base_dir):
+    return dq.weekday_coverage(_bars(spark, base_dir))
+
+
+def expected_weekdays(spark, base_dir):
+    return dq.expected_weekdays(_bars(spark, base_dir))
+
+
 def dq_date_gaps(spark, base_dir):
     return dq.dq_date_gaps(_bars(spark, base_dir))
 
@@ -121,6 +137,10 @@ def dq_nulls(spark, base_dir):
     return dq.dq_nulls(_bars(spark, base_dir))
 
 
+def dq_nulls_unkeyed(spark, base_dir):
+    return dq.dq_nulls_unkeyed(_bars(spark, base_dir))
+
+
 def dq_duplicate_keys(spark, base_dir):
     return dq.dq_duplicate_keys(_bars(spark, base_dir))
 

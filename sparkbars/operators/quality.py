@@ -102,6 +102,21 @@ def weekday_coverage(prices: DataFrame, key: str = "symbol") -> DataFrame:
     return gaps_from(key_counts(prices, key)).select("ticker", "have_days")
 
 
+def expected_weekdays(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """ticker, min_d, max_d, expected_days: Monday-Friday days inside each
+    instrument's span, both ends included, weekend rows widening the span.
+
+    The count is a closed formula on the span ends, so no calendar is joined:
+    the range join of a calendar against every span would grow with the
+    number of instruments times their history.
+    """
+    pairs = key_counts(prices, key).where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+    spans = pairs.groupBy("ticker").agg(F.min("date").alias("min_d"), F.max("date").alias("max_d"))
+    return spans.select(
+        "ticker", "min_d", "max_d", weekdays_inclusive(F.col("min_d"), F.col("max_d")).alias("expected_days")
+    )
+
+
 def dq_date_gaps(prices: DataFrame, key: str = "symbol") -> DataFrame:
     """ticker, min_d, max_d, have_days, missing_weekdays_estimate per instrument.
 

@@ -36,6 +36,18 @@ def test_gaps_inside_each_span(spark):
     assert got["BBB"]["max_d"] == day(8) and got["BBB"]["min_d"] == day(5)
 
 
+def test_expected_weekdays_count_every_span(spark):
+    extra = [(None, day(3), 1.0), ("AAA", None, 1.0), ("AAA", day(2), 2.0), ("DDD", day(3), 1.0)]
+    df = gap_table(spark).unionByName(bars(spark, extra))
+    got = {r["ticker"]: r for r in quality.expected_weekdays(df).collect()}
+    assert set(got) == {"AAA", "BBB", "CCC", "DDD"}
+    for r in got.values():
+        span = (r["max_d"] - r["min_d"]).days + 1
+        brute = sum((r["min_d"] + dt.timedelta(i)).weekday() < 5 for i in range(span))
+        assert r["expected_days"] == brute
+    assert [got[t]["expected_days"] for t in ("AAA", "BBB", "CCC", "DDD")] == [6, 2, 0, 1]
+
+
 def test_gaps_of_the_whole_table(spark):
     row = quality.dq_date_gaps_global(gap_table(spark)).first()
     assert row["ticker"] is None and (row["have_days"], row["missing_weekdays_estimate"]) == (4, 2)
