@@ -125,6 +125,10 @@ def dq_date_gaps(spark, base_dir):
     return dq.dq_date_gaps(_bars(spark, base_dir))
 
 
+def ticker_gap_days(spark, base_dir):
+    return dq.ticker_gap_days(_bars(spark, base_dir))
+
+
 def dq_date_gaps_global(spark, base_dir):
     return dq.dq_date_gaps_global(_bars(spark, base_dir))
 

@@ -145,6 +145,30 @@ def gaps_from(counts: DataFrame) -> DataFrame:
     )
 
 
+def ticker_gap_days(prices: DataFrame, key: str = "symbol") -> DataFrame:
+    """ticker, missing_date: every Monday-Friday date inside an instrument's own
+    span on which it has no row, for instruments with a weekday row.
+
+    Per instrument the dates listed number exactly its gap estimate, so a
+    holiday calendar can be subtracted from them downstream.  Each span is
+    expanded into its weekdays and anti-joined with the (ticker, date) pairs
+    present; both sides are keyed on (ticker, date) with one row per key, so
+    no key is hot, and the output is bounded by the calendar per instrument.
+    """
+    pairs = (
+        key_counts(prices, key)
+        .where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+        .select("ticker", "date")
+    )
+    spans = (
+        pairs.groupBy("ticker")
+        .agg(F.min("date").alias("min_d"), F.max("date").alias("max_d"), _count_if(is_weekday(F.col("date"))).alias("have"))
+        .where(F.col("have") > 0)
+    )
+    days = spans.select("ticker", F.explode(F.sequence("min_d", "max_d")).alias("date")).where(is_weekday(F.col("date")))
+    return days.join(pairs, ["ticker", "date"], "left_anti").select("ticker", F.col("date").alias("missing_date"))
+
+
 def dq_date_gaps_global(prices: DataFrame) -> DataFrame:
     """The gap estimate for the whole table taken as one series (ticker NULL)."""
     dates = prices.where(F.col("date").isNotNull()).select("date").distinct()

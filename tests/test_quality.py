@@ -48,6 +48,27 @@ def test_expected_weekdays_count_every_span(spark):
     assert [got[t]["expected_days"] for t in ("AAA", "BBB", "CCC", "DDD")] == [6, 2, 0, 1]
 
 
+def test_gap_days_list_the_missing_weekdays(spark):
+    extra = [(None, day(3), 1.0), ("AAA", None, 1.0), ("AAA", day(2), 2.0), ("EEE", day(6), 1.0), ("EEE", day(13), 1.0)]
+    df = gap_table(spark).unionByName(bars(spark, extra))
+    got = sorted((r["ticker"], r["missing_date"]) for r in quality.ticker_gap_days(df).collect())
+    assert got == [("AAA", day(3)), ("AAA", day(4))]
+    estimate = {r["ticker"]: r["missing_weekdays_estimate"] for r in quality.dq_date_gaps(df).collect()}
+    assert estimate == {"AAA": 2, "BBB": 0}
+
+
+def test_gap_days_match_brute_force(spark):
+    present = {"AAA": [1, 2, 9, 10, 11, 22], "BBB": [3, 4, 5, 6, 7, 8, 15], "CCC": [16]}
+    df = bars(spark, [(t, day(d), 1.0) for t, ds in present.items() for d in ds])
+    expected = set()
+    for t, ds in present.items():
+        for i in range(min(ds), max(ds) + 1):
+            if i not in ds and day(i).weekday() < 5:
+                expected.add((t, day(i)))
+    got = [(r["ticker"], r["missing_date"]) for r in quality.ticker_gap_days(df).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 def test_gaps_of_the_whole_table(spark):
     row = quality.dq_date_gaps_global(gap_table(spark)).first()
     assert row["ticker"] is None and (row["have_days"], row["missing_weekdays_estimate"]) == (4, 2)
