@@ -71,20 +71,18 @@ class LatestBars:
         return newest.where(F.col("v.date").isNotNull()).select("symbol", "v.*")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.store.append(batch, batch_id)
-            relanded = batch.select("file_name").distinct()
-            affected = self.store.symbols_of_files(relanded).where(F.col("symbol").isNotNull())
-            # Bounded by the batch: the symbols on its files' versions.
-            symbols = [r["symbol"] for r in affected.collect()]
-            current = self.store.current_lines(symbols)
-            fresh = latest_bar_per_symbol(current)
-            wanted = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
-            update = wanted.join(fresh, "symbol", "left").select(*LATEST_SCHEMA.fieldNames())
-            write_batch_partition(update, self.updates_path, batch_id)
-        finally:
-            batch.unpersist()
+        self.store.append(batch, batch_id)
+        # The batch's files come back from its small versions partition, so
+        # the raw lines are read once, by the append.
+        relanded = self.store.files_of_batch(batch_id)
+        affected = self.store.symbols_of_files(relanded).where(F.col("symbol").isNotNull())
+        # Bounded by the batch: the symbols on its files' versions.
+        symbols = [r["symbol"] for r in affected.collect()]
+        current = self.store.current_lines(symbols)
+        fresh = latest_bar_per_symbol(current)
+        wanted = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+        update = wanted.join(fresh, "symbol", "left").select(*LATEST_SCHEMA.fieldNames())
+        write_batch_partition(update, self.updates_path, batch_id)
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

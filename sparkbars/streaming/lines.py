@@ -91,6 +91,11 @@ class LineStore:
             df = df.where(F.col("symbol").isin(symbols))
         return df
 
+    def files_of_batch(self, batch_id: int) -> DataFrame:
+        """file_name of every file version one stored micro-batch landed (its versions partition)."""
+        versions = self.spark.read.parquet(self.versions_path)
+        return versions.where(F.col("batch_id") == batch_id).select("file_name").distinct()
+
     def symbols_of_files(self, file_names: DataFrame) -> DataFrame:
         """Symbols on any stored version of the given files (from the small versions table)."""
         versions = self.spark.read.parquet(self.versions_path).join(file_names, "file_name", "left_semi")
