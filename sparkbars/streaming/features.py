@@ -34,6 +34,9 @@ PRICE_SCHEMA = T.StructType(
 )
 
 
+STORED_SCHEMA = T.StructType(PRICE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def price_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
@@ -55,7 +58,11 @@ class FeatureStreamUpsert:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
         write_batch_partition(batch, self.price_store, batch_id, ("symbol", "date"))
-        touched = batch.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol").distinct()
+        if not path_exists(self.spark, self.price_store):
+            return
+        # Read back from the batch's own stored partition, not the landed files again.
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.price_store).where(F.col("batch_id") == batch_id)
+        touched = stored.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol").distinct()
         # Bounded by the batch: the instruments among its rows.
         symbols = [r["symbol"] for r in touched.collect()]
         if symbols:

@@ -100,3 +100,15 @@ def test_feature_stream_matches_batch_build_in_any_order(spark):
     for a, b in zip(got, expected):
         assert a[:2] == b[:2]
         assert all((x is None and y is None) or abs(x - y) < 1e-9 for x, y in zip(a[2:], b[2:]))
+
+
+def test_feature_stream_skips_an_empty_batch(spark):
+    from sparkbars.streaming.features import PRICE_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="run-")
+    table = KeyedTable(spark, f"{root}/features")
+    job = FeatureStreamUpsert(spark, f"{root}/prices", table)
+    table.ensure()
+    job.process(spark.createDataFrame([], PRICE_SCHEMA), 0)
+    job.process(bars(spark, [("AAA", d, 1.0) for d in weekdays(3)]), 1)
+    assert table.read().count() == 3
