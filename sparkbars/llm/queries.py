@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm import (
-    byte_bpe, decontamination, exact_dedup, near_duplicates as near, secrets, sharding, token_counts, toxicity, warc,
+    byte_bpe, decontamination, exact_dedup, language_scores, near_duplicates as near, secrets, sharding, token_counts, toxicity, warc,
 )
 from sparkbars.llm.scratch import scratch_path
 
@@ -88,6 +88,14 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under an attention model and under word frequencies."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scores = language_scores.score_texts(_table(spark, base_dir, "documents"), ~held_out, ranks)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document and which document of it stays."""
     return near.near_duplicates(_table(spark, base_dir, "documents"))
