@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -91,9 +91,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle ``sets`` (node, shingles) are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= LEAST_SHARE * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -106,9 +104,11 @@ def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     sequence.
 
     Rows with equal shingle sets are one node from the start.  In each bucket
-    of a band, all nodes are first compared with the smallest one; only nodes
+    of a band, all nodes are first compared with one leader, drawn anew for
+    every bucket, so that a large group is soon one component.  Only nodes
     that this leaves in different components, and whose sizes allow a link, are
-    compared pair by pair.
+    compared with each other, inside the join, which returns links and no other
+    pairs.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     rows = saved(
@@ -138,13 +138,13 @@ def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "candidate-sets",
     )
 
-    leaders = buckets.where("node > leader").select(F.col("leader").alias("a"), F.col("node").alias("b"), "n_shingles",
-                                                    "leader_shingles")
-    links = saved(verified(leaders.where(_sizes_allow("n_shingles", "leader_shingles")).select("a", "b").distinct(), sets),
-                  "leader-links")
-    labels = components(links)
-    links = links.union(verified(_open_pairs(buckets, labels), sets))
+    leaders = buckets.where("node != leader").where(_sizes_allow("n_shingles", "leader_shingles")).select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = saved(verified(leaders, sets), "leader-links")
     labels = components(links)
+    late = saved(_late_links(buckets, labels, sets), "late-links")
+    if not late.isEmpty():
+        labels = components(links.union(late))
 
     groups = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = groups.groupBy("component").agg(F.min("first_id").alias("component_id"),
@@ -157,28 +157,35 @@ def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _sizes_allow(one: str, other: str):
+def _similar(one: str, other: str) -> Column:
+    """Whether two shingle arrays share enough."""
+    common = F.size(F.array_intersect(one, other))
+    return 100 * common >= LEAST_SHARE * (F.size(one) + F.size(other) - common)
+
+
+def _sizes_allow(one: str, other: str) -> Column:
     """Sets this different in size cannot be similar enough."""
     return 100 * F.least(one, other) >= LEAST_SHARE * F.greatest(one, other)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold at least two nodes, each with the bucket's smallest node."""
+    """Members of buckets that hold at least two nodes, each with the bucket's leader."""
+    draw = F.xxhash64("node", "bucket")
     shared = members.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.min_by("n_shingles", "node").alias("leader_shingles"),
+        F.min_by("node", draw).alias("leader"), F.min_by("n_shingles", draw).alias("leader_shingles"),
         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     return members.join(shared, "bucket")
 
 
-def _open_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component yet; pairs with the bucket's leader are already compared."""
+def _late_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes that share a bucket but no component yet; the bucket's leader is already compared."""
     members = (buckets.join(labels, "node", "left")
                .select("bucket", "node", "leader", "n_shingles", F.coalesce("component", "node").alias("component")))
     undecided = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = saved(members.join(undecided.where("low < high").select("bucket"), "bucket", "left_semi")
-                    .where("node > leader"), "open-members")
+                    .where("node != leader").join(sets, "node"), "open-members")
     one, other = members.alias("one"), members.alias("other")
-    return (one.join(other, "bucket")
-            .where("one.node < other.node and one.component != other.component")
-            .where(_sizes_allow("one.n_shingles", "other.n_shingles"))
-            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
+    undecided_pair = (F.col("one.bucket") == F.col("other.bucket")) & F.expr("one.component < other.component")
+    return one.join(other, undecided_pair & _sizes_allow("one.n_shingles", "other.n_shingles")
+                    & _similar("one.shingles", "other.shingles")).select(
+        F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
