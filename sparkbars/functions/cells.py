@@ -18,9 +18,9 @@ PRICE_FIELDS = ("open", "high", "low", "close")
 CELL_ORDER = ("date", "open", "high", "low", "close", "volume")
 
 # Patterns the cells must match (Java regular expressions).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( |$)"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-VOLUME_PATTERN = r"^[0-9]+(\.0*)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( |\z)"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+VOLUME_PATTERN = r"^[0-9]+(\.0*)?\z"
 
 
 def parsed_date(cell: Column) -> Column:

@@ -9,7 +9,7 @@ f AS (
 ),
 j AS (
     SELECT p.ticker, p.price_date, f.feature_date,
-           CAST(greatest((5 * floor(date_diff('day', DATE '1970-01-05', p.price_date) / 7) + least((date_diff('day', DATE '1970-01-05', p.price_date) % 7 + 7) % 7, 5)) - (5 * floor(date_diff('day', DATE '1970-01-05', f.feature_date) / 7) + least((date_diff('day', DATE '1970-01-05', f.feature_date) % 7 + 7) % 7, 5)), 0) AS BIGINT) AS weekdays_behind
+           CASE WHEN f.feature_date IS NOT NULL THEN CAST(greatest((5 * floor(date_diff('day', DATE '1970-01-05', p.price_date) / 7) + least((date_diff('day', DATE '1970-01-05', p.price_date) % 7 + 7) % 7, 5)) - (5 * floor(date_diff('day', DATE '1970-01-05', f.feature_date) / 7) + least((date_diff('day', DATE '1970-01-05', f.feature_date) % 7 + 7) % 7, 5)), 0) AS BIGINT) END AS weekdays_behind
     FROM p LEFT JOIN f ON p.ticker = f.ticker
 )
 SELECT ticker, price_date, feature_date, weekdays_behind, coalesce(weekdays_behind > 3, true) AS stale FROM j

@@ -160,7 +160,7 @@ def _split_by_missing_close(frame: SeriesFrame) -> tuple[SeriesFrame, SeriesFram
 def rolling_mean(bars: DataFrame, key: str = "symbol", n: int = RSI_PERIOD, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """symbol, date, mean_gain_<n>: mean gain of the last n rows when all are known."""
     parts = []
-    for frame in frames_of(bars, key, policy):
+    for frame in frames_of(bars, key, policy.covering(n)):
         _, gain, _ = gains(frame)
         df = frame.rows.withColumn("gain", gain)
         df = df.withColumn("_m", full_rows_mean(F.col("gain"), frame.w, n))
@@ -171,7 +171,7 @@ def rolling_mean(bars: DataFrame, key: str = "symbol", n: int = RSI_PERIOD, poli
 def momentum(bars: DataFrame, key: str = "symbol", lookback: int = MOMENTUM_LOOKBACK, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """symbol, date, momentum_<n>d = close / close n rows earlier - 1."""
     parts = []
-    for frame in frames_of(bars, key, policy):
+    for frame in frames_of(bars, key, policy.covering(lookback)):
         value = ratio_change(F.col("close"), F.lag("close", lookback).over(frame.w))
         df = frame.rows.withColumn("_v", value)
         parts.append(_own(frame, df).select(F.col(key).alias("symbol"), "date", F.col("_v").alias(f"momentum_{lookback}d")))
@@ -181,7 +181,7 @@ def momentum(bars: DataFrame, key: str = "symbol", lookback: int = MOMENTUM_LOOK
 def volatility(bars: DataFrame, key: str = "symbol", n: int = VOL_WINDOW, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """symbol, date, vol_21d: sample stddev of the last n carried-forward returns."""
     parts = []
-    for frame in frames_of(bars, key, policy):
+    for frame in frames_of(bars, key, policy.covering(n)):
         df, ret = carried_return(frame, frame.rows)
         df = df.withColumn("_ret", ret).withColumn("_v", full_rows_stddev(F.col("_ret"), frame.w, n))
         parts.append(_own(frame, df).select(F.col(key).alias("symbol"), "date", F.col("_v").alias("vol_21d")))
@@ -208,7 +208,7 @@ def ewm_mean(bars: DataFrame, key: str = "symbol", period: int = RSI_PERIOD, pol
 def _features(bars: DataFrame, key: str, lookback: int, vol_window: int, ret_col: str | None,
               policy: SplitPolicy, dedupe: bool) -> DataFrame:
     parts = []
-    for frame in frames_of(bars, key, policy, dedupe):
+    for frame in frames_of(bars, key, policy.covering(max(lookback, vol_window)), dedupe):
         if frame.chunked:
             parts.append(_with_rsi(frame, _indicator_rows(frame, lookback, vol_window, ret_col)))
             continue

@@ -30,7 +30,7 @@ numbered, which keeps the numbering stable when tasks are re-executed.
 from __future__ import annotations
 
 from collections import OrderedDict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -53,6 +53,10 @@ class SplitPolicy:
     halo_rows: int = HALO_ROWS
     split_key_rows: int = SPLIT_KEY_ROWS
 
+    def covering(self, rows: int) -> SplitPolicy:
+        """This policy with chunks and halos long enough for a window that looks back ``rows`` rows."""
+        return replace(self, halo_rows=max(self.halo_rows, rows + 1), chunk_rows=max(self.chunk_rows, rows + 1))
+
 
 DEFAULT_POLICY = SplitPolicy()
 
@@ -112,7 +116,8 @@ def hot_series(df: DataFrame, key: str, policy: SplitPolicy) -> list:
 def _is_in(key: str, values: list) -> Column:
     has_null = any(v is None for v in values)
     rest = [v for v in values if v is not None]
-    cond = F.col(key).isin(rest) if rest else F.lit(False)
+    # A NULL instrument is in no list of names, so that its rows stay on one of the two paths.
+    cond = F.coalesce(F.col(key).isin(rest), F.lit(False)) if rest else F.lit(False)
     if has_null:
         cond = cond | F.col(key).isNull()
     return cond

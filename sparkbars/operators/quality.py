@@ -32,8 +32,11 @@ def dq_nulls(prices: DataFrame, key: str = "symbol", policy: SplitPolicy = DEFAU
     """null_date, null_ticker, null_close, null_ret_1d_excl_first, null_ret_1d_first_rows.
 
     A stored ``ret_1d`` is used when present, else the one-day return is derived.
+    Without a close column ``null_close`` is NULL.
     """
-    stored = "ret_1d" in prices.columns
+    stored, has_close = "ret_1d" in prices.columns, "close" in prices.columns
+    if not has_close:
+        prices = prices.withColumn("close", F.lit(None).cast("double"))
     parts = []
     for frame in frames_of(prices, key, policy):
         ret = F.col("ret_1d") if stored else simple_return(F.col("close"), frame.w)
@@ -44,7 +47,7 @@ def dq_nulls(prices: DataFrame, key: str = "symbol", policy: SplitPolicy = DEFAU
     return df.agg(
         _count_if(F.col("date").isNull()).alias("null_date"),
         _count_if(F.col("_key").isNull()).alias("null_ticker"),
-        _count_if(F.col("_close_ok").isNull()).alias("null_close"),
+        (_count_if(F.col("_close_ok").isNull()) if has_close else F.lit(None).cast("long")).alias("null_close"),
         _count_if((F.col("_rn") > 1) & F.col("_ret").isNull()).alias("null_ret_1d_excl_first"),
         _count_if((F.col("_rn") == 1) & F.col("_ret").isNull()).alias("null_ret_1d_first_rows"),
     )
@@ -271,9 +274,8 @@ def feature_freshness(prices: DataFrame, features: DataFrame, key: str = "symbol
         F.max("date").alias("feature_date")
     )
     joined = priced.join(featured, "ticker", "left")
-    behind = F.greatest(
-        weekday_ordinal(F.col("price_date")) - weekday_ordinal(F.col("feature_date")), F.lit(0).cast("long")
-    )
+    trailing = weekday_ordinal(F.col("price_date")) - weekday_ordinal(F.col("feature_date"))
+    behind = F.when(F.col("feature_date").isNotNull(), F.greatest(trailing, F.lit(0).cast("long")))
     return joined.select(
         "ticker",
         "price_date",

@@ -37,7 +37,7 @@ def _series_order(df: DataFrame) -> F.Column:
 
 
 def latest_prices(prices: DataFrame, key: str = "symbol") -> DataFrame:
-    """date, ticker, close, ret_1d on the table-wide latest date.
+    """date, ticker, close, ret_1d on the table-wide latest date; a stored return is kept.
 
     A return needs only the row before it, so the window runs over the latest
     day's rows plus each instrument's last earlier row (found with a
@@ -46,6 +46,8 @@ def latest_prices(prices: DataFrame, key: str = "symbol") -> DataFrame:
     """
     df = prices.withColumn("close", clean_close(F.col("close")))
     latest = prices.agg(F.max("date")).scalar()
+    if "ret_1d" in df.columns:
+        return df.where(F.col("date") == latest).select("date", F.col(key).alias("ticker"), "close", "ret_1d")
     cols = [c for c in df.columns]
     today = df.where(F.col("date") == latest)
     earlier = (
@@ -68,8 +70,9 @@ def latest_features(features: DataFrame) -> DataFrame:
 
 
 def price_history(prices: DataFrame, features: DataFrame, key: str = "symbol") -> DataFrame:
-    """Every price row with its return and the same day's stored features (left join)."""
-    df = with_returns(prices, key).select("date", F.col(key).alias("ticker"), "close", "ret_1d")
+    """Every price row with its return, stored or derived, and the same day's stored features (left join)."""
+    known = prices.withColumn("close", clean_close(F.col("close"))) if "ret_1d" in prices.columns else with_returns(prices, key)
+    df = known.select("date", F.col(key).alias("ticker"), "close", "ret_1d")
     feats = features.select("date", "ticker", *FEATURE_COLUMNS)
     return df.join(feats, ["date", "ticker"], "left").select("date", "ticker", "close", "ret_1d", *FEATURE_COLUMNS)
 

@@ -40,20 +40,23 @@ RAW_PRICE_SCHEMA = T.StructType(
 )
 
 
+def _exists(path: str) -> bool:
+    """Whether a path is there; Spark's own file systems answer for URIs."""
+    if ":/" not in path:
+        return os.path.exists(path)
+    spark = SparkSession.active()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a table: ``<base>/<name>.parquet`` if present, else ``<base>/<name>``."""
     file_path = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(file_path) or "://" in base_dir:
-        return file_path
-    return os.path.join(base_dir, name)
+    return file_path if _exists(file_path) else os.path.join(base_dir, name)
 
 
 def table_exists(base_dir: str, name: str) -> bool:
-    if "://" in base_dir:
-        return True
-    return os.path.exists(os.path.join(base_dir, f"{name}.parquet")) or os.path.exists(
-        os.path.join(base_dir, name)
-    )
+    return _exists(os.path.join(base_dir, f"{name}.parquet")) or _exists(os.path.join(base_dir, name))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -118,7 +118,8 @@ def vendor_to_bars(pulls: DataFrame, rows: DataFrame) -> DataFrame:
         "pull_id",
         F.to_date("bar_ts").alias("date"),
         *[value(f).alias(f) for f in FIELDS[:-1]],
-        F.round(value("volume")).cast("long").alias("volume"),
+        # NaN has no whole number; it is a gap.
+        F.round(F.when(~F.isnan(value("volume")), value("volume"))).cast("long").alias("volume"),
         "symbol",
     )
 

@@ -1,6 +1,8 @@
 """Indicator semantics on small series with known answers."""
 
+import datetime
 import math
+import statistics
 
 import pandas as pd
 import pytest
@@ -8,6 +10,8 @@ import pytest
 from sparkbars.operators import features, returns
 from sparkbars.operators.features import ewm_group_function
 from sparkbars.operators.quality import dq_nulls
+from sparkbars.sources.tables import read_table
+from tests.conftest import data_dir
 from tests.frames import column, series, zigzag
 
 
@@ -88,48 +92,67 @@ def test_nan_close_counts_as_missing(spark):
     assert column(returns.daily_returns(df), "ret_1d") == [None, None, None]
 
 
-def _pandas_features(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Brute force with pandas' own rolling and exponential windows, one series at a time."""
+def _average(moves, at):
+    """Mean of the last 14 moves if all are known, else the recursive mean once 14 moves were known."""
+    last = moves[max(0, at - 13):at + 1]
+    if len(last) == 14 and None not in last:
+        return sum(last) / 14
+    mean, known, unseen = None, 0, 1.0
+    for move in moves[:at + 1]:
+        unseen *= 13 / 14
+        if move is not None:
+            # A move weighs 1/14; what came before has faded once for every row since.
+            mean = move if mean is None else (unseen * mean + move / 14) / (unseen + 1 / 14)
+            known, unseen = known + 1, 1.0
+    return mean if known >= 14 else None
+
+
+def _change(now, before):
+    return None if now is None or not before else now / before - 1
+
+
+def expected_features(rows):
+    """(date, ticker, rsi, momentum, volatility) of price rows, by the stated formulas, one row after another."""
+    series = {}
+    for row in rows:
+        series.setdefault(row["symbol"], []).append(row)
     out = []
-    order = ["date", "close", "open", "high", "low", "volume"]
-    for _, g in pdf.groupby("symbol", dropna=False, sort=False):
-        g = g.sort_values(order, na_position="last", kind="stable").copy()
-        close = g["close"]
-        delta = close.diff()
-        gain, loss = delta.clip(lower=0.0), -delta.clip(upper=0.0)
-        ag = gain.rolling(14, min_periods=14).mean().combine_first(gain.ewm(alpha=1 / 14, adjust=False, min_periods=14).mean())
-        al = loss.rolling(14, min_periods=14).mean().combine_first(loss.ewm(alpha=1 / 14, adjust=False, min_periods=14).mean())
-        g["rsi_14"] = 100 - 100 / (1 + ag / al.replace(0, float("nan")))
-        prev10 = close.shift(10)
-        g["momentum_10d"] = close / prev10.where(prev10 != 0) - 1
-        carried = close.ffill()
-        prev = carried.shift(1)
-        ret = carried / prev.where(prev != 0) - 1
-        g["vol_21d"] = ret.rolling(21, min_periods=21).std()
-        out.append(g)
-    return pd.concat(out)
+    for ticker, own in series.items():
+        own.sort(key=lambda r: [(r[c] is None, r[c] or 0) if c != "date" else (r[c] is None, r[c] or datetime.date.min)
+                                for c in ("date", "close", "open", "high", "low", "volume")])
+        closes = [row["close"] for row in own]
+        ups, downs, returns_, carried = [], [], [], None
+        for at, close in enumerate(closes):
+            before = closes[at - 1] if at else None
+            move = None if close is None or before is None else close - before
+            ups.append(None if move is None else max(move, 0.0))
+            downs.append(None if move is None else max(-move, 0.0))
+            held = carried if close is None else close
+            returns_.append(_change(held, carried))
+            carried = held
+            up, down = _average(ups, at), _average(downs, at)
+            strength = None if up is None or not down else 100 - 100 / (1 + up / down)
+            month = returns_[max(0, at - 20):]
+            spread = statistics.stdev(month) if len(month) == 21 and None not in month else None
+            out.append((own[at]["date"], ticker, strength, _change(close, closes[at - 10] if at >= 10 else None), spread))
+    return out
+
+
+def rows_without_nan(df):
+    return [{k: None if isinstance(v, float) and math.isnan(v) else v for k, v in r.asDict().items()} for r in df.collect()]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_features_match_pandas_brute_force(spark, scale):
-    from tests.conftest import data_dir
-    from sparkbars.sources.tables import read_table
-
+def test_features_match_the_formulas(spark, scale):
     df = read_table(spark, data_dir(scale), "equity_bars")
-    pdf = df.toPandas()
-    pdf["close"] = pdf["close"].where(~pdf["close"].isna())
-    exp = _pandas_features(pdf)
-    got = features.features_daily(df).toPandas()
-    key = ["date", "ticker", "rsi_14", "momentum_10d", "vol_21d"]
-    exp = exp.rename(columns={"symbol": "ticker"})[key]
-
-    def canon(frame):
-        rows = []
-        for r in frame.itertuples(index=False):
-            rows.append(tuple(None if (isinstance(v, float) and math.isnan(v)) else (round(v, 6) if isinstance(v, float) else v) for v in r))
-        return sorted(rows, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-    a, b = canon(exp), canon(got)
-    assert len(a) == len(b)
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+
+    def canon(rows):
+        rounded = [tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in row) for row in rows]
+        return sorted(rounded, key=lambda row: [(v is None, str(v)) for v in row])
+
+    expected = canon(expected_features(rows_without_nan(df)))
+    got = canon(features.features_daily(df).collect())
+    assert len(expected) == len(got)
+    mismatches = [(x, y) for x, y in zip(expected, got) if x != y and not all(
+        a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 2e-6) for a, b in zip(x, y))]
     assert not mismatches, mismatches[:3]

@@ -99,3 +99,24 @@ def test_index_numbers_rows_densely_with_salted_copies(spark):
     assert [rn for rn, _ in aaa] == list(range(1, 13))
     assert [d for _, d in aaa] == [day(1)] * 3 + [day(2)] * 7 + [None] * 2
     assert sorted(rn for rn, _ in by_symbol[None]) == [1, 2, 3, 4, 5]
+
+
+def _mixed(spark):
+    """One long series, two short ones and rows without a symbol."""
+    rows = [("HOT", i) for i in range(200)] + [("A", i) for i in range(30)] + [("B", i) for i in range(9)] + [(None, i) for i in range(7)]
+    return spark.createDataFrame(rows, "symbol string, i int").selectExpr(
+        "date_add(date'2020-01-01', i) date", "100d + i + (i % 7) * 3 close", "symbol", "cast(i as bigint) volume")
+
+
+def test_hot_cold_and_nameless_series_all_keep_their_rows(spark):
+    df, policy = _mixed(spark), SplitPolicy(hot_rows=100, chunk_rows=40, halo_rows=32)
+    for fn in (returns.daily_returns, features.features_daily, returns.series_row_number):
+        assert canon(fn(df, policy=policy)) == canon(fn(df))
+    assert quality.dq_nulls(df, policy=policy).first()["null_ticker"] == 7
+
+
+def test_windows_longer_than_the_halo_are_whole(spark):
+    df, policy = _mixed(spark), SplitPolicy(hot_rows=100, chunk_rows=40, halo_rows=32)
+    assert canon(features.momentum(df, lookback=60, policy=policy)) == canon(features.momentum(df, lookback=60))
+    assert canon(features.volatility(df, n=60, policy=policy)) == canon(features.volatility(df, n=60))
+    assert canon(features.rolling_mean(df, n=60, policy=policy)) == canon(features.rolling_mean(df, n=60))

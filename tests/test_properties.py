@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from sparkbars.operators import features
 from sparkbars.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.frames import series
-from tests.test_features import _pandas_features
+from tests.test_features import expected_features, rows_without_nan
 
 
 def rows_of(df):
@@ -60,16 +59,10 @@ closes = st.lists(
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=closes)
-def test_generated_series_match_pandas(spark, values):
+def test_generated_series_match_the_formulas(spark, values):
     df = series(spark, values)
-    got = features.features_daily(df).toPandas().sort_values("date")
-    pdf = df.toPandas()
-    exp = _pandas_features(pdf).sort_values("date")
-    for col in ("rsi_14", "momentum_10d", "vol_21d"):
-        for a, b in zip(exp[col], got[col]):
-            a = None if a is None or (isinstance(a, float) and (math.isnan(a) or math.isinf(a))) else a
-            b = None if b is None or (isinstance(b, float) and math.isnan(b)) else b
-            if a is None or b is None:
-                assert a is None and b is None, (col, values)
-            else:
-                assert abs(a - b) <= 1e-6 * max(1.0, abs(a)), (col, values)
+    got = sorted(features.features_daily(df).collect(), key=lambda row: row["date"])
+    for expected, row in zip(expected_features(rows_without_nan(df)), got, strict=True):
+        for a, b in zip(expected[2:], row[2:], strict=True):
+            assert (a is None) == (b is None), values
+            assert a is None or abs(a - b) <= 1e-6 * max(1.0, abs(a)), values
