@@ -1,8 +1,9 @@
 """One function per named query: ``fn(spark, base_dir) -> DataFrame``.
 
 Each reads the tables it needs from ``base_dir`` (Parquet, one folder or file
-per table) and returns the lazy result; nothing is collected.  Parameters such
-as ``as_of`` default to the values the jobs are normally run with.
+per table).  Queries return a lazy result.  Jobs write their tables to a new
+folder under the session's checkpoint folder and return one as read back.
+Parameters such as ``as_of`` default to the values the jobs are normally run with.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from sparkbars.operators import features as feat_ops
 from sparkbars.operators import quality as dq
 from sparkbars.operators import returns as ret_ops
-from sparkbars.operators import serving
+from sparkbars.operators import serving, signals
 from sparkbars.plans import features as feat_plans
-from sparkbars.plans.dashboard import refresh_dashboard
-from sparkbars.plans.quality import quality_report
-from sparkbars.plans.warehouse import fact_rows
+from sparkbars.plans.dashboard import publish_dashboard, refresh_dashboard
+from sparkbars.plans.ingest import ingest_runs
+from sparkbars.plans.quality import write_quality_report
+from sparkbars.plans.warehouse import rebuild_warehouse
+from sparkbars.session import new_folder, written
 from sparkbars.sources import snapshots as snap
 from sparkbars.sources import vendor
 from sparkbars.sources.tables import canonical_prices, price_source, read_features, read_table
@@ -29,6 +32,10 @@ def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "equity_bars")
 
 
+def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "fact_prices")
+
+
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_features(spark, base_dir, "feat_daily")
 
@@ -88,11 +95,33 @@ def returns_ffill(spark, base_dir):
 
 
 def features_incremental(spark, base_dir):
-    return feat_plans.features_incremental(_bars(spark, base_dir), _features(spark, base_dir))
+    out = new_folder(spark, "features-incremental")
+    table = feat_plans.keyed_copy(_features(spark, base_dir), f"{out}/features")
+    return feat_plans.run_features_incremental(_bars(spark, base_dir), table, f"{out}/new_rows")
 
 
 def feature_build(spark, base_dir):
-    return feat_plans.feature_build(_bars(spark, base_dir), _features(spark, base_dir))
+    out = new_folder(spark, "feature-build")
+    table = feat_plans.keyed_copy(_features(spark, base_dir), f"{out}/features")
+    result, newest = feat_plans.run_feature_build(_bars(spark, base_dir), table)
+    newest.write.parquet(f"{out}/newest_rows")
+    return result
+
+
+def fact_feature_refresh(spark, base_dir):
+    """Features from the fact table's stored returns, upserted and joined to every fact row."""
+    out = new_folder(spark, "fact-features")
+    table = feat_plans.keyed_copy(_features(spark, base_dir), f"{out}/features")
+    return feat_plans.refresh_from_facts(_facts(spark, base_dir), table, f"{out}/views").price_history
+
+
+def index_features(spark, base_dir):
+    return feat_plans.index_features(_facts(spark, base_dir))
+
+
+def feature_history_audit(spark, base_dir):
+    return feat_plans.feature_history_audit(
+        read_features(spark, base_dir, "feat_daily_prior"), _features(spark, base_dir))
 
 
 def feature_reconcile(spark, base_dir):
@@ -167,7 +196,31 @@ def ticker_freshness(spark, base_dir, as_of: str = DEFAULT_AS_OF):
 
 def quality_run(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     """Checks over the fact table when one exists, else the raw price table."""
-    return quality_report(price_source(spark, base_dir), _features(spark, base_dir), as_of)
+    return write_quality_report(
+        price_source(spark, base_dir), _features(spark, base_dir), as_of, new_folder(spark, "quality-report"))
+
+
+def returns_quality_run(spark, base_dir, as_of: str = DEFAULT_AS_OF):
+    """Checks over a price table that stores returns but no close."""
+    return write_quality_report(
+        _facts(spark, base_dir).drop("close"), _features(spark, base_dir), as_of, new_folder(spark, "quality-report"))
+
+
+# --- signals -----------------------------------------------------------------
+
+def performance_report(spark, base_dir):
+    return signals.performance_report(_facts(spark, base_dir))
+
+
+def signal_ic(spark, base_dir):
+    return signals.signal_ic(_features(spark, base_dir), _facts(spark, base_dir))
+
+
+def return_forecast(spark, base_dir):
+    """Forecasts by monthly models, which are written as a table of their own."""
+    rows = signals.with_next_return(_features(spark, base_dir), _facts(spark, base_dir))
+    models = written(signals.monthly_models(rows), new_folder(spark, "forecast-models"))
+    return signals.return_forecast(rows, models)
 
 
 # --- serving -----------------------------------------------------------------
@@ -210,7 +263,8 @@ def prices_preview(spark, base_dir):
 
 
 def dashboard_refresh(spark, base_dir):
-    return refresh_dashboard(_bars(spark, base_dir), _features(spark, base_dir)).latest_prices
+    views = refresh_dashboard(_bars(spark, base_dir), _features(spark, base_dir))
+    return publish_dashboard(views, new_folder(spark, "dashboard")).latest_prices
 
 
 # --- snapshots and warehouse -------------------------------------------------
@@ -220,7 +274,7 @@ def csv_glob_scan(spark, base_dir):
 
 
 def snapshot_validate(spark, base_dir):
-    return snap.snapshot_validate(_lines(spark, base_dir))
+    return written(snap.snapshot_validate(_lines(spark, base_dir)), new_folder(spark, "quarantine"))
 
 
 def raw_prices_typed(spark, base_dir):
@@ -232,7 +286,7 @@ def warehouse_summary(spark, base_dir):
 
 
 def warehouse_rebuild(spark, base_dir):
-    return fact_rows(_lines(spark, base_dir))
+    return rebuild_warehouse(spark, _lines(spark, base_dir), new_folder(spark, "warehouse")).facts
 
 
 def snapshot_latest_bars(spark, base_dir):
@@ -279,7 +333,7 @@ def feed_rejects(spark, base_dir):
 
 
 def daily_ingest(spark, base_dir):
-    return vendor.daily_ingest(*_vendor(spark, base_dir))
+    return ingest_runs(*_vendor(spark, base_dir), new_folder(spark, "ingest")).bars
 
 
 # --- additional checks -------------------------------------------------------

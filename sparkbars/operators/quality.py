@@ -39,7 +39,7 @@ def dq_nulls(prices: DataFrame, key: str = "symbol", policy: SplitPolicy = DEFAU
         prices = prices.withColumn("close", F.lit(None).cast("double"))
     parts = []
     for frame in frames_of(prices, key, policy):
-        ret = F.col("ret_1d") if stored else simple_return(F.col("close"), frame.w)
+        ret = clean_close(F.col("ret_1d")) if stored else simple_return(F.col("close"), frame.w)
         df = frame.rows.withColumn("_ret", ret).withColumn("_rn", frame.rn)
         df = df.where(frame.keep) if frame.chunked else df
         parts.append(df.select("date", F.col(key).alias("_key"), F.col("close").alias("_close_ok"), "_ret", "_rn"))

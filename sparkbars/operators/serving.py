@@ -47,7 +47,8 @@ def latest_prices(prices: DataFrame, key: str = "symbol") -> DataFrame:
     df = prices.withColumn("close", clean_close(F.col("close")))
     latest = prices.agg(F.max("date")).scalar()
     if "ret_1d" in df.columns:
-        return df.where(F.col("date") == latest).select("date", F.col(key).alias("ticker"), "close", "ret_1d")
+        return df.where(F.col("date") == latest).select(
+            "date", F.col(key).alias("ticker"), "close", clean_close(F.col("ret_1d")).alias("ret_1d"))
     cols = [c for c in df.columns]
     today = df.where(F.col("date") == latest)
     earlier = (
@@ -71,7 +72,10 @@ def latest_features(features: DataFrame) -> DataFrame:
 
 def price_history(prices: DataFrame, features: DataFrame, key: str = "symbol") -> DataFrame:
     """Every price row with its return, stored or derived, and the same day's stored features (left join)."""
-    known = prices.withColumn("close", clean_close(F.col("close"))) if "ret_1d" in prices.columns else with_returns(prices, key)
+    if "ret_1d" in prices.columns:
+        known = prices.withColumns({c: clean_close(F.col(c)) for c in ("close", "ret_1d")})
+    else:
+        known = with_returns(prices, key)
     df = known.select("date", F.col(key).alias("ticker"), "close", "ret_1d")
     feats = features.select("date", "ticker", *FEATURE_COLUMNS)
     return df.join(feats, ["date", "ticker"], "left").select("date", "ticker", "close", "ret_1d", *FEATURE_COLUMNS)

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.features import features_daily
+from sparkbars.operators.series import clean_close
 from sparkbars.operators.serving import FEATURE_COLUMNS, features_recent
 from sparkbars.operators.upsert import merge_rows
+from sparkbars.plans.dashboard import DashboardViews, publish_dashboard, refresh_dashboard
+from sparkbars.session import written
 from sparkbars.sources.store import KeyedTable
 from sparkbars.sources.tables import canonical_prices
 
@@ -66,21 +69,49 @@ def features_incremental(prices: DataFrame, stored: DataFrame, key: str = "symbo
     return feats.where(F.col("date") > d0)
 
 
-def run_features_incremental(prices: DataFrame, table: KeyedTable, key: str = "symbol") -> DataFrame:
-    """Compute the new rows and upsert them; returns the new rows.
+def run_features_incremental(prices: DataFrame, table: KeyedTable, rows_path: str, key: str = "symbol") -> DataFrame:
+    """Compute the rows after the stored table's last date, write them to the new
+    folder ``rows_path`` and upsert them; returns the written rows.
 
-    The stored table's last date is read first, as a value, so the returned
-    rows do not depend on table files the upsert replaces.
+    Rows without a key are only written; of repeated keys one row is upserted.
     """
     table.ensure()
     d0 = table.read().agg(F.max("date")).first()[0]
     since = prices.sparkSession.createDataFrame([(d0,)], "date date")
-    new_rows = features_incremental(usable_rows(prices, key), since, key, dedupe=True)
-    table.upsert(new_rows)
+    new_rows = written(features_incremental(prices, since, key), rows_path)
+    table.upsert(usable_rows(new_rows, "ticker").dropDuplicates(["date", "ticker"]))
     return new_rows
 
 
+def keyed_copy(stored: DataFrame, path: str) -> KeyedTable:
+    """The stored features as a keyed table in a new folder.
+
+    A refresh works on this copy, so readers of the stored table see it whole
+    until they are pointed to the refreshed one.
+    """
+    table = KeyedTable(stored.sparkSession, path)
+    table.upsert(stored)
+    return table
+
+
+def refresh_from_facts(facts: DataFrame, table: KeyedTable, views_dir: str) -> DashboardViews:
+    """Upsert features computed from the fact table's stored returns, then publish the serving views."""
+    result, _ = run_feature_build(facts, table)
+    return publish_dashboard(refresh_dashboard(facts, result), views_dir)
+
+
+def index_features(prices: DataFrame) -> DataFrame:
+    """Features of the mean close of each date, an index without a ticker, as one series named UNKNOWN.
+
+    The mean is taken before the series is formed, so that one series has no
+    more rows than there are dates.
+    """
+    index = prices.groupBy("date").agg(F.avg(clean_close(F.col("close"))).alias("close"))
+    return features_daily(canonical_prices(index), "ticker")
+
+
 def _differs(a: F.Column, b: F.Column) -> F.Column:
+    a, b = clean_close(a), clean_close(b)
     both = a.isNotNull() & b.isNotNull()
     one = a.isNull() != b.isNull()
     scale = F.greatest(F.abs(a), F.abs(b))
@@ -101,3 +132,25 @@ def feature_reconcile(prices: DataFrame, stored: DataFrame) -> DataFrame:
         cols += [f"stored_{c}", f"new_{c}"]
     return joined.select("date", "ticker", *cols, changed.alias("changed"))
 
+
+def feature_history_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ticker and month: feature rows common to two versions of the table, those changed, added and removed.
+
+    (date, ticker) is unique in each version.  A value changed when it is
+    missing on one side only, or differs by more than the tolerance of
+    ``feature_reconcile``.  Exchanging the versions exchanges added and removed.
+    """
+    old = before.select("date", "ticker", F.struct(*FEATURE_COLUMNS).alias("old"))
+    new = after.select("date", "ticker", F.struct(*FEATURE_COLUMNS).alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changed = F.lit(False)
+    for c in FEATURE_COLUMNS:
+        changed = changed | _differs(F.col(f"old.{c}"), F.col(f"new.{c}"))
+    return old.join(new, ["date", "ticker"], "full").groupBy(
+        "ticker", F.trunc("date", "month").alias("month")
+    ).agg(
+        F.count_if(both).alias("common_rows"),
+        F.count_if(both & changed).alias("changed_rows"),
+        F.count_if(F.col("old").isNull()).alias("added_rows"),
+        F.count_if(F.col("new").isNull()).alias("removed_rows"),
+    )

@@ -25,11 +25,14 @@ class IngestResult:
 
 
 def ingest_runs(runs: DataFrame, pulls: DataFrame, rows: DataFrame, landing_dir: str | None = None) -> IngestResult:
-    """Normalise every run's frames; with ``landing_dir`` also write the snapshots."""
+    """Normalise every run's frames; with ``landing_dir`` also write the bars, the snapshots and the rejects."""
     bars = daily_ingest(runs, pulls, rows)
     rejects = feed_rejects(pulls, rows)
     if landing_dir:
         base = landing_dir.rstrip("/")
+        spark = bars.sparkSession
+        bars.write.mode("overwrite").parquet(f"{base}/bars")
+        bars = spark.read.schema(bars.schema).parquet(f"{base}/bars")
         loaders = runs.select("run_id", "loader")
         snap = bars.join(loaders, "run_id").select(
             "loader",

@@ -76,6 +76,9 @@ def quality_report(prices: DataFrame, features: DataFrame | None, as_of: str) ->
     is_hard = F.col("check").isin(*HARD)
     limit = F.when(F.col("check") == "business_days_since_max_date", F.lit(FRESHNESS_LIMIT)).otherwise(F.lit(0))
     passed = F.when(is_hard, F.coalesce(F.col("value") <= limit, F.lit(False))).otherwise(F.lit(True))
+    if "close" not in prices.columns:
+        # There is no close to miss, so its check has no value and passes.
+        passed = passed | (F.col("check") == "null_close")
     judged = rows.select(
         order.alias("i"),
         "check",
@@ -96,14 +99,26 @@ def quality_report(prices: DataFrame, features: DataFrame | None, as_of: str) ->
     return out.select("x.check", "x.value", "x.severity", "x.passed")
 
 
+def write_quality_report(prices: DataFrame, features: DataFrame | None, as_of: str, report_path: str) -> DataFrame:
+    """Write the report as a table and return it as read back, whatever its verdict."""
+    report = quality_report(prices, features, as_of)
+    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    return report.sparkSession.read.parquet(report_path)
+
+
 def run_quality(prices: DataFrame, features: DataFrame | None, as_of: str, report_path: str | None = None) -> DataFrame:
     """Compute the report, write it (when a path is given) and raise on a failed verdict."""
-    report = quality_report(prices, features, as_of)
     if report_path:
-        report.coalesce(1).write.mode("overwrite").parquet(report_path)
-        report = report.sparkSession.read.parquet(report_path)
+        report = write_quality_report(prices, features, as_of, report_path)
+    else:
+        report = quality_report(prices, features, as_of)
+    require_pass(report)
+    return report
+
+
+def require_pass(report: DataFrame) -> None:
+    """Raise ``QualityFailure`` unless the report's verdict passed."""
     verdict = report.where(F.col("check") == "verdict").select("passed", "value").first()
     if verdict is None or not verdict["passed"]:
         failed = 0 if verdict is None else verdict["value"]
         raise QualityFailure(f"quality verdict failed: {failed} hard check(s) failed")
-    return report

@@ -31,14 +31,6 @@ from sparkbars.sources.snapshots import (
 from sparkbars.sources.tables import RAW_PRICE_SCHEMA
 
 
-def fact_rows(lines: DataFrame) -> DataFrame:
-    """The fact table rows (symbol, date, close, volume, ret_1d) from snapshot lines."""
-    require_rows(lines, "snapshot line")
-    raw = raw_prices_typed(lines).select(*RAW_PRICE_SCHEMA.fieldNames())
-    heat = lines.select(F.upper("symbol").alias("symbol"))
-    return daily_returns(raw, heat=heat)
-
-
 @dataclass
 class RebuildReport:
     raw_path: str
@@ -69,13 +61,3 @@ def rebuild_warehouse(spark: SparkSession, lines: DataFrame, warehouse: str) ->
         preview=prices_preview(facts, 5),
         facts=facts,
     )
-
-
-def summary_of_lines(lines: DataFrame) -> DataFrame:
-    """total_rows and distinct symbols of the typed raw table the lines would give."""
-    return warehouse_summary(raw_prices_typed(lines))
-
-
-def preview_of_lines(lines: DataFrame, k: int = 5) -> DataFrame:
-    return prices_preview(fact_rows(lines), k)
-

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkbars.operators.series import clean_close
+
 TICKER_CANDIDATES = ("ticker", "symbol", "Ticker", "SYMBOL")
 CLOSE_CANDIDATES = ("close", "Close")
 
@@ -106,7 +108,7 @@ def canonical_prices(prices: DataFrame) -> DataFrame:
         (F.col(close).cast("double") if close else F.lit(None).cast("double")).alias("close"),
     ]
     if "ret_1d" in cols and ticker:
-        out.append(F.col("ret_1d").cast("double").alias("ret_1d"))
+        out.append(clean_close(F.col("ret_1d").cast("double")).alias("ret_1d"))
     return prices.select(*out)
 
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("equity_bars", "feat_daily", "snapshot_lines", "loader_runs", "vendor_pulls", "vendor_rows")
+TABLES = ("equity_bars", "feat_daily", "feat_daily_prior", "fact_prices", "snapshot_lines", "loader_runs", "vendor_pulls", "vendor_rows")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:

@@ -6,6 +6,7 @@ import pytest
 
 from sparkbars.operators.upsert import KeyViolation, upsert
 from sparkbars.plans.features import run_feature_build, run_features_incremental
+from sparkbars.session import new_folder
 from sparkbars.sources.store import KeyedTable
 from sparkbars.sources.tables import FEATURE_SCHEMA
 from tests.frames import day, series
@@ -59,5 +60,5 @@ def test_feature_build_job_and_incremental(spark):
     again, _ = run_feature_build(prices, table)
     assert sorted(map(tuple, again.collect())) == first
     more = series(spark, [100.0 + (i % 7) for i in range(35)])
-    new_rows = run_features_incremental(more, table)
+    new_rows = run_features_incremental(more, table, new_folder(spark, "new-features"))
     assert new_rows.count() == 5 and table.read().count() == 35
