@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Distinct pieces whose ids one Python worker remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
+# Characters of text that are held as pieces together; a longer text is taken alone.
+SPLIT_AT_ONCE = 1_000_000
 
 
 @cache
@@ -89,6 +91,18 @@ class PieceCodes(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        encoded: list[bytes] = []
+        part: list[str] = []
+        size = 0
+        for text in texts:
+            if part and size + len(text) > SPLIT_AT_ONCE:
+                encoded += self._encode_together(part)
+                part, size = [], 0
+            part.append(text)
+            size += len(text)
+        return encoded + self._encode_together(part)
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
         if len(self) > REMEMBERED_PIECES:
             self.clear()
         split = [_PIECE.findall(text) for text in texts]
