@@ -19,7 +19,10 @@ CONTEXT, SCORED = 32, 32
 END = CLASSES - 1
 PADDING = -1
 
-_MASK = np.where(np.arange(CONTEXT + SCORED)[None, :] <= np.arange(SCORED)[:, None] + CONTEXT, 0.0, -1e9).astype("f4")
+# Keys that each scored place may see.
+_MASK = (np.arange(CONTEXT + SCORED)[None, :] <= np.arange(SCORED)[:, None] + CONTEXT).astype("f4")
+# Attention scores are kept within these bounds, so their exponentials need no shift.
+_STEEPEST = np.float32(60)
 
 
 @dataclass
@@ -31,41 +34,46 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
     def attend(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """Forward pass over windows of input classes; the last SCORED places of each predict the next class."""
-        w, known = self.weights, np.maximum(inputs, 0)
-        query = w["query"][known[:, CONTEXT:]] + w["query_at"]
-        key, value = w["key"][known] + w["key_at"], w["value"][known]
-        scores = query @ key.transpose(0, 2, 1) + _MASK
-        scores += np.where(inputs == PADDING, np.float32(-1e9), np.float32(0))[:, None, :]
-        scores -= scores.max(axis=2, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        seen = scores @ value
-        logits = (seen.reshape(-1, WIDTH) @ w["out"]).reshape(len(inputs), SCORED, CLASSES)
-        logits += w["after"][known[:, CONTEXT:]]
-        return {"known": known, "query": query, "key": key, "value": value, "attention": scores, "seen": seen, "logits": logits}
-
-    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
+        """Attention over windows of input classes; the last SCORED places of each see what came before them."""
+        w, last = self.weights, inputs[:, CONTEXT:]
+        query = w["query"].take(last, axis=0)
+        query += w["query_at"]
+        key, value = w["key"].take(inputs, axis=0), w["value"].take(inputs, axis=0)
+        key += w["key_at"]
+        attention = query @ key.transpose(0, 2, 1)
+        np.clip(attention, -_STEEPEST, _STEEPEST, out=attention)
+        np.exp(attention, out=attention)
+        attention *= _MASK
+        total = np.einsum("ijk->ij", attention)[..., None]
+        return {"query": query, "key": key, "value": value, "attention": attention, "total": total, "seen": attention @ value / total}
+
+    def score(self, texts: list[np.ndarray], at_once: int = 16) -> np.ndarray:
         """The log10 probability of each text, given as an array of subword ids; its end counts as a subword."""
         windows = [windows_of(self.class_of[ids]) for ids in texts]
         inputs, targets = (np.concatenate(each) for each in zip(*windows, strict=True))
         owner = np.repeat(np.arange(len(texts)), [len(each) for each, _ in windows])
         total = np.array([np.log(self.share[ids]).sum() for ids in texts])
+        after, odds_after = self.weights["after"], np.exp(self.weights["after"])
         for first in range(0, len(inputs), at_once):
             part = slice(first, first + at_once)
-            logits = self.attend(inputs[part])["logits"]
-            wanted = targets[part]
-            chosen = np.take_along_axis(logits, np.maximum(wanted, 0)[..., None], axis=2)[..., 0]
-            logs = np.where(wanted == PADDING, 0, chosen - np.log(np.exp(logits, out=logits).sum(axis=2)))
+            last, wanted = inputs[part, CONTEXT:].ravel(), targets[part].ravel()
+            logits = self.attend(inputs[part])["seen"].reshape(-1, WIDTH) @ self.weights["out"]
+            chosen = logits[np.arange(len(wanted)), wanted] + after[last, wanted]
+            # exp(a + b) summed over the classes is a scalar product of exp(a), which is the same for all texts, and exp(b).
+            scale = np.einsum("ij,ij->i", np.exp(logits, out=logits), odds_after.take(last, axis=0))
+            logs = np.where(wanted == PADDING, 0, chosen - np.log(scale)).reshape(-1, SCORED)
             total += np.bincount(owner[part], logs.sum(axis=1, dtype=np.float64), len(texts))
         return total / np.log(10)
 
 
 def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of input classes and the classes to predict, each of which is in one window only."""
+    """Overlapping windows of input classes and the classes to predict, each of which is in one window only.
+
+    Ends of text fill the context before a text.
+    """
     count = len(classes) // SCORED + 1
-    inputs = np.full(CONTEXT + count * SCORED, PADDING, dtype=np.int64)
-    inputs[CONTEXT], inputs[CONTEXT + 1:CONTEXT + 1 + len(classes)] = END, classes
+    inputs = np.full(CONTEXT + count * SCORED, END, dtype=np.int64)
+    inputs[CONTEXT + 1:CONTEXT + 1 + len(classes)] = classes
     targets = np.full(count * SCORED, PADDING, dtype=np.int64)
     targets[:len(classes)], targets[len(classes)] = classes, END
     views = np.lib.stride_tricks.sliding_window_view(inputs, CONTEXT + SCORED)[::SCORED]
@@ -134,7 +142,8 @@ def train(texts: list[np.ndarray], vocabulary: int, steps: int = 500, batch: int
 def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean log loss over the scored places of some windows."""
     w, run = model.weights, model.attend(inputs)
-    logits = run["logits"]
+    last = inputs[:, CONTEXT:]
+    logits = run["seen"] @ w["out"] + w["after"][last]
     error = np.exp(logits - logits.max(axis=2, keepdims=True))
     error /= error.sum(axis=2, keepdims=True)
     rows, places = np.nonzero(targets != PADDING)
@@ -142,7 +151,7 @@ def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) ->
     error *= (targets != PADDING)[..., None] / np.float32(max(1, len(rows)))
     flat = error.reshape(-1, CLASSES)
     seen = (flat @ w["out"].T).reshape(run["seen"].shape)
-    attention = run["attention"]
+    attention = run["attention"] / run["total"]
     scores = seen @ run["value"].transpose(0, 2, 1)
     scores = attention * (scores - (scores * attention).sum(axis=2, keepdims=True))
     query, key, value = scores @ run["key"], scores.transpose(0, 2, 1) @ run["query"], attention.transpose(0, 2, 1) @ seen
@@ -152,9 +161,8 @@ def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) ->
         used = (classes.reshape(1, -1) == np.arange(CLASSES)[:, None]).astype("f4")
         return used @ slopes.reshape(-1, slopes.shape[-1])
 
-    known, last = run["known"], run["known"][:, CONTEXT:]
     return {
         "out": run["seen"].reshape(-1, WIDTH).T @ flat, "after": gathered(error, last),
-        "query": gathered(query, last), "key": gathered(key, known), "value": gathered(value, known),
+        "query": gathered(query, last), "key": gathered(key, inputs), "value": gathered(value, inputs),
         "query_at": query.sum(axis=0), "key_at": key.sum(axis=0),
     }

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm import attention_model
 from sparkbars.llm.attention_model import CLASSES, CONTEXT, PADDING, SCORED, gradients, train, windows_of
-from sparkbars.llm.byte_bpe import PieceCodes, read_ranks, token_bytes, tokenizer_of
-from sparkbars.llm.language_scores import lowered, score_texts
+from sparkbars.llm.byte_bpe import read_ranks, tokenizer_of
+from sparkbars.llm.language_scores import SubwordIds, score_texts, words_of
 from sparkbars.llm.queries import document_language_scores
 from tests.llm.corpus import base, each_scale, no_docs, odd_docs, table
 
@@ -39,18 +39,25 @@ def test_baseline_by_definition(spark, scale):
 
 def test_attention_and_context_help_on_held_out_texts(spark):
     ranks = read_ranks(RANKS)
-    lengths = np.array([len(token) for token in token_bytes(ranks)], dtype=np.int64)
-    texts = [lowered(d["text"] or "") for d in table(spark, "sf0.01", "documents")[:500]]
-    ids = [np.frombuffer(packed, "<u4").astype(np.int64) for packed in PieceCodes(tokenizer_of(ranks), lengths).encode(texts)]
-    model, held_out = train(ids[100:], len(lengths)), ids[:100]
+    subwords, vocabulary = SubwordIds(ranks), max(ranks.values()) + 1
+    ids = [subwords.of(words_of(d["text"] or "")).astype(np.int64) for d in table(spark, "sf0.01", "documents")[:500]]
+    model, held_out = train(ids[100:], vocabulary), ids[:100]
     full = model.score(held_out).sum()
     model.weights["out"] *= 0
     last_subword_only = model.score(held_out).sum()
-    counts = np.bincount(np.concatenate(ids[100:]), minlength=len(lengths)) + 0.02
+    counts = np.bincount(np.concatenate(ids[100:]), minlength=vocabulary) + 0.02
     no_context = sum(np.log10(counts[each] / counts.sum()).sum() for each in held_out)
     assert full > 0.95 * last_subword_only > 0.95 * no_context
 
 
+def test_subwords_of_words_are_those_of_the_text():
+    ranks = read_ranks(RANKS)
+    subwords, tokenizer = SubwordIds(ranks), tokenizer_of(ranks)
+    for text in ("", "One  two\nTHREE's 4.5!", "déjà vu 東京 は 晴れ", "x" * 300 + " x"):
+        spaced = "".join(f" {word.decode()}" for word in words(text)[:-1])
+        assert subwords.of(words_of(text)).tolist() == tokenizer.encode(spaced, add_special_tokens=False).ids
+
+
 def test_windows_score_each_subword_once():
     for length in (0, 1, SCORED - 1, SCORED, 3 * SCORED + 5):
         classes = np.arange(length) % 50
@@ -69,7 +76,7 @@ def test_model_is_a_distribution_and_slopes_are_right():
     inputs, targets = windows_of(model.class_of[texts[0]])
 
     def loss():
-        logits = model.attend(inputs)["logits"].astype(float)
+        logits = (model.attend(inputs)["seen"] @ model.weights["out"] + model.weights["after"][inputs[:, CONTEXT:]]).astype(float)
         logs = logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
         rows, places = np.nonzero(targets != PADDING)
         return -logs[rows, places, targets[rows, places]].mean()
