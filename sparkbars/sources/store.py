@@ -7,7 +7,11 @@ partitions, not whole years.  An upsert merges the batch with the
 affected partitions, writes the result to a staging folder (which also cuts
 the lineage, so a lost executor never replays the read of the table being
 replaced), then overwrites just those partitions from the staging copy.  The
-overwrite of several partitions is not atomic and assumes a single writer.
+overwrite of several partitions is not atomic and assumes a single writer; if
+it fails, the staging copy stays beside the table to repeat it from.
+
+The number of buckets is stored in the table's folder when it is created, so
+every later writer places a key where the earlier ones did.
 """
 
 from __future__ import annotations
@@ -24,8 +28,9 @@ from sparkbars.sources.tables import FEATURE_SCHEMA
 PARTITION = "year"
 BUCKET = "bucket"
 BUCKETS = 16
-# One task writes each (year, bucket) partition, split into files of at most
-# this many rows; choose ``buckets`` so that a partition stays near 1 GB.
+LAYOUT = "_layout"
+# Adaptive execution splits a large (year, bucket) partition over several
+# tasks; each file has at most this many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -75,6 +80,10 @@ class KeyedTable:
         if not self.exists():
             empty = self.spark.createDataFrame([], self.schema)
             self._write(self._with_partitions(empty), self.path, "errorifexists")
+            layout = self.spark.createDataFrame([(self.buckets,)], "buckets int")
+            layout.write.parquet(f"{self.path}/{LAYOUT}")
+        elif path_exists(self.spark, f"{self.path}/{LAYOUT}"):
+            self.buckets = self.spark.read.parquet(f"{self.path}/{LAYOUT}").first()["buckets"]
         return self
 
     def _stored(self, path: str | None = None) -> DataFrame:
@@ -90,7 +99,7 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         (
-            df.repartition(PARTITION, BUCKET)
+            df.hint("rebalance", F.col(PARTITION), F.col(BUCKET))
             .sortWithinPartitions(PARTITION, BUCKET, *self.keys)
             .write.mode(mode)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -115,10 +124,15 @@ class KeyedTable:
             staged = self._stored(f"{staging}/batch")
             require_unique_keys(staged, self.keys)
             parts = staged.select(PARTITION, BUCKET).distinct()
-            touched = self._stored().join(parts, [PARTITION, BUCKET], "left_semi")
+            # As literals, the touched years and buckets prune the scan's folders.
+            years, buckets = parts.agg(F.collect_set(PARTITION), F.collect_set(BUCKET)).first()
+            near = self._stored().where(F.col(PARTITION).isin(years) & F.col(BUCKET).isin(buckets))
+            touched = near.join(parts, [PARTITION, BUCKET], "left_semi")
             merged = merge_rows(touched, staged, self.keys + (PARTITION, BUCKET))
             self._write(merged, f"{staging}/merged", "errorifexists")
-            self._write(self._stored(f"{staging}/merged"), self.path, "overwrite")
-        finally:
+        except BaseException:
             remove_own_path(self.spark, staging)
+            raise
+        self._write(self._stored(f"{staging}/merged"), self.path, "overwrite")
+        remove_own_path(self.spark, staging)
         return self.read()

@@ -1,5 +1,6 @@
 """Keyed upsert: update matched keys, insert new ones, never delete."""
 
+import glob
 import tempfile
 
 import pytest
@@ -49,6 +50,30 @@ def test_keyed_table_upsert_is_idempotent(spark):
     assert as_dict(table.read()) == first
 
 
+def test_bucket_count_stays_with_the_table(spark):
+    path = tempfile.mkdtemp(prefix="sparkbars-test-") + "/features"
+    batch = feats(spark, [(day(n), f"k{n}", float(n)) for n in range(1, 9)])
+    KeyedTable(spark, path, buckets=16).upsert(batch)
+    assert KeyedTable(spark, path, buckets=32).upsert(batch).count() == 8
+
+
+def test_failed_overwrite_keeps_the_merged_copy(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="sparkbars-test-")
+    table = KeyedTable(spark, f"{folder}/features").ensure()
+    write = table._write
+
+    def fail_on_overwrite(df, path, mode):
+        if mode == "overwrite":
+            raise OSError("made up for the test")
+        write(df, path, mode)
+
+    monkeypatch.setattr(table, "_write", fail_on_overwrite)
+    with pytest.raises(OSError):
+        table.upsert(feats(spark, [(day(1), "k1", 5.0)]))
+    (merged,) = glob.glob(f"{folder}/features_staging_*/merged")
+    assert as_dict(table._stored(merged)) == {(day(1), "k1"): 5.0}
+
+
 def test_feature_build_job_and_incremental(spark):
     path = tempfile.mkdtemp(prefix="sparkbars-test-") + "/features"
     table = KeyedTable(spark, path)
