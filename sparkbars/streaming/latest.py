@@ -29,6 +29,8 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("volume", T.LongType()),
     ]
 )
+# The schema is given on reading: a batch without valid lines writes no file.
+UPDATE_SCHEMA = T.StructType([*LATEST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 def latest_bar_per_symbol(lines: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ class LatestBars:
     def table(self) -> DataFrame:
         if not path_exists(self.spark, self.updates_path):
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        updates = self.spark.read.parquet(self.updates_path)
+        updates = self.spark.read.schema(UPDATE_SCHEMA).parquet(self.updates_path)
         newest = updates.groupBy("symbol").agg(
             F.max_by(F.struct(*[c for c in LATEST_SCHEMA.fieldNames() if c != "symbol"]), "batch_id").alias("v")
         )

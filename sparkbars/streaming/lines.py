@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from sparkbars.functions.cells import first_failing_column, typed_cells
 from sparkbars.sources.snapshots import CELLS
 from sparkbars.sources.store import path_exists
+from sparkbars.sources.tables import RAW_PRICE_SCHEMA
 
 LINE_SCHEMA = T.StructType(
     [
@@ -31,6 +32,8 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
+STORED_SCHEMA = T.StructType([*LINE_SCHEMA.fields[:3], *RAW_PRICE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
     """Write (or rewrite, on replay) the partition of one micro-batch."""
@@ -67,7 +70,8 @@ class LineStore:
         try:
             ok = F.col("_bad").isNull()
             valid = checked.where(ok).select("file_name", "landed_at", "line_no", *typed_cells())
-            bad = checked.where(~ok).select("file_name", "landed_at", "line_no", F.col("_bad").alias("column"))
+            cell = F.coalesce(*[F.when(F.col("_bad") == name, F.col(name)) for name in CELLS])
+            bad = checked.where(~ok).select("file_name", "landed_at", "line_no", F.col("_bad").alias("column"), cell.alias("cell"))
             versions = checked.groupBy("file_name", "landed_at").agg(
                 F.array_sort(F.collect_set(F.when(ok, F.upper("symbol")))).alias("symbols")
             )
@@ -86,7 +90,8 @@ class LineStore:
 
     def lines(self, symbols: list | None = None) -> DataFrame:
         """Stored typed lines, optionally only those of the given symbols (pushed into the scan)."""
-        df = self.spark.read.parquet(self.lines_path).drop("batch_id")
+        # The schema is given, so a store without any valid line yet reads as empty.
+        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path).drop("batch_id")
         if symbols is not None:
             df = df.where(F.col("symbol").isin(symbols))
         return df

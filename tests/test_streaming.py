@@ -55,7 +55,16 @@ def test_snapshot_ingest_resumes_and_replaces_versions(spark):
     exp = sorted((r["file_name"], r["line_no"], r["close"]) for r in snap.raw_prices_typed(all_lines).collect())
     assert got == exp == [(FA, 1, 10.1), (FB, 1, 10.6), (FB, 2, 11.0)]
     bad = spark.read.parquet(store.quarantine_path).collect()
-    assert [(r["line_no"], r["column"]) for r in bad] == [(3, "date")]
+    assert [(r["line_no"], r["column"], r["cell"]) for r in bad] == [(3, "date", "date")]
+
+
+def test_first_batch_of_only_invalid_lines(spark):
+    latest = LatestBars(spark, tempfile.mkdtemp(prefix="sparkbars-stream-"))
+    first, second, _ = chunks()
+    latest.process(spark.createDataFrame(first[2:], LINE_SCHEMA), 0)
+    assert latest.table().count() == 0
+    latest.process(spark.createDataFrame(second, LINE_SCHEMA), 1)
+    assert sorted((r["symbol"], r["close"]) for r in latest.table().collect()) == [("AAA", 10.6), ("BBB", 11.0)]
 
 
 def test_replayed_batch_changes_nothing(spark):
