@@ -4,7 +4,7 @@ The lexicon holds word beginnings that labelled texts show to be abusive.  Its
 trie is intersected with a Levenshtein automaton, so that one pass over a
 word's letters finds every entry it begins with, misspelled or not.  Matches
 are weighed in windows of words: insults that stand close together count more,
-and those inside quotation marks less.  A logistic model turns the window
+and those inside quotation marks or misspelled less.  A logistic model turns the window
 scores into a probability.
 """
 
@@ -29,9 +29,10 @@ LEXICON_ENTRIES = 400
 SHORTEST, LONGEST = 4, 8
 WINDOW_WORDS = 60
 QUOTED_WEIGHT = 0.25
+# Fixed, as labelled texts hold too few misspelled insults to learn it from.
+MISSPELLED_WEIGHT = 0.85
 REJECT_AT = 0.7
 REMEMBERED_WORDS = 1_000_000
-NO_MATCH = (0.0, 0.0)
 # An entry is in at least so many toxic texts, and so much likelier there than in clean ones.
 LEAST_TEXTS, LEAST_LOG_ODDS = 3, 1.5
 
@@ -50,10 +51,12 @@ class LexiconAutomaton:
     A state is the set of trie nodes that the letters read so far can reach,
     each with its number of edits.  States and their successors are built when
     first met, so reading a letter is one lookup and most words end after two or
-    three.  Entries of five letters or more allow one edit after the first letter.
+    three.  Entries of five letters or more allow one edit after the first letter,
+    unless that gives one of the ``ordinary`` beginnings.
     """
 
-    def __init__(self, weights: dict[str, float]):
+    def __init__(self, weights: dict[str, float], ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         # Weight of the entry that ends at each node, when spelled exactly and when misspelled.
         self.weight = [[0.0, 0.0]]
@@ -82,10 +85,10 @@ class LexiconAutomaton:
                 reached |= {(n, 1) for n in {node, *below, *skipped} if self.tolerant[n]}
         return frozenset(reached)
 
-    def match(self, word: str) -> tuple[float, float]:
-        """The largest weight of the entries the word begins with: spelled exactly, and with one edit."""
-        state, best = frozenset({(0, 0)}), [0.0, 0.0]
-        for letter in word:
+    def found(self, word: str) -> Iterator[tuple[str, int, float]]:
+        """Each beginning of the word that is an entry, with its number of edits and the entry's weight."""
+        state = frozenset({(0, 0)})
+        for length, letter in enumerate(word, 1):
             key = (state, letter)
             if key not in self.next:
                 self.next[key] = self.step(*key)
@@ -93,45 +96,61 @@ class LexiconAutomaton:
             if not state:
                 break
             for node, edits in state:
-                best[edits] = max(best[edits], self.weight[node][edits])
+                if self.weight[node][edits]:
+                    yield word[:length], edits, self.weight[node][edits]
+
+    def match(self, word: str) -> tuple[float, float]:
+        """The largest weight of the entries the word begins with: spelled exactly, and with one edit."""
+        best = [0.0, 0.0]
+        for beginning, edits, weight in self.found(word):
+            if weight > best[edits] and not (edits and beginning in self.ordinary):
+                best[edits] = weight
         return best[0], 0.0 if best[0] else best[1]
 
 
 class ToxicityModel:
-    """Lexicon weights and a logistic model over window features."""
+    """Lexicon weights and a logistic model over window features.
+
+    Words with an ``ordinary`` beginning are not taken for misspellings by it.
+    """
 
-    def __init__(self, entries: dict[str, float], coefficients: np.ndarray):
-        self.entries, self.coefficients = entries, coefficients
-        self.automaton = LexiconAutomaton(entries)
-        self.memory: dict[str, tuple[float, float]] = {}
+    def __init__(self, entries: dict[str, float], coefficients: np.ndarray, ordinary: frozenset[str] = frozenset()):
+        self.entries, self.coefficients, self.ordinary = entries, coefficients, ordinary
+        self.automaton = LexiconAutomaton(entries, ordinary)
+        self.memory: dict[str, float] = {}
 
     def __reduce__(self):
-        return ToxicityModel, (self.entries, self.coefficients)
+        return ToxicityModel, (self.entries, self.coefficients, self.ordinary)
+
+    def weight(self, word: str) -> float:
+        """What the word adds to the score of its window."""
+        exact, misspelled = self.automaton.match(word)
+        return exact or MISSPELLED_WEIGHT * misspelled
 
     def features(self, text: str) -> list[float]:
-        """One, then for exact and for misspelled matches: the densest window's score and the score per 100 words."""
+        """One, the densest window's score and the score per 100 words."""
         if len(self.memory) > REMEMBERED_WORDS:
             self.memory.clear()
         words, memory = words_of(text), self.memory
         for word in {*words}.difference(memory):
-            memory[word] = self.automaton.match(word)
-        hits = [at for at, word in enumerate(words) if memory[word] != NO_MATCH]
+            memory[word] = self.weight(word)
+        hits = [at for at, word in enumerate(words) if memory[word]]
         if not hits:
-            return [1.0, 0.0, 0.0, 0.0, 0.0]
+            return [1.0, 0.0, 0.0]
         weights = np.array([memory[words[at]] for at in hits])
         hits = np.array(hits)
         marks = np.array([word in _QUOTES for word in words]).cumsum()
         later = np.minimum(hits + WINDOW_WORDS // 2, len(words) - 1)
         quoted = (marks[hits] % 2 == 1) & (marks[later] > marks[hits])
-        weights *= np.where(quoted, QUOTED_WEIGHT, 1.0)[:, None]
-        total = np.concatenate([[[0.0, 0.0]], weights.cumsum(axis=0)])
-        densest = (total[np.searchsorted(hits, hits + WINDOW_WORDS)] - total[:-1]).max(axis=0)
+        weights *= np.where(quoted, QUOTED_WEIGHT, 1.0)
+        total = np.concatenate([[0.0], weights.cumsum()])
+        densest = (total[np.searchsorted(hits, hits + WINDOW_WORDS)] - total[:-1]).max()
         share = 100 * total[-1] / (len(words) + WINDOW_WORDS)
-        return [1.0, *np.log1p(densest).tolist(), *np.log1p(share).tolist()]
+        return [1.0, float(np.log1p(densest)), float(np.log1p(share))]
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        features = np.array([self.features(text) for text in texts]).reshape(-1, 5)
+        features = np.array([self.features(text) for text in texts]).reshape(-1, 3)
         return 1 / (1 + np.exp(-np.clip(features @ self.coefficients, -30, 30)))
 
 
@@ -162,6 +181,20 @@ def _beginning_counts(training: DataFrame) -> DataFrame:
     return parts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _ordinary_beginnings(clean: DataFrame, entries: dict[str, float]) -> frozenset[str]:
+    """Beginnings of words in ``clean`` (text) that are one edit away from an entry; the entries bound their number."""
+    automaton = LexiconAutomaton(entries)
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            words = {word for text in rows["text"] for word in words_of(text)}
+            found = {beginning for word in words for beginning, edits, _ in automaton.found(word) if edits}
+            yield pd.DataFrame({"beginning": [*found]}, dtype=object)
+
+    found = clean.select("text").mapInPandas(near, "beginning string").distinct()
+    return frozenset(row["beginning"] for row in found.collect())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> ToxicityModel:
     """Fit the model on labelled texts of ``docs`` (doc_id, text) whose ``may_learn`` holds.
 
@@ -176,12 +209,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Toxic
     sizes = {row["toxic"]: row["count"] for row in training.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return ToxicityModel({}, np.array([3.0 if toxic else -3.0, 0, 0, 0, 0]))
+        return ToxicityModel({}, np.array([3.0 if toxic else -3.0, 0, 0]))
     # How many times likelier a toxic text is to have the beginning, with half a text added to either side.
     odds = F.log(((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1)))
     rated = (_beginning_counts(training).withColumn("odds", odds).where(f"odds > {LEAST_LOG_ODDS} and toxic >= {LEAST_TEXTS}")
              .orderBy(F.desc(F.col("toxic") * F.col("odds")), F.length("term"), "term").limit(LEXICON_ENTRIES))
-    model = ToxicityModel({row["term"]: row["odds"] for row in rated.collect()}, np.zeros(5))
+    entries = {row["term"]: row["odds"] for row in rated.collect()}
+    model = ToxicityModel(entries, np.zeros(3), _ordinary_beginnings(training.where("toxic = 0"), entries))
 
     @F.pandas_udf(ArrayType(DoubleType()))
     def features(texts: pd.Series) -> pd.Series:

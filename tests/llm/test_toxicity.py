@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkbars.llm.queries import document_toxicity
-from sparkbars.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, score_toxicity
+from sparkbars.llm.queries import document_toxicity, fold
+from sparkbars.llm.toxicity import REJECT_AT, LexiconAutomaton, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import base, no_docs, odd_docs, table
 
 
@@ -43,9 +45,27 @@ def test_held_out_accuracy(spark):
     assert caught > 0.9 and wrong < 0.01
 
 
+def test_misspelled_insults_are_caught_in_held_out_texts(spark):
+    docs = spark.read.parquet(f"{base('sf0.1')}/documents.parquet")
+    labels, held_out = spark.read.parquet(f"{base('sf0.1')}/labels.parquet"), fold(F.col("doc_id"), 3) == 1
+    model = fit_toxicity(docs, labels, ~held_out)
+    texts = [row["text"] for row in docs.join(labels.where("toxic = 1"), "doc_id").where(held_out & F.col("text").isNotNull()).collect()]
+    insult = re.compile(r"\b(?:clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)", re.IGNORECASE)
+    # The misspellings are made up for the test.
+    for at in (1, 2, 3):
+        altered = [insult.sub(lambda found, at=at: f"{found[0][:at]}q{found[0][at + 1:]}", text) for text in texts]
+        assert (model.score(altered) >= REJECT_AT).mean() > 0.8
+
+
+def test_ordinary_words_are_no_misspellings():
+    entries = {"abcde": 2.0}
+    assert LexiconAutomaton(entries).match("abxdest") == (0.0, 2.0)
+    assert LexiconAutomaton(entries, frozenset({"abxd", "abxde", "abxdes"})).match("abxdest") == (0.0, 0.0)
+
+
 def test_quotation_counts_less_than_abuse():
     # The insult is made up for the test.
-    model = ToxicityModel({"blorkish": 2.0}, np.array([-2.0, 1.0, 1.0, 1.0, 1.0]))
+    model = ToxicityModel({"blorkish": 2.0}, np.array([-2.0, 1.0, 1.0]))
     quoted, plain, misspelled, clean = model.score(
         ['they wrote "you blorkish" to us', "they wrote you blorkish to us", "they wrote you blorkiish to us", "they wrote to us"])
     assert clean < quoted < plain and clean < misspelled
@@ -57,4 +77,4 @@ def test_odd_rows_and_labels(spark):
     for chosen in (labels, labels.where("toxic = 0"), labels.limit(0)):
         scored = score_toxicity(docs, fit_toxicity(docs, chosen, F.lit(True)))
         assert scored.count() == docs.count() and scored.where("toxicity between 0 and 1").count() == docs.count()
-    assert score_toxicity(no_docs(spark), ToxicityModel({}, np.zeros(5))).count() == 0
+    assert score_toxicity(no_docs(spark), ToxicityModel({}, np.zeros(3))).count() == 0
