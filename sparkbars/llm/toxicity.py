@@ -51,7 +51,7 @@ class LexiconAutomaton:
     A state is the set of trie nodes that the letters read so far can reach,
     each with its number of edits.  States and their successors are built when
     first met, so reading a letter is one lookup and most words end after two or
-    three.  Entries of five letters or more allow one edit after the first letter,
+    three.  Entries of five letters or more allow one edit anywhere,
     unless that gives one of the ``ordinary`` beginnings.
     """
 
@@ -71,6 +71,7 @@ class LexiconAutomaton:
                     self.tolerant.append(False)
                 node = self.children[node][letter]
                 self.tolerant[node] |= len(entry) >= 5
+            self.tolerant[0] |= len(entry) >= 5
             self.weight[node] = [weight, weight if len(entry) >= 5 else 0.0]
         self.next: dict[tuple[frozenset, str], frozenset] = {}
 
@@ -79,7 +80,7 @@ class LexiconAutomaton:
         reached = {(self.children[node][letter], edits) for node, edits in state if letter in self.children[node]}
         reached = {(node, edits) for node, edits in reached if not edits or self.tolerant[node]}
         for node, edits in state:
-            if node and not edits:
+            if not edits:
                 below = self.children[node].values()
                 skipped = {self.children[child][letter] for child in below if letter in self.children[child]}
                 reached |= {(n, 1) for n in {node, *below, *skipped} if self.tolerant[n]}
@@ -98,6 +99,10 @@ class LexiconAutomaton:
             for node, edits in state:
                 if self.weight[node][edits]:
                     yield word[:length], edits, self.weight[node][edits]
+        # The word may end one letter before an entry does.
+        for child in (child for node, edits in state if not edits for child in self.children[node].values()):
+            if self.weight[child][1]:
+                yield word, 1, self.weight[child][1]
 
     def match(self, word: str) -> tuple[float, float]:
         """The largest weight of the entries the word begins with: spelled exactly, and with one edit."""

@@ -27,10 +27,13 @@ def test_automaton_finds_words_within_one_edit():
             entry = str(rng.choice(list(entries)))
             at = int(rng.integers(1, len(entry)))
             word = entry[:at] + word[:1] + entry[at + int(rng.integers(0, 2)):] + word[1:3]
+        if rng.random() < 0.1:
+            word = str(rng.choice(list(entries)))[:-1]
+        if rng.random() < 0.1:
+            word = str(rng.choice(list("abxy"))) + str(rng.choice(list(entries)))[int(rng.integers(0, 3)):]
         starts = [word[:n] for n in range(len(word) + 1)]
         exact = max((w for e, w in entries.items() if e in starts), default=0.0)
-        near = max((w for e, w in entries.items() if len(e) >= 5 and e[0] == word[0] and any(
-            edits(e[1:], s[1:]) == 1 for s in starts if s)), default=0.0)
+        near = max((w for e, w in entries.items() if len(e) >= 5 and any(edits(e, s) == 1 for s in starts)), default=0.0)
         assert automaton.match(word) == (exact, 0.0 if exact else near)
 
 
@@ -52,7 +55,7 @@ def test_misspelled_insults_are_caught_in_held_out_texts(spark):
     texts = [row["text"] for row in docs.join(labels.where("toxic = 1"), "doc_id").where(held_out & F.col("text").isNotNull()).collect()]
     insult = re.compile(r"\b(?:clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)", re.IGNORECASE)
     # The misspellings are made up for the test.
-    for at in (1, 2, 3):
+    for at in (0, 1, 2, 3):
         altered = [insult.sub(lambda found, at=at: f"{found[0][:at]}q{found[0][at + 1:]}", text) for text in texts]
         assert (model.score(altered) >= REJECT_AT).mean() > 0.8
 
