@@ -9,6 +9,7 @@ a proper probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,11 @@ CLASSES, OWN_CLASS, WIDTH = 256, 176, 32
 CONTEXT, SCORED = 32, 32
 END = CLASSES - 1
 PADDING = -1
+LEAST_STEPS = 500
+
+# Given a row and a column for each subword and, last, the end of a text, adds up how often one follows
+# another: the first's row, the second's column.  Negative rows and columns are left out.
+Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Keys that each scored place may see.
 _MASK = (np.arange(CONTEXT + SCORED)[None, :] <= np.arange(SCORED)[:, None] + CONTEXT).astype("f4")
@@ -80,10 +86,30 @@ def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return views, targets.reshape(count, SCORED)
 
 
-def subword_classes(texts: list[np.ndarray], vocabulary: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def successions(texts: list[np.ndarray], vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of successive subwords and how often each occurs; ``vocabulary`` stands for the end before and after a text."""
+    end = np.array([vocabulary])
+    ids = np.concatenate([end, *(part for text in texts for part in (text.astype(np.int64), end))])
+    pairs, uses = np.unique(ids[:-1] * (vocabulary + 1) + ids[1:], return_counts=True)
+    return *np.divmod(pairs, vocabulary + 1), uses
+
+
+def tally_of(texts: list[np.ndarray], vocabulary: int) -> Tally:
+    """Sums over the successive subwords of ``texts``."""
+    first, second, uses = successions(texts, vocabulary)
+
+    def tally(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        table = np.zeros((rows.max() + 1, columns.max() + 1))
+        both = (rows[first] >= 0) & (columns[second] >= 0)
+        np.add.at(table, (rows[first[both]], columns[second[both]]), uses[both])
+        return table
+
+    return tally
+
+
+def subword_classes(tally: Tally, vocabulary: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """A class for every subword, and its smoothed share of the class's uses."""
-    ids = np.concatenate([*texts, np.empty(0, np.int64)])
-    counts = np.bincount(ids, minlength=vocabulary)
+    counts = tally(np.zeros(vocabulary + 1, np.int64), np.arange(vocabulary + 1))[0, :vocabulary]
     ranked = np.argsort(-counts, kind="stable")
     own = ranked[:OWN_CLASS]
     class_of = np.full(vocabulary, OWN_CLASS)
@@ -91,12 +117,9 @@ def subword_classes(texts: list[np.ndarray], vocabulary: int, rng: np.random.Gen
     others = ranked[OWN_CLASS:][counts[ranked[OWN_CLASS:]] > 0]
     if len(others) > END - OWN_CLASS:
         # Group by the frequent neighbours on either side, in a few principal directions.
-        place = np.full(vocabulary, -1)
-        place[others] = np.arange(len(others))
-        company = np.zeros((len(others), 2 * OWN_CLASS))
-        for side, one, other in ((0, ids[1:], ids[:-1]), (OWN_CLASS, ids[:-1], ids[1:])):
-            both = (place[one] >= 0) & (class_of[other] < OWN_CLASS)
-            np.add.at(company, (place[one[both]], side + class_of[other[both]]), 1)
+        place, frequent = np.full(vocabulary + 1, -1), np.full(vocabulary + 1, -1)
+        place[others], frequent[own] = np.arange(len(others)), np.arange(OWN_CLASS)
+        company = np.concatenate([tally(frequent, place).T, tally(place, frequent)], axis=1)
         company = np.sqrt(company / np.maximum(1, company.sum(axis=1, keepdims=True)))
         _, vectors = np.linalg.eigh(company.T @ company)
         points = company @ vectors[:, -16:]
@@ -111,14 +134,23 @@ def subword_classes(texts: list[np.ndarray], vocabulary: int, rng: np.random.Gen
     return class_of, smoothed / np.bincount(class_of, smoothed, CLASSES)[class_of]
 
 
-def train(texts: list[np.ndarray], vocabulary: int, steps: int = 500, batch: int = 64, seed: int = 7) -> AttentionModel:
-    """Fit the model to texts of subword ids, by Adam on windows drawn at random."""
+def train(texts: list[np.ndarray], vocabulary: int, steps: int | None = None, batch: int = 64, seed: int = 7,
+          tally: Tally | None = None) -> AttentionModel:
+    """Fit the model to texts of subword ids, by Adam on windows drawn at random.
+
+    Classes, shares and the odds after the last subword come from ``tally``,
+    which may cover more texts.  Unless given, there are as many steps as it
+    takes to draw each window once on average, and ``LEAST_STEPS`` at least.
+    """
     rng = np.random.default_rng(seed)
-    class_of, share = subword_classes(texts, vocabulary, rng)
+    tally = tally or tally_of(texts, vocabulary)
+    class_of, share = subword_classes(tally, vocabulary, rng)
     windows = [windows_of(class_of[ids]) for ids in texts] or [windows_of(np.empty(0, np.int64))]
-    inputs, targets = (np.concatenate(each) for each in zip(*windows, strict=True))
-    valid = targets != PADDING
-    pairs = np.bincount(inputs[:, CONTEXT:][valid] * CLASSES + targets[valid], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+    # Small integers, as the windows of all texts are held at once.
+    inputs, targets = (np.concatenate([part.astype(np.int16) for part in each]) for each in zip(*windows, strict=True))
+    steps = steps or max(LEAST_STEPS, len(inputs) // batch)
+    with_end = np.append(class_of, END)
+    pairs = tally(with_end, with_end)
     alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
     after = np.log((pairs + 20 * alone) / (pairs.sum(axis=1, keepdims=True) + 20))
     sizes = {"query": (CLASSES, WIDTH), "key": (CLASSES, WIDTH), "value": (CLASSES, WIDTH), "out": (WIDTH, CLASSES),
@@ -131,7 +163,7 @@ def train(texts: list[np.ndarray], vocabulary: int, steps: int = 500, batch: int
     for step in range(1, steps + 1):
         drawn = rng.integers(0, len(inputs), batch)
         rate = 0.01 * min(1, step / 50, 2 * (1 - step / (steps + 1)))
-        for name, slope in gradients(model, inputs[drawn], targets[drawn]).items():
+        for name, slope in gradients(model, inputs[drawn].astype(np.int64), targets[drawn].astype(np.int64)).items():
             mean[name] += 0.1 * (slope - mean[name])
             square[name] += 0.01 * (slope**2 - square[name])
             weights[name] -= (rate * (mean[name] / (1 - 0.9**step))

@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkbars.llm import attention_model
+from sparkbars.llm import attention_model, language_scores
 from sparkbars.llm.attention_model import CLASSES, CONTEXT, PADDING, SCORED, gradients, train, windows_of
 from sparkbars.llm.byte_bpe import read_ranks, tokenizer_of
-from sparkbars.llm.language_scores import SubwordIds, score_texts, words_of
+from sparkbars.llm.language_scores import SubwordIds, fit_model, score_texts, words_of
 from sparkbars.llm.queries import document_language_scores
 from tests.llm.corpus import base, each_scale, no_docs, odd_docs, table
 
@@ -50,6 +50,17 @@ def test_attention_and_context_help_on_held_out_texts(spark):
     assert full > 0.95 * last_subword_only > 0.95 * no_context
 
 
+def test_subwords_outside_the_sample_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_scores, "LEAST_TRAINING_TEXTS", 1)
+    monkeypatch.setattr(language_scores, "TRAINING_TEXTS_BY_ROOT", 1)
+    ranks = read_ranks(RANKS)
+    subwords, vocabulary = SubwordIds(ranks), max(ranks.values()) + 1
+    docs = spark.read.parquet(f"{base('sf0.01')}/documents.parquet").where("text is not null").select("doc_id", "text")
+    ids = [subwords.of(words_of(row["text"])).astype(np.int64) for row in docs.collect()]
+    found, whole = fit_model(docs, spark.sparkContext.broadcast(subwords), vocabulary), train(ids, vocabulary, steps=1)
+    assert (found.class_of == whole.class_of).all() and np.allclose(found.share, whole.share)
+
+
 def test_subwords_of_words_are_those_of_the_text():
     ranks = read_ranks(RANKS)
     subwords, tokenizer = SubwordIds(ranks), tokenizer_of(ranks)
