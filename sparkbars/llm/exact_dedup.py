@@ -1,8 +1,8 @@
-"""Exact duplicates by a tree merge of sorted digest runs.
+"""Exact duplicates by a tree merge of digest runs.
 
-Every input partition yields one run: its distinct digests in order, each with
-the smallest identifier and the number of rows.  Runs are merged ``fan_in`` at
-a time, round after round, until one remains.  A digest that a third of all
+Every input partition yields one run: its distinct digests, each with the
+smallest identifier and the number of rows.  Runs are merged ``fan_in`` at a
+time by grouped aggregation, round after round, until one remains.  A digest that a third of all
 rows share is one entry per run from the first step on, so no task ever
 receives a group of copies.
 """
@@ -24,7 +24,7 @@ def normalised(text: Column) -> Column:
 
 
 def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
-    """Merge sorted runs of (run, digest, check, keep_order, keep_id, keep_row, group_size) into one.
+    """Merge runs of (run, digest, check, keep_order, keep_id, keep_row, group_size) into one.
 
     Entries are one text only if digest and the independent ``check`` hash both agree.
     """
@@ -41,7 +41,6 @@ def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
     merged = combined(entries)
     while runs > 1:
         merged = combined(merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")))
-        merged = merged.sortWithinPartitions(*key)
         runs = -(-runs // fan_in)
     return merged.drop("run", "keep_order")
 
