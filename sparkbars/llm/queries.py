@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm import (
-    byte_bpe, decontamination, exact_dedup, language_scores, near_duplicates as near, secrets, sharding, token_counts, toxicity, warc,
+    byte_bpe, decontamination, exact_dedup, language_scores, lexical_search, near_duplicates as near, repeated_passages, secrets,
+    sharding, token_counts, toxicity, warc,
 )
 from sparkbars.llm.scratch import scratch_path
 
@@ -104,3 +105,15 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of equal texts of every document and which document of it stays."""
     return exact_dedup.exact_duplicates(_table(spark, base_dir, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical_search.search(_table(spark, base_dir, "benchmark"), _table(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is repeated passages, and a digest of the rest."""
+    found = repeated_passages.drop_repeated_passages(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
