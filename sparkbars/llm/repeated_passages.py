@@ -9,13 +9,14 @@ run of strings for which it is the first.
 A position's rank stands for the text up to the next position.  Spark groups positions by
 rank and drops the unique ones, then ranks pairs of ranks at growing offsets,
 until they cover as much as every repeated string is sure to hold.  Positions left
-are compared over the full length of their strings: first a whole run of strings at once, and
-only where runs differ, one string at a time.
+are compared over the full length of their strings: first a whole run of strings at once, then,
+only where runs differ, parts of them and single strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ LENGTH = 400
 WINDOW, GRAM = 128, 16
 # Positions that every string holds behind the first one it chooses: they are at most WINDOW apart, in its whole windows.
 SURE = (LENGTH - WINDOW - GRAM + 1) // WINDOW
+# Strings that are compared at once where runs differ.
+PART = 16
 # Window starts of a text that are worked on at once.
 _STEP = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -57,23 +60,38 @@ def chosen_positions(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(firsts)
 
 
+def _hashed(text: memoryview, kind: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text, kind) - (1 << 63)
+
+
 def _runs(data: bytes) -> list[dict]:
-    """Each chosen position's rank, and the run of strings it serves: start, number and hash."""
+    """Each chosen position (at) with its rank, and the run of strings that it serves: start, number and hash."""
     if len(data) < LENGTH:
         return []
     places, firsts = chosen_positions(data)
     ends = np.minimum(np.append(firsts[1:], len(data)), len(data) - LENGTH + 1)
     counts = np.maximum(ends - firsts, 0).tolist()
     places, firsts, view = places.tolist(), firsts.tolist(), memoryview(data)
-    hashed = xxhash.xxh3_64_intdigest
-    return [{"rank": hashed(view[place: following + GRAM]) - (1 << 63), "start": start, "n": n,
-             "strings": hashed(view[start: start + n - 1 + LENGTH]) - (1 << 63) if n else 0}
+    return [{"rank": _hashed(view[place: following + GRAM]), "at": place, "start": start, "n": n,
+             "strings": _hashed(view[start: start + n - 1 + LENGTH]) if n else 0}
             for place, following, start, n in zip(places, places[1:], firsts, counts)]
 
 
+def _parts(data: memoryview, at: int, start: int, n: int, width: int) -> Iterator[dict]:
+    """A run cut by the distance to its position; rank: the text that all strings of such a part hold."""
+    for part in range((at - start - n + 1) // width, (at - start) // width + 1):
+        first, last = at - part * width - width + 1, at - part * width
+        low, high = max(first, start), min(last, start + n - 1)
+        yield {"rank": _hashed(data[last: first + LENGTH], part + WINDOW), "at": at, "start": low, "n": high - low + 1,
+               "strings": _hashed(data[low: high + LENGTH])}
+
+
+_RUN = StructType().add("rank", "long").add("at", "long").add("start", "long").add("n", "long").add("strings", "long")
+
+
 def _positions(docs: DataFrame) -> DataFrame:
     """Chosen positions of every text, one row a text, as a written table."""
-    run = pa.struct([("rank", pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("strings", pa.int64())])
+    run = pa.struct([(field.name, pa.int64()) for field in _RUN])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +101,7 @@ def _positions(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("text_key"), runs], names=["text_key", "runs"])
 
     texts = docs.where(F.octet_length("text") >= LENGTH).select("text_key", "text")
-    found = texts.mapInArrow(choose, "text_key string, runs array<struct<rank: long, start: long, n: long, strings: long>>")
+    found = texts.mapInArrow(choose, StructType().add("text_key", "string").add("runs", ArrayType(_RUN)))
     return saved(found.withColumn("row", F.monotonically_increasing_id()), "positions")
 
 
@@ -106,45 +124,48 @@ def _doubled(positions: DataFrame) -> DataFrame:
     return ranked.where("n > 0")
 
 
-@F.pandas_udf(ArrayType(StructType().add("rank", "long").add("start", "long").add("string", "long")))
-def _single_strings(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    """The hash of every string of the given runs (rank, start, n)."""
-    def strings(text: str, wanted) -> list[dict]:
-        view = memoryview(text.encode())
-        return [{"rank": run["rank"], "start": start, "string": xxhash.xxh3_64_intdigest(view[start: start + LENGTH]) - (1 << 63)}
-                for run in wanted for start in range(run["start"], run["start"] + run["n"])]
+def _split(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """Runs (row, at, start, n) cut into parts of ``width`` strings, with their ranks and hashes."""
+    @F.pandas_udf(ArrayType(_RUN))
+    def parts(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([[part for run in found for part in _parts(memoryview(text.encode()), *run.values(), width)]
+                          for text, found in zip(texts, runs)])
 
-    return pd.Series([strings(*row) for row in zip(texts, runs)])
+    by_text = runs.groupBy("row").agg(F.collect_list(F.struct("at", "start", "n")).alias("runs"))
+    return saved(texts.join(by_text, "row").select("row", F.inline(parts("text", "runs"))), "parts")
 
 
-def _repeated_starts(docs: DataFrame) -> DataFrame:
-    """Runs of starts (text_key, start, n) of all strings that start anywhere else as well."""
-    positions = _positions(docs)
-    keys = positions.select("row", "text_key")
-    ranked = _doubled(positions)
-    runs = saved(ranked.groupBy("rank", "strings").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "n")).alias("one")), "runs")
-    whole = ranked.join(runs.where("times > 1").select("rank", "strings"), ["rank", "strings"], "left_semi")
+def _repeated_starts(docs: DataFrame, positions: DataFrame) -> DataFrame:
+    """Runs of starts (row, start, n) of all strings that start anywhere else as well.
 
-    # Where runs of one rank differ, some of their strings may still be equal; one of each kind of run shows which.
-    mixed = runs.groupBy("rank").count().where("count > 1").select("rank")
-    apart = runs.join(mixed, "rank", "left_semi").select("rank", "one.*").join(keys, "row")
-    wanted = saved(apart.groupBy("text_key").agg(F.collect_list(F.struct("rank", "start", "n")).alias("runs")), "open-runs")
-    single = saved(docs.join(wanted, "text_key").select("text_key", F.inline(_single_strings("text", "runs"))), "strings")
-    shared = single.distinct().groupBy("rank", "string").count().where("count > 1").select("rank", "string")
-    alone = single.join(shared, ["rank", "string"], "left_semi").select("text_key", "start", F.lit(1).cast("long").alias("n"))
-    return whole.join(keys, "row").select("text_key", "start", "n").union(alone)
+    A run whose strings all recur is settled at once.  Where runs of one rank differ, some of
+    their strings may still be equal: one of each kind is cut into parts, and those into single strings.
+    """
+    runs, texts, settled = _doubled(positions), None, []
+    for width in (PART, 1, 0):
+        kinds = saved(runs.groupBy("rank", "strings").agg(
+            F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "at", "start", "n")).alias("one")), "kinds")
+        again = kinds.where("times > 1").select("rank", "strings")
+        settled.append(runs.join(again, ["rank", "strings"], "left_semi").select("row", "start", "n"))
+        if not width:
+            break
+        mixed = kinds.groupBy("rank").count().where("count > 1").select("rank")
+        apart = saved(kinds.join(mixed, "rank", "left_semi").select("one.*"), "open-runs")
+        if texts is None:
+            wanted = saved(positions.join(apart.select("row").distinct(), "row", "left_semi").select("row", "text_key"), "open-keys")
+            texts = saved(docs.join(wanted, "text_key").select("row", "text").dropDuplicates(["row"]), "open-texts")
+        runs = _split(texts, apart, width)
+    return reduce(DataFrame.union, settled)
 
 
 def _joined_spans(starts: DataFrame) -> DataFrame:
     """The maximal runs of bytes of each text that the strings at ``starts`` cover, in order."""
-    spans = starts.select("text_key", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).distinct()
-    before = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
-    opens = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
-    numbered = spans.withColumn("opens", opens).withColumn("span", F.sum(F.col("opens").cast("long")).over(so_far))
-    joined = numbered.groupBy("text_key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return joined.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = starts.select("row", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end"))
+    in_order = Window.partitionBy("row").orderBy("start", "end")
+    opens = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    numbered = spans.withColumn("opens", opens.cast("long")).withColumn("span", F.sum("opens").over(in_order))
+    joined = numbered.groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 @F.pandas_udf(BinaryType())
@@ -171,7 +192,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(docs["text"], F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.md5(text.cast("binary")).alias("text_key"))
-    spans = saved(_joined_spans(_repeated_starts(keyed)), "spans")
+    positions = _positions(keyed)
+    # Copies of a text have equal spans; those of the first one serve all.
+    firsts = saved(positions.groupBy("text_key").agg(F.min("row").alias("row")), "first-copies")
+    starts = _repeated_starts(keyed, positions).join(firsts.select("row"), "row", "left_semi")
+    spans = saved(_joined_spans(starts).join(firsts, "row").drop("row"), "spans")
     found = keyed.join(spans, "text_key", "left")
     none = F.array().cast(spans.schema["spans"].dataType)
     return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
