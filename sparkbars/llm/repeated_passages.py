@@ -107,7 +107,9 @@ def _positions(docs: DataFrame) -> DataFrame:
 
 def _recurring(ranked: DataFrame) -> DataFrame:
     """Positions whose rank another position has as well."""
-    return ranked.join(ranked.groupBy("rank").count().where("count > 1").select("rank"), "rank", "left_semi")
+    # Written out, so that a rank that very many positions have is split in the join.
+    common = saved(ranked.groupBy("rank").count().where("count > 1").select("rank"), "common-ranks")
+    return ranked.join(common, "rank", "left_semi")
 
 
 def _doubled(positions: DataFrame) -> DataFrame:
