@@ -16,6 +16,7 @@ from sparkbars.operators import quality as dq
 from sparkbars.operators import returns as ret_ops
 from sparkbars.operators import serving, signals
 from sparkbars.plans import features as feat_plans
+from sparkbars.plans.cycle import run_daily_cycle
 from sparkbars.plans.dashboard import publish_dashboard, refresh_dashboard
 from sparkbars.plans.ingest import ingest_runs
 from sparkbars.plans.quality import write_quality_report
@@ -293,6 +294,10 @@ def snapshot_latest_bars(spark, base_dir):
     return snap.snapshot_latest_bars(_lines(spark, base_dir))
 
 
+def adjusted_history(spark, base_dir):
+    return snap.adjusted_history(_lines(spark, base_dir))
+
+
 def snapshot_revisions(spark, base_dir):
     return snap.snapshot_revisions(_lines(spark, base_dir))
 
@@ -336,6 +341,10 @@ def daily_ingest(spark, base_dir):
     return ingest_runs(*_vendor(spark, base_dir), new_folder(spark, "ingest")).bars
 
 
+def daily_cycle(spark, base_dir, as_of: str = DEFAULT_AS_OF):
+    return run_daily_cycle(*_vendor(spark, base_dir), new_folder(spark, "cycle"), as_of).views.price_history
+
+
 # --- additional checks -------------------------------------------------------
 
 def feature_freshness(spark, base_dir):

@@ -9,18 +9,19 @@ line_no`` and the seven text cells (``snapshot_lines``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars.functions.cells import first_failing_column, line_is_valid, parsed_date, typed_cells
 
 CELLS = ("date", "open", "high", "low", "close", "volume", "symbol")
-RUN_DATE_PATTERN = r"([0-9]{8})\.csv$"
+# The run date ends the file's name, or the name of the folder that holds its one part.
+RUN_DATE_PATTERN = r"([0-9]{8})(?:\.csv|/[^/]*)$"
 
 
 def run_date(file_name) -> F.Column:
-    """The YYYYMMDD run date in a snapshot file name."""
+    """The YYYYMMDD run date in the name of a snapshot file or of its folder."""
     return F.to_date(F.regexp_extract(file_name, RUN_DATE_PATTERN, 1), "yyyyMMdd")
 
 
@@ -59,13 +60,13 @@ def snapshot_validate(lines: DataFrame) -> DataFrame:
 def type_lines(lines: DataFrame) -> DataFrame:
     """Valid lines typed to the raw price schema, with their file and line."""
     return lines.where(line_is_valid()).select(
-        "file_name", "line_no", *[c for c in lines.columns if c in ("landed_at",)], *typed_cells()
+        "file_name", "line_no", *[c for c in lines.columns if c in ("landed_at", "run_id")], *typed_cells()
     )
 
 
 def raw_prices_typed(lines: DataFrame) -> DataFrame:
     """file_name, line_no, date, open, high, low, close, volume, symbol for valid current lines."""
-    return type_lines(current_lines(lines)).drop("landed_at")
+    return type_lines(current_lines(lines)).drop("landed_at", "run_id")
 
 
 def warehouse_summary(raw: DataFrame) -> DataFrame:
@@ -73,18 +74,74 @@ def warehouse_summary(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct("symbol").alias("symbols"))
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Current lines with ``file_no``, which is greater for a newer file.
+
+    A file is newer by its run date, then its landing, then its name.  The order is found
+    once per file, so comparing two lines compares two numbers.
+    """
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    in_order = files.withColumn("run_date", run_date(F.col("file_name"))).orderBy("run_date", "landed_at", "file_name")
+    return lines.join(in_order.withColumn("file_no", F.monotonically_increasing_id()), ["file_name", "landed_at"])
+
+
+def newest_bars(typed: DataFrame, *rank: str) -> DataFrame:
+    """The bar of each (symbol, date) whose line has the greatest ``rank``.
+
+    ``max_by`` is combined map-side, so an instrument that every loader carries
+    never funnels all its lines into one task.
+    """
+    keyed = typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
+    values = [c for c in typed.columns if c not in ("symbol", "date")]
+    best = keyed.groupBy("symbol", "date").agg(F.max_by(F.struct(*values), F.struct(*rank)).alias("bar"))
+    return best.select("symbol", "date", "bar.*")
+
+
 def snapshot_latest_bars(lines: DataFrame) -> DataFrame:
     """One bar per (symbol, date) from the file with the latest run date.
 
-    Ties go to the later landing, then the greater file name, then the greater
-    line.  ``max_by`` over a struct is combined map-side, so an instrument that
-    every loader carries never funnels all its lines into one task.
+    Ties go to the later landing, then the greater file name, then the greater line.
     """
-    typed = type_lines(current_lines(lines)).where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
-    rank = F.struct(run_date(F.col("file_name")).alias("rd"), "landed_at", "file_name", "line_no")
-    values = F.struct("open", "high", "low", "close", "volume", run_date(F.col("file_name")).alias("run_date"))
-    best = typed.groupBy("symbol", "date").agg(F.max_by(values, rank).alias("v"))
-    return best.select("symbol", "date", "v.open", "v.high", "v.low", "v.close", "v.volume", "v.run_date")
+    typed = type_lines(current_lines(lines)).withColumn("run_date", run_date(F.col("file_name")))
+    best = newest_bars(typed, "run_date", "landed_at", "file_name", "line_no")
+    return best.select("symbol", "date", "open", "high", "low", "close", "volume", "run_date")
+
+
+def adjusted_history(lines: DataFrame) -> DataFrame:
+    """One continuous price series per symbol from overlapping, back-adjusted snapshots.
+
+    Returns symbol, date, close (of the newest file with this bar), adj_close and ret_1d.  The
+    closes of one file share one adjustment and those of another need not, so each return is taken inside the
+    newest file that holds both its dates, and only where none does from the two closes returned.
+    ``adj_close`` equals the last close and goes back from there by the returns.  Bars without a
+    date, symbol or positive close are left out.
+
+    Inside a file, a date's neighbour is the last earlier date that the file holds for the symbol.
+    Where a file holds both of two successive dates of the whole series, that neighbour is the
+    later one of all files' neighbours, so the pairs are found by aggregation, without a join.
+    """
+    typed = numbered_lines(lines).where(line_is_valid()).select("file_no", "line_no", *typed_cells())
+    bars = typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull() & (F.col("close") > 0))
+    # One exchange serves both steps inside a file and symbol, which hold no more rows than a file has dates.
+    in_file = bars.repartition("file_no", "symbol").groupBy("file_no", "symbol", "date").agg(
+        F.max_by("close", "line_no").alias("close"))
+    before = Window.partitionBy("file_no", "symbol").orderBy("date")
+    pairs = in_file.withColumn("before", F.lag("date").over(before)).withColumn(
+        "ratio", F.col("close") / F.lag("close").over(before))
+    per_pair = pairs.groupBy("symbol", "date", "before").agg(
+        F.max("file_no").alias("file_no"), F.max_by("close", "file_no").alias("close"),
+        F.max_by("ratio", "file_no").alias("ratio"))
+    daily = per_pair.groupBy("symbol", "date").agg(
+        F.max_by("close", "file_no").alias("close"), F.max("before").alias("before"), F.max_by("ratio", "before").alias("ratio"))
+
+    forward = Window.partitionBy("symbol").orderBy("date")
+    shared = F.col("before") == F.lag("date").over(forward)
+    joined = daily.withColumn(
+        "ratio", F.when(shared, F.col("ratio")).otherwise(F.col("close") / F.lag("close").over(forward)))
+    backward = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    later = F.coalesce(F.product("ratio").over(backward.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    return joined.select("symbol", "date", "close", (F.first("close").over(backward) / later).alias("adj_close"),
+                         (F.col("ratio") - 1).alias("ret_1d"))
 
 
 def snapshot_revisions(lines: DataFrame) -> DataFrame:
@@ -108,8 +165,6 @@ def snapshot_file_audit(lines: DataFrame) -> DataFrame:
     ``current`` compares each version with the latest landing of its file name,
     a window over the per-version summary (one row per version, not per line).
     """
-    from pyspark.sql import Window
-
     from sparkbars.functions.calendar import utc_date
 
     ok = line_is_valid()
@@ -154,34 +209,46 @@ def symbol_count_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
 CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CELLS])
 
 
-def read_snapshot_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read landed CSV snapshot files as text cells, one row per data line.
+def read_snapshot_csv(spark: SparkSession, pattern: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Landed CSV snapshot files as snapshot lines: file_name, landed_at, line_no and the seven text cells.
 
     Every cell is read as a string and typed later by name; ``file_name`` is the
-    source path.  Fails when no file matches.
+    source path, ``landed_at`` the time the file was written.  ``partition_cols`` are read, as text, from
+    the names of the folders below ``pattern``.  Fails when no file matches.
     """
-    df = (
+    cells = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
-        .schema(CSV_SCHEMA)
+        .schema(T.StructType([*CSV_SCHEMA, *(T.StructField(c, T.StringType()) for c in partition_cols)]))
         .csv(pattern)
     )
-    return df.withColumn("file_name", F.input_file_name())
+    # A large file is read in several pieces, each in order.
+    in_file = Window.partitionBy("file_name").orderBy("piece", "place")
+    return cells.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("place"), *CELLS,
+        *partition_cols,
+    ).select("file_name", "landed_at", F.row_number().over(in_file).alias("line_no"), *CELLS, *partition_cols)
 
 
-def write_snapshot_csv(bars: DataFrame, out_dir: str, partition_cols: list[str]) -> None:
-    """Write headed CSV snapshots, one folder per partition value.
+def write_snapshot_csv(bars: DataFrame, out_dir: str, partition_cols: list[str], order: tuple[str, ...] = ()) -> None:
+    """Write one headed CSV snapshot per partition value, sorted by symbol, date and ``order``.
 
     Dynamic partition overwrite replaces only the snapshots present in ``bars``,
     so rerunning a run date replaces its snapshot and leaves the others; a run
-    with no rows writes nothing.
+    with no rows writes nothing.  NaN, which is no number in a snapshot cell, is left empty.
     """
+    columns = [c for c in bars.columns if c not in order]
+    prices = {c: F.when(~F.isnan(c), F.col(c)) for c in CELLS if dict(bars.dtypes).get(c) == "double"}
     (
-        bars.sortWithinPartitions(*partition_cols, "symbol", "date")
+        bars.withColumns(prices).repartition(*partition_cols)
+        .sortWithinPartitions(*partition_cols, "symbol", "date", *order).select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(*partition_cols)
         .csv(out_dir)
     )

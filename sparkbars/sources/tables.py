@@ -79,16 +79,21 @@ def pick_column(columns: list[str], candidates: tuple[str, ...]) -> str | None:
     return None
 
 
-def price_source(spark: SparkSession, base_dir: str, fact: str = "fct_prices_daily", raw: str = "equity_bars") -> DataFrame:
-    """The fact table when present, else the raw price table; fails when neither exists
-    or the chosen one has no ``date`` column."""
-    for name in (fact, raw):
+# Where a price table may lie: as the warehouse rebuild leaves it, or on its own; fact tables first.
+FACT_TABLE, RAW_TABLE = "core/fct_prices_daily", "raw/equity_prices"
+PRICE_TABLES = (FACT_TABLE, "fct_prices_daily", RAW_TABLE, "equity_bars")
+
+
+def price_source(spark: SparkSession, base_dir: str, names: tuple[str, ...] = PRICE_TABLES) -> DataFrame:
+    """The first of the price tables ``names`` that exists, fact tables before raw ones; fails when none
+    does or the chosen one has no ``date`` column."""
+    for name in names:
         if table_exists(base_dir, name):
             df = read_table(spark, base_dir, name)
             if "date" not in df.columns:
                 raise ValueError(f"price table {name!r} has no 'date' column")
             return df
-    raise FileNotFoundError(f"neither {fact!r} nor {raw!r} exists under {base_dir}")
+    raise FileNotFoundError(f"none of {', '.join(names)} exists under {base_dir}")
 
 
 def canonical_prices(prices: DataFrame) -> DataFrame:

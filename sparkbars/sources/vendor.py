@@ -108,6 +108,11 @@ def vendor_to_bars(pulls: DataFrame, rows: DataFrame) -> DataFrame:
 
     Values are copied as they are (NULL cells pass); volume becomes a whole number.
     """
+    return _timed_bars(pulls, rows).drop("bar_ts")
+
+
+def _timed_bars(pulls: DataFrame, rows: DataFrame) -> DataFrame:
+    """Bars of usable pulls with the time that their row carries."""
     usable = pull_layouts(pulls, rows).where(F.col("reason").isNull())
     joined = rows.join(usable.drop("run_id", "reason", "has_rows", "has_date"), "pull_id")
 
@@ -116,6 +121,7 @@ def vendor_to_bars(pulls: DataFrame, rows: DataFrame) -> DataFrame:
 
     return joined.select(
         "pull_id",
+        "bar_ts",
         F.to_date("bar_ts").alias("date"),
         *[value(f).alias(f) for f in FIELDS[:-1]],
         # NaN has no whole number; it is a gap.
@@ -147,14 +153,19 @@ def universe_scan(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int
     return joined.where(in_run_window(F.col("date"), F.col("as_of"), days)).select("run_id", "pull_id", "symbol", "date")
 
 
+INGEST_COLUMNS = ("run_id", "as_of", "date", *FIELDS, "symbol")
+
+
+def accepted_bars(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each run's accepted bars with their loader, pull and time, inside the window ending on its run date."""
+    run_of = pulls.select("pull_id", "run_id").join(runs.select("run_id", "loader", "as_of"), "run_id")
+    joined = _timed_bars(pulls, rows).join(run_of, "pull_id")
+    return joined.where(in_run_window(F.col("date"), F.col("as_of"), days))
+
+
 def daily_ingest(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """run_id, as_of and the seven snapshot columns for each run's accepted bars."""
-    bars = vendor_to_bars(pulls, rows)
-    run_of = pulls.select("pull_id", "run_id").join(runs.select("run_id", "as_of"), "run_id")
-    joined = bars.join(run_of, "pull_id")
-    return joined.where(in_run_window(F.col("date"), F.col("as_of"), days)).select(
-        "run_id", "as_of", "date", "open", "high", "low", "close", "volume", "symbol"
-    )
+    return accepted_bars(runs, pulls, rows, days).select(*INGEST_COLUMNS)
 
 
 def ingest_run_summary(runs: DataFrame, pulls: DataFrame, rows: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
