@@ -5,183 +5,95 @@ becomes (q*m + alpha*x) / (q + alpha) with q = (1 - alpha)**g; it starts at the
 first known value and holds across missing rows.  A row reports m once
 ``min_obs`` values have been seen.
 
-A recurrence has no fixed window, so it runs in grouped pandas functions.
-A whole series is one group when the series is of ordinary size.  A hot
-series is cut into chunks (see ``panel``) and scanned in three passes, each
-with bounded groups: every chunk summarises its own observations as an
-affine map m -> A*m + B (after its first observation); one small pass per
-series chains those maps to find the state entering each chunk; then every
-chunk replays its rows from that state.
+Each known value maps the mean before it to a*m + b, so the mean after n of them is
+A * (m + sum(b_i / A_i)), where A_i is the product of the first i factors a.  Both are
+running window values.  A shrinks with every row, so positions are cut into blocks in
+which it stays far from zero; blocks are scanned side by side.  A series of more than one block
+then chains its blocks, one summary row each; no other step leaves the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# (1 - 1/14) ** 4096 is about 1e-132, well inside what a double holds.
+BLOCK_ROWS = 4096
 
-def recurrence_function(columns: list[str], alpha: float, min_obs: int, state: bool = False):
-    """Grouped-map function adding ``ewm_<c>`` for each column, in ``rn`` order.
 
-    With ``state`` the group starts from the incoming columns ``m_in_<c>``,
-    ``last_in`` and ``seen_in`` (a chunk continuing its series).  Self-contained
-    so that Python workers need only numpy and pandas.
-    """
-
-    def run(pdf):
-        import numpy as np
-
-        pdf = pdf.sort_values("rn", kind="stable")
-        keep = 1.0 - alpha
-        rn = pdf["rn"].to_numpy(dtype="int64")
-        for name in columns:
-            values = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
-            out = np.full(len(values), np.nan)
-            if state and len(pdf):
-                m = pdf["m_in_" + name].iloc[0]
-                m = np.nan if m is None else float(m)
-                seen = int(pdf["seen_in"].iloc[0])
-                last = pdf["last_in"].iloc[0]
-                last = -1 if last is None or last != last else int(last)
-            else:
-                m, seen, last = np.nan, 0, -1
-            for i in range(len(values)):
-                x = values[i]
-                if x == x:
-                    if seen == 0:
-                        m = x
-                    elif m != x:
-                        q = keep ** (rn[i] - last)
-                        m = (q * m + alpha * x) / (q + alpha)
-                    seen += 1
-                    last = rn[i]
-                if seen >= min_obs:
-                    out[i] = m
-            pdf["ewm_" + name] = out
-        return pdf
-
-    return run
+def _chain(columns: list[str], alpha: float):
+    """Per series: walk the summaries of its blocks and tell the mean that each one enters with.
 
-
-def chunk_summary_function(columns: list[str], alpha: float):
-    """Per chunk: first and last observed position, count, first value and the
-    affine map (A, B) of every later observation, per column."""
+    ``m_in`` holds until the block's first known value, ``m_first`` from there on.
+    """
 
     def run(pdf):
-        import numpy as np
         import pandas as pd
 
-        pdf = pdf.sort_values("rn", kind="stable")
-        keep = 1.0 - alpha
-        rn = pdf["rn"].to_numpy(dtype="int64")
-        out = {"key": [pdf["key"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])]}
-        first_col = pdf[columns[0]].to_numpy(dtype="float64", na_value=np.nan)
-        obs = np.flatnonzero(first_col == first_col)
-        out["n_obs"] = [int(len(obs))]
-        out["first_rn"] = [int(rn[obs[0]]) if len(obs) else None]
-        out["last_rn"] = [int(rn[obs[-1]]) if len(obs) else None]
-        for name in columns:
-            values = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
-            a_total, b_total = 1.0, 0.0
-            for j in range(1, len(obs)):
-                q = keep ** (rn[obs[j]] - rn[obs[j - 1]])
-                a = q / (q + alpha)
-                b = alpha * values[obs[j]] / (q + alpha)
-                a_total, b_total = a * a_total, a * b_total + b
-            out["x_first_" + name] = [float(values[obs[0]]) if len(obs) else None]
-            out["a_" + name] = [a_total]
-            out["b_" + name] = [b_total]
-        return pd.DataFrame(out)
+        means, seen, last, rows = dict.fromkeys(columns), 0, None, []
+        for block in pdf.sort_values("block").to_dict("records"):
+            row = {"key": block["key"], "block": block["block"], "seen_in": seen}
+            row |= {"m_in_" + c: means[c] for c in columns}
+            if block["seen"]:
+                q = (1.0 - alpha) ** (block["first_rn"] - last) if seen else 0.0
+                for c in columns:
+                    first = block["first_" + c]
+                    first = (q * means[c] + alpha * first) / (q + alpha) if seen else first
+                    row["m_first_" + c] = first
+                    means[c] = block["scale"] * (first + block["added_" + c])
+                seen, last = seen + block["seen"], block["last_rn"]
+            rows.append(row)
+        return pd.DataFrame(rows, columns=["key", "block", "seen_in", *(p + c for p in ("m_in_", "m_first_") for c in columns)])
 
     return run
 
 
-def chain_function(columns: list[str], alpha: float):
-    """Per series: walk the chunk summaries in order and emit the state entering each chunk."""
-
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values("chunk", kind="stable")
-        keep = 1.0 - alpha
-        m = {c: np.nan for c in columns}
-        seen, last = 0, None
-        rows = []
-        for r in pdf.itertuples(index=False):
-            row = {"key": r.key, "chunk": int(r.chunk), "seen_in": seen, "last_in": last}
-            for c in columns:
-                row["m_in_" + c] = None if m[c] != m[c] else float(m[c])
-            rows.append(row)
-            if r.n_obs:
-                for c in columns:
-                    x = getattr(r, "x_first_" + c)
-                    if seen == 0:
-                        after = x
-                    elif m[c] == x:
-                        after = m[c]
-                    else:
-                        q = keep ** (int(r.first_rn) - int(last))
-                        after = (q * m[c] + alpha * x) / (q + alpha)
-                    m[c] = getattr(r, "a_" + c) * after + getattr(r, "b_" + c)
-                seen += int(r.n_obs)
-                last = int(r.last_rn)
-        return pd.DataFrame(rows, columns=["key", "chunk", "seen_in", "last_in"] + ["m_in_" + c for c in columns])
+def _entering_means(blocks: DataFrame, columns: list[str], alpha: float, key_type: T.DataType) -> DataFrame:
+    schema = T.StructType([T.StructField("key", key_type)]).add("block", "long").add("seen_in", "long")
+    for name in (p + c for p in ("m_in_", "m_first_") for c in columns):
+        schema = schema.add(name, "double")
+    return blocks.groupBy("key").applyInPandas(_chain(columns, alpha), schema)
 
-    return run
 
+def with_ewm(rows: DataFrame, columns: list[str], alpha: float, min_obs: int, long_series: bool = True) -> DataFrame:
+    """``rows`` (key, rn, value columns and others) with ``ewm_<c>`` for each value column.
 
-def ewm_whole_series(rows: DataFrame, columns: list[str], alpha: float, min_obs: int, extra: T.StructType) -> DataFrame:
-    """rows: key, rn, the value columns and pass-through columns in ``extra``; one group per series."""
-    schema = T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("rn", T.LongType())]
-        + list(extra.fields)
-        + [T.StructField(c, T.DoubleType()) for c in columns]
-        + [T.StructField("ewm_" + c, T.DoubleType()) for c in columns]
-    )
-    staged = rows.select("key", F.col("rn").cast("long").alias("rn"), *extra.fieldNames(), *columns)
-    return staged.groupBy("key").applyInPandas(recurrence_function(columns, alpha, min_obs), schema)
-
-
-def ewm_chunked(rows: DataFrame, columns: list[str], alpha: float, min_obs: int, extra: T.StructType) -> DataFrame:
-    """rows: key, chunk, rn, the value columns and ``extra`` columns; own rows only (no halo)."""
-    staged = rows.select("key", F.col("chunk").cast("long").alias("chunk"), F.col("rn").cast("long").alias("rn"),
-                         *extra.fieldNames(), *columns)
-    summary_schema = T.StructType(
-        [
-            T.StructField("key", T.StringType()),
-            T.StructField("chunk", T.LongType()),
-            T.StructField("n_obs", T.LongType()),
-            T.StructField("first_rn", T.LongType()),
-            T.StructField("last_rn", T.LongType()),
-        ]
-        + [f for c in columns for f in (
-            T.StructField("x_first_" + c, T.DoubleType()),
-            T.StructField("a_" + c, T.DoubleType()),
-            T.StructField("b_" + c, T.DoubleType()),
-        )]
-    )
-    summaries = staged.groupBy("key", "chunk").applyInPandas(chunk_summary_function(columns, alpha), summary_schema)
-    state_schema = T.StructType(
-        [
-            T.StructField("key", T.StringType()),
-            T.StructField("chunk", T.LongType()),
-            T.StructField("seen_in", T.LongType()),
-            T.StructField("last_in", T.LongType()),
-        ]
-        + [T.StructField("m_in_" + c, T.DoubleType()) for c in columns]
-    )
-    states = summaries.groupBy("key").applyInPandas(chain_function(columns, alpha), state_schema)
-    cond = staged["key"].eqNullSafe(states["key"]) & (staged["chunk"] == states["chunk"])
-    joined = staged.join(states, cond).drop(states["key"]).drop(states["chunk"])
-    out_schema = T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("chunk", T.LongType()), T.StructField("rn", T.LongType())]
-        + list(extra.fields)
-        + [T.StructField(c, T.DoubleType()) for c in columns]
-        + list(state_schema.fields[2:])
-        + [T.StructField("ewm_" + c, T.DoubleType()) for c in columns]
+    ``rn`` numbers the rows of a series from 1; the value columns are missing in the same rows.
+    Without ``long_series`` the caller knows that no series has more than ``BLOCK_ROWS`` rows.
+    """
+    block = Window.partitionBy("key", "block").orderBy("rn")
+    so_far, before = (block.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    known_rn = F.when(F.col(columns[0]).isNotNull(), F.col("rn"))
+    q = F.pow(F.lit(1.0 - alpha), known_rn - F.last(known_rn, ignorenulls=True).over(before))
+    scanned = (
+        rows.withColumn("block", F.floor((F.col("rn") - 1) / BLOCK_ROWS))
+        .withColumn("q", q)  # missing on unknown rows and on a block's first known one
+        .withColumn("scale", F.product(F.coalesce(F.col("q") / (F.col("q") + alpha), F.lit(1.0))).over(so_far))
+        .withColumn("seen", F.count(known_rn).over(so_far))
     )
-    fn = recurrence_function(columns, alpha, min_obs, state=True)
-    result = joined.select(*out_schema.fieldNames()[: -len(columns)]).groupBy("key", "chunk").applyInPandas(fn, out_schema)
-    return result.drop("seen_in", "last_in", *["m_in_" + c for c in columns], "chunk")
+    for c in columns:
+        share = alpha * F.col(c) / ((F.col("q") + alpha) * F.col("scale"))
+        scanned = scanned.withColumn("added_" + c, F.sum(F.coalesce(share, F.lit(0.0))).over(so_far))
+        scanned = scanned.withColumn("first_" + c, F.first(c, ignorenulls=True).over(so_far))
+
+    def mean(c: str, first: str) -> Column:
+        return F.col("scale") * (F.col(first + c) + F.col("added_" + c))
+
+    if not long_series:
+        means = {"ewm_" + c: F.when(F.col("seen") >= min_obs, mean(c, "first_")) for c in columns}
+        return scanned.withColumns(means).select(*rows.columns, *means)
+
+    at_end = [name for c in columns for name in ("added_" + c, "first_" + c)]
+    blocks = scanned.groupBy("key", "block").agg(
+        F.min(known_rn).alias("first_rn"), F.max(known_rn).alias("last_rn"), F.max("seen").alias("seen"),
+        *(F.max_by(name, "rn").alias(name) for name in ("scale", *at_end)))
+    entering = _entering_means(blocks, columns, alpha, rows.schema["key"].dataType)
+    entering = entering.withColumnsRenamed({"key": "in_key", "block": "in_block"})
+    joined = scanned.join(entering, F.col("key").eqNullSafe(F.col("in_key")) & (F.col("block") == F.col("in_block")))
+    means = {
+        "ewm_" + c: F.when(F.col("seen") + F.col("seen_in") >= min_obs,
+                           F.when(F.col("seen") > 0, mean(c, "m_first_")).otherwise(F.col("m_in_" + c)))
+        for c in columns
+    }
+    return joined.withColumns(means).select(*rows.columns, *means)

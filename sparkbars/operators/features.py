@@ -13,22 +13,19 @@ Definitions (rows are counted within a series, see ``series``):
   vol_21d        sample standard deviation of the last 21 returns, all known;
                  returns carry the last known close forward
 
-Everything except the exponential mean is a native window expression over
-one shared window, so the whole feature set costs one shuffle and one sort.
-Without a missing gain inside the last 14 rows the simple mean always exists
-and the recurrence is never consulted, so only series that do have such a
-hole go through grouped pandas functions (``ewm``); the rest never leave the
-JVM.  Hot series are evaluated in chunks (``panel``) with the same
-expressions.
+All of them are native window expressions over one shared window, so the whole
+feature set costs one shuffle and one sort.  Without a missing gain inside the last
+14 rows the simple mean always exists and the exponential one is never consulted, so only
+series with a missing close compute it (``ewm``).  Hot series are evaluated
+in chunks (``panel``) with the same expressions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkbars.operators.ewm import ewm_chunked, ewm_whole_series, recurrence_function
+from sparkbars.operators.ewm import with_ewm
 from sparkbars.operators.panel import DEFAULT_POLICY, SeriesFrame, SplitPolicy, split_frames, union_all
 from sparkbars.operators.series import clean_close, full_rows_mean, full_rows_stddev, ratio_change
 
@@ -37,9 +34,6 @@ MOMENTUM_LOOKBACK = 10
 VOL_WINDOW = 21
 ALPHA = 1.0 / RSI_PERIOD
 
-# Kept for callers that run the recurrence on one pandas frame.
-ewm_group_function = recurrence_function
-
 
 def frames_of(bars: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY, dedupe: bool = False,
               heat: DataFrame | None = None) -> list[SeriesFrame]:
@@ -69,7 +63,7 @@ def _own(frame: SeriesFrame, df: DataFrame) -> DataFrame:
 
 
 def _indicator_rows(frame: SeriesFrame, lookback: int, vol_window: int, ret_col: str | None) -> DataFrame:
-    """Own rows of one frame with every native window column and the hole flag."""
+    """Own rows of one frame with every column that a window of fixed length gives."""
     w = frame.w
     _, gain, loss = gains(frame)
     df = frame.rows.withColumn("gain", gain).withColumn("loss", loss)
@@ -78,33 +72,15 @@ def _indicator_rows(frame: SeriesFrame, lookback: int, vol_window: int, ret_col:
         df = df.withColumn("_ret", ret)
     else:
         df = df.withColumn("_ret", F.col(ret_col))
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
     df = (
         df.withColumn("rn", frame.rn)
         .withColumn("mean_gain", full_rows_mean(F.col("gain"), w, RSI_PERIOD))
         .withColumn("mean_loss", full_rows_mean(F.col("loss"), w, RSI_PERIOD))
-        .withColumn("seen", F.count(F.when(frame.keep, F.col("gain"))).over(running) + frame.seen_before)
         .withColumn("momentum", ratio_change(F.col("close"), F.lag("close", lookback).over(w)))
         .withColumn("vol", full_rows_stddev(F.col("_ret"), w, vol_window))
     )
-    hole = (F.col("mean_gain").isNull() | F.col("mean_loss").isNull()) & (F.col("seen") >= RSI_PERIOD)
-    df = _own(frame, df.withColumn("hole", hole))
-    chunk = F.col("_chunk") if frame.chunked else F.lit(0).cast("long")
-    return df.select(
-        F.col(frame.key).alias("key"), "date", "rn", chunk.alias("chunk"),
-        "gain", "loss", "mean_gain", "mean_loss", "momentum", "vol", "hole",
-    )
-
-
-_PASS = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("mean_gain", T.DoubleType()),
-        T.StructField("mean_loss", T.DoubleType()),
-        T.StructField("momentum", T.DoubleType()),
-        T.StructField("vol", T.DoubleType()),
-    ]
-)
+    return _own(frame, df).select(
+        F.col(frame.key).alias("key"), "date", "rn", "gain", "loss", "mean_gain", "mean_loss", "momentum", "vol")
 
 
 def _rsi_value(g: Column, l: Column) -> Column:
@@ -112,31 +88,12 @@ def _rsi_value(g: Column, l: Column) -> Column:
 
 
 def _with_rsi(frame: SeriesFrame, rows: DataFrame, holes_possible: bool = True) -> DataFrame:
-    """key, date, rsi, momentum, vol: native RSI where no series hole exists,
-    the exponential fallback for series that have one."""
-    native_rsi = _rsi_value(F.col("mean_gain"), F.col("mean_loss")).alias("rsi")
-    if not holes_possible:
-        return rows.select("key", "date", native_rsi, "momentum", "vol")
-    if frame.chunked:
-        flags = rows.groupBy("key").agg(F.max("hole").alias("needs_ewm"))
-        cond = rows["key"].eqNullSafe(flags["key"])
-        rows = rows.join(flags, cond).drop(flags["key"])
-        native = rows.where(~F.col("needs_ewm")).select("key", "date", native_rsi, "momentum", "vol")
-        holed = rows.where(F.col("needs_ewm"))
-        ewm = ewm_chunked(holed, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
-    else:
-        native = None
-        ewm = ewm_whole_series(rows, ["gain", "loss"], ALPHA, RSI_PERIOD, _PASS)
-    fallback = ewm.select(
-        "key",
-        "date",
-        _rsi_value(
-            F.coalesce(F.col("mean_gain"), F.col("ewm_gain")), F.coalesce(F.col("mean_loss"), F.col("ewm_loss"))
-        ).alias("rsi"),
-        "momentum",
-        "vol",
-    )
-    return fallback if native is None else native.unionByName(fallback)
+    """key, date, rsi, momentum, vol; where a missing close leaves no simple mean, the exponential one is used."""
+    gain, loss = F.col("mean_gain"), F.col("mean_loss")
+    if holes_possible:
+        rows = with_ewm(rows, ["gain", "loss"], ALPHA, RSI_PERIOD, frame.long_series)
+        gain, loss = F.coalesce(gain, "ewm_gain"), F.coalesce(loss, "ewm_loss")
+    return rows.select("key", "date", _rsi_value(gain, loss).alias("rsi"), "momentum", "vol")
 
 
 def _split_by_missing_close(frame: SeriesFrame) -> tuple[SeriesFrame, SeriesFrame]:
@@ -152,8 +109,8 @@ def _split_by_missing_close(frame: SeriesFrame) -> tuple[SeriesFrame, SeriesFram
     clean = flagged.where(~F.col("_gappy")).drop("_gappy")
     gappy = flagged.where(F.col("_gappy")).drop("_gappy")
     return (
-        SeriesFrame(clean, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, frame.seen_before, False),
-        SeriesFrame(gappy, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, frame.seen_before, False),
+        SeriesFrame(clean, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, False, frame.long_series),
+        SeriesFrame(gappy, frame.key, frame.w, frame.rn, frame.keep, frame.carry_close, False, frame.long_series),
     )
 
 
@@ -190,17 +147,11 @@ def volatility(bars: DataFrame, key: str = "symbol", n: int = VOL_WINDOW, policy
 
 def ewm_mean(bars: DataFrame, key: str = "symbol", period: int = RSI_PERIOD, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """symbol, date, ewm_gain_<n>: the exponential mean of gain behind the RSI fallback."""
-    extra = T.StructType([T.StructField("date", T.DateType())])
     parts = []
     for frame in frames_of(bars, key, policy):
         _, gain, _ = gains(frame)
-        df = frame.rows.withColumn("gain", gain).withColumn("rn", frame.rn)
-        chunk = F.col("_chunk") if frame.chunked else F.lit(0).cast("long")
-        own = _own(frame, df).select(F.col(key).alias("key"), "date", "rn", chunk.alias("chunk"), "gain")
-        if frame.chunked:
-            out = ewm_chunked(own, ["gain"], 1.0 / period, period, extra)
-        else:
-            out = ewm_whole_series(own, ["gain"], 1.0 / period, period, extra)
+        df = _own(frame, frame.rows.withColumn("gain", gain).withColumn("rn", frame.rn))
+        out = with_ewm(df.select(F.col(key).alias("key"), "date", "rn", "gain"), ["gain"], 1.0 / period, period, frame.long_series)
         parts.append(out.select(F.col("key").alias("symbol"), "date", F.col("ewm_gain").alias(f"ewm_gain_{period}")))
     return union_all(parts)
 

@@ -7,18 +7,15 @@ instrument every loader carries, read from overlapping snapshots) would
 instead sit in one task.  Such *hot* series take a second, exact path:
 
 1. Index.  Every row gets its position ``_rn`` in its series.  Rows are
-   counted per (series, date); a running sum over those counts, a window whose
-   groups are bounded by the number of distinct dates, gives each date's first
-   position.  Within a date, rows are numbered in value order; a date with
-   more copies than ``split_key_rows`` is salted into sub-groups first, each
-   with its own start from another bounded running sum.
+   counted per (series, date) and value; running sums over those counts give each date's and
+   each value's first position.  Rows equal in date and values may take any order; more of them
+   than ``split_key_rows`` are salted into sub-groups, each with its own start.
 2. Chunk.  Positions are cut into chunks of ``chunk_rows``; the last
    ``halo_rows`` rows of each chunk are copied into the next chunk as a halo,
    so every fixed-length window (lags up to 10, frames up to 21 rows plus one
    lag) sees the rows it needs.  Halo rows are dropped from the output.
-3. Carry.  Running values with unbounded reach (the last known close, the
-   number of known gains) get a carry-in per chunk, a running aggregate over
-   one summary row per chunk.
+3. Carry.  The last known close, which reaches back without bound, gets a carry-in
+   per chunk, a running aggregate over one summary row per chunk.
 
 Which series are hot is decided from per-series row counts, a map-side
 combined aggregate; at most ``total_rows / hot_rows`` series can qualify, so
@@ -31,10 +28,12 @@ from __future__ import annotations
 
 from collections import OrderedDict
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sparkbars.operators.ewm import BLOCK_ROWS
 from sparkbars.operators.series import TIEBREAK, series_window
 from sparkbars.session import ensure_checkpoint_dir
 
@@ -66,9 +65,10 @@ class SeriesFrame:
     """Rows plus the window over which one path evaluates its series.
 
     ``keep`` selects the rows that belong in the output (not halo copies);
-    ``carry_close`` and ``seen_before`` are carry-ins from earlier chunks
-    (NULL and 0 on the whole-series path).  ``chunked`` tells whether rows of
-    one series are spread over several window partitions.
+    ``carry_close`` is the carry-in from earlier chunks (NULL on the
+    whole-series path).  ``chunked`` tells whether rows of one series are spread over
+    several window partitions, ``long_series`` whether one may have more rows than the
+    exponential mean scans at once.
     """
 
     rows: DataFrame
@@ -77,25 +77,22 @@ class SeriesFrame:
     rn: Column
     keep: Column
     carry_close: Column
-    seen_before: Column
     chunked: bool
+    long_series: bool
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    joined = left.join(right, cond)
-    return joined.drop(*[right[c] for c in cols])
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in cols})
+    cond = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in cols))
+    return left.join(right, cond).drop(*(f"_right_{c}" for c in cols))
 
 
 _HOT_MEMO: OrderedDict = OrderedDict()
 _HOT_MEMO_SIZE = 64
 
 
-def hot_series(df: DataFrame, key: str, policy: SplitPolicy) -> list:
-    """Instruments with more than ``policy.hot_rows`` rows (at most total / hot_rows).
+def hot_series(df: DataFrame, key: str, policy: SplitPolicy) -> tuple[list, int]:
+    """Instruments with more than ``policy.hot_rows`` rows (at most total / hot_rows), and the longest series' rows.
 
     The answer is remembered per input plan for the session, so operators that
     read the same table in one job count it once.  A stale answer only moves
@@ -106,11 +103,12 @@ def hot_series(df: DataFrame, key: str, policy: SplitPolicy) -> list:
         _HOT_MEMO.move_to_end(memo_key)
         return _HOT_MEMO[memo_key]
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r[key] for r in counts.where(F.col("_n") > policy.hot_rows).select(key).collect()]
-    _HOT_MEMO[memo_key] = hot
+    hot, longest = counts.agg(
+        F.collect_list(F.when(F.col("_n") > policy.hot_rows, F.struct(key))), F.coalesce(F.max("_n"), F.lit(0))).first()
+    _HOT_MEMO[memo_key] = [row[0] for row in hot], longest
     while len(_HOT_MEMO) > _HOT_MEMO_SIZE:
         _HOT_MEMO.popitem(last=False)
-    return hot
+    return _HOT_MEMO[memo_key]
 
 
 def _is_in(key: str, values: list) -> Column:
@@ -127,28 +125,28 @@ def index_rows(df: DataFrame, key: str, policy: SplitPolicy) -> DataFrame:
     """Add ``_rn``, the 1-based position of each row in its series (value order within a date)."""
     ties = [c for c in TIEBREAK if c in df.columns]
     rows = df if "_uid" in df.columns else df.withColumn("_uid", F.monotonically_increasing_id())
-    per_date = rows.groupBy(key, "date").agg(F.count(F.lit(1)).alias("_n"))
-    by_date = Window.partitionBy(key).orderBy(F.col("date").asc_nulls_last())
-    starts = per_date.select(
-        key,
-        "date",
-        F.coalesce(F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_date_start"),
-        F.ceil(F.col("_n") / F.lit(policy.split_key_rows)).cast("long").alias("_salts"),
-    )
-    rows = _null_safe_join(rows, starts, [key, "date"])
+    per_value = rows.groupBy(key, "date", *ties).agg(F.count(F.lit(1)).alias("_n"))
+    per_date = per_value.groupBy(key, "date").agg(F.sum("_n").alias("_n"))
+
+    def start(column: str, *group: str, order: list[Column]) -> Column:
+        before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+    dates = per_date.select(key, "date", start("_n", key, order=[F.col("date").asc_nulls_last()]).alias("_date_start"))
+    values = per_value.select(
+        key, "date", *ties, start("_n", key, "date", order=[F.col(c).asc_nulls_last() for c in ties]).alias("_value_start"),
+        F.ceil(F.col("_n") / F.lit(policy.split_key_rows)).cast("long").alias("_salts"))
+    rows = _null_safe_join(rows, _null_safe_join(values, dates, [key, "date"]), [key, "date", *ties])
+
+    group = [key, "date", *ties, "_salt"]
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_uid"), F.col("_salts")))
-    per_salt = rows.groupBy(key, "date", "_salt").agg(F.count(F.lit(1)).alias("_m"))
-    by_salt = Window.partitionBy(key, "date").orderBy("_salt")
-    salt_starts = per_salt.select(
-        key,
-        "date",
-        "_salt",
-        F.coalesce(F.sum("_m").over(by_salt.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_salt_start"),
-    )
-    rows = _null_safe_join(rows, salt_starts, [key, "date", "_salt"])
-    within = Window.partitionBy(key, "date", "_salt").orderBy(*[F.col(c).asc_nulls_last() for c in ties], "_uid")
-    rn = F.col("_date_start") + F.col("_salt_start") + F.row_number().over(within)
-    return rows.withColumn("_rn", rn.cast("long")).drop("_uid", "_salts", "_salt", "_date_start", "_salt_start")
+    per_salt = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
+    salts = per_salt.select(*group, start("_m", *group[:-1], order=[F.col("_salt")]).alias("_salt_start"))
+    rows = _null_safe_join(rows, salts, group)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("_uid"))
+    rn = F.col("_date_start") + F.col("_value_start") + F.col("_salt_start") + place
+    return rows.withColumn("_rn", rn.cast("long")).drop(
+        "_uid", "_salts", "_salt", "_date_start", "_value_start", "_salt_start")
 
 
 def chunk_rows(indexed: DataFrame, policy: SplitPolicy) -> DataFrame:
@@ -160,16 +158,14 @@ def chunk_rows(indexed: DataFrame, policy: SplitPolicy) -> DataFrame:
     return base.unionByName(halo)
 
 
-def _carry_ins(chunked: DataFrame, key: str, gain: Column, policy: SplitPolicy) -> DataFrame:
-    """Per (series, chunk): the last known close before the chunk's halo, and the
-    number of known gains before the chunk's own rows."""
+def _carry_ins(chunked: DataFrame, key: str, policy: SplitPolicy) -> DataFrame:
+    """Per (series, chunk): the last known close before the chunk's halo."""
     own = chunked.where(~F.col("_halo"))
     in_tail = F.pmod(F.col("_rn") - 1, F.lit(policy.chunk_rows)) >= policy.chunk_rows - policy.halo_rows
     known = F.col("close").isNotNull()
     summary = own.groupBy(key, "_chunk").agg(
         F.max_by(F.col("close"), F.when(known, F.col("_rn"))).alias("_last_close"),
         F.max_by(F.col("close"), F.when(known & ~in_tail, F.col("_rn"))).alias("_last_body_close"),
-        F.count(gain).alias("_gains"),
     )
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     before_previous = by_chunk.rowsBetween(Window.unboundedPreceding, -2)
@@ -180,12 +176,7 @@ def _carry_ins(chunked: DataFrame, key: str, gain: Column, policy: SplitPolicy)
         previous_tail_start == F.col("_chunk") - 1,
         F.coalesce(previous_body, F.last("_last_close", ignorenulls=True).over(before_previous)),
     ).otherwise(F.last("_last_close", ignorenulls=True).over(before))
-    return summary.select(
-        key,
-        "_chunk",
-        carry.alias("_carry_close"),
-        F.coalesce(F.sum("_gains").over(before), F.lit(0)).cast("long").alias("_seen_before"),
-    )
+    return summary.select(key, "_chunk", carry.alias("_carry_close"))
 
 
 def first_of_each_date(df: DataFrame, key: str) -> DataFrame:
@@ -217,7 +208,7 @@ def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY,
     (same key column) to count instead; over-counting only sends a series down
     the other exact path.
     """
-    hot = hot_series(heat if heat is not None else df, key, policy)
+    hot, longest = hot_series(heat if heat is not None else df, key, policy)
     cold_rows = df.where(~_is_in(key, hot)) if hot else df
     w_cold = series_window(df, key)
     if dedupe:
@@ -231,8 +222,8 @@ def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY,
             rn=F.row_number().over(w_cold),
             keep=F.lit(True),
             carry_close=F.lit(None).cast("double"),
-            seen_before=F.lit(0).cast("long"),
             chunked=False,
+            long_series=longest > BLOCK_ROWS,
         )
     ]
     if hot:
@@ -245,10 +236,7 @@ def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY,
         hot_part = hot_part.withColumn("_uid", F.monotonically_increasing_id()).checkpoint(eager=True)
         chunked = chunk_rows(index_rows(hot_part, key, policy), policy)
         w = Window.partitionBy(key, "_chunk").orderBy("_rn")
-        delta = F.col("close") - F.lag("close", 1).over(w)
-        with_gain = chunked.withColumn("_g", F.when(delta.isNotNull(), F.greatest(delta, F.lit(0.0))))
-        carries = _carry_ins(with_gain, key, F.col("_g"), policy)
-        rows = _null_safe_join(with_gain.drop("_g"), carries, [key, "_chunk"])
+        rows = _null_safe_join(chunked, _carry_ins(chunked, key, policy), [key, "_chunk"])
         frames.append(
             SeriesFrame(
                 rows=rows,
@@ -257,8 +245,8 @@ def split_frames(df: DataFrame, key: str, policy: SplitPolicy = DEFAULT_POLICY,
                 rn=F.col("_rn"),
                 keep=~F.col("_halo"),
                 carry_close=F.col("_carry_close"),
-                seen_before=F.col("_seen_before"),
                 chunked=True,
+                long_series=True,
             )
         )
     return frames

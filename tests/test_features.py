@@ -7,8 +7,7 @@ import statistics
 import pandas as pd
 import pytest
 
-from sparkbars.operators import features, returns
-from sparkbars.operators.features import ewm_group_function
+from sparkbars.operators import ewm, features, returns
 from sparkbars.operators.quality import dq_nulls
 from sparkbars.sources.tables import read_table
 from tests.conftest import data_dir
@@ -75,10 +74,29 @@ def test_two_return_definitions(spark):
     assert r6(column(returns.returns_ffill(df), "ret_1d")) == [None, 0.0, 0.2]
 
 
-def test_exponential_mean_recurrence():
-    run = ewm_group_function(["x"], 0.25, 1)
-    out = run(pd.DataFrame({"rn": [1, 2, 3], "x": [1.0, None, 3.0]}))
-    assert [round(v, 6) for v in out["ewm_x"]] == [1.0, 1.0, 1.615385]
+def test_exponential_mean_recurrence(spark):
+    rows = spark.createDataFrame([("A", 1, 1.0), ("A", 2, None), ("A", 3, 3.0)], "key string, rn long, x double")
+    for long_series in (False, True):
+        out = ewm.with_ewm(rows, ["x"], 0.25, 1, long_series)
+        assert r6(column(out, "ewm_x", "rn")) == [1.0, 1.0, 1.615385]
+
+
+@pytest.mark.parametrize("block_rows", [3, 7, 50, 4096])
+def test_exponential_mean_over_blocks(spark, monkeypatch, block_rows):
+    """Gaps longer than a block, series that start late or hold nothing, and one without a name."""
+    values = {"A": [None] * 9 + [1.0 + (7 * i) % 5 for i in range(40)] + [None] * 20 + [0.0] * 30 + [2.0],
+              "B": [None] * 12, None: [3.0, None, 5.0] * 9}
+    expected = {}
+    for key, xs in values.items():
+        frame = pd.Series(xs, dtype="float64").ewm(alpha=1 / 14, adjust=False, ignore_na=False, min_periods=14).mean()
+        expected |= {(key, rn): None if x != x else x for rn, x in enumerate(frame, 1)}
+    monkeypatch.setattr(ewm, "BLOCK_ROWS", block_rows)
+    rows = [(key, rn, x) for key, xs in values.items() for rn, x in enumerate(xs, 1)]
+    out = ewm.with_ewm(spark.createDataFrame(rows, "key string, rn long, x double"), ["x"], 1 / 14, 14).collect()
+    assert len(out) == len(rows)
+    for row in out:
+        mean = expected[row["key"], row["rn"]]
+        assert row["ewm_x"] == (mean if mean is None else pytest.approx(mean, rel=1e-9))
 
 
 def test_zero_close_gives_null_not_infinity(spark):

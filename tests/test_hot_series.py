@@ -101,6 +101,12 @@ def test_index_numbers_rows_densely_with_salted_copies(spark):
     assert sorted(rn for rn, _ in by_symbol[None]) == [1, 2, 3, 4, 5]
 
 
+def test_split_copies_of_a_date_keep_value_order(spark):
+    df = bars(spark, [("AAA", day(1 + i // 30), float(i * 7 % 11)) for i in range(90)])
+    policy = SplitPolicy(hot_rows=0, chunk_rows=40, halo_rows=32, split_key_rows=2)
+    assert canon(returns.daily_returns(df, policy=policy)) == canon(returns.daily_returns(df))
+
+
 def _mixed(spark):
     """One long series, two short ones and rows without a symbol."""
     rows = [("HOT", i) for i in range(200)] + [("A", i) for i in range(30)] + [("B", i) for i in range(9)] + [(None, i) for i in range(7)]
