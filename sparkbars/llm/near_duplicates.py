@@ -104,8 +104,8 @@ def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     sequence.
 
     Rows with equal shingle sets are one node from the start.  In each bucket
-    of a band, all nodes are first compared with one leader, drawn anew for
-    every bucket, so that a large group is soon one component.  Only nodes
+    of a band, all nodes are first compared with one leader, drawn by node, so that the
+    buckets of a large group mostly share theirs and the group is soon one component.  Only nodes
     that this leaves in different components, and whose sizes allow a link, are
     compared with each other, inside the join, which returns links and no other
     pairs.
@@ -132,8 +132,8 @@ def near_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     wanted = buckets.select(F.col("node").alias("row")).distinct()
     texts = rows.join(wanted, "row", "left_semi").select(F.col("row").alias("node"), "text_key")
     sets = saved(
-        docs.select(F.md5(text).alias("text_key"), text.alias("text"))
-        .join(texts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+        docs.select(F.md5(text).alias("text_key"), text.alias("text")).dropDuplicates(["text_key"])
+        .join(texts.select("text_key").distinct(), "text_key", "left_semi")
         .select("text_key", _shingles("text").alias("shingles")).join(texts, "text_key").select("node", "shingles"),
         "candidate-sets",
     )
@@ -170,7 +170,7 @@ def _sizes_allow(one: str, other: str) -> Column:
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """Members of buckets that hold at least two nodes, each with the bucket's leader."""
-    draw = F.xxhash64("node", "bucket")
+    draw = F.xxhash64("node")
     shared = members.groupBy("bucket").agg(
         F.min_by("node", draw).alias("leader"), F.min_by("n_shingles", draw).alias("leader_shingles"),
         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
