@@ -248,11 +248,7 @@ def ticker_list(spark, base_dir):
 
 def ticker_series(spark, base_dir, ticker: str | None = None):
     bars = _bars(spark, base_dir)
-    if ticker is None:
-        first = bars.agg(F.min("symbol")).scalar()
-        hist = serving.price_history(bars, _features(spark, base_dir)).where(F.col("ticker") == first)
-        return hist.select("date", "close", "ret_1d", *serving.FEATURE_COLUMNS).orderBy(F.col("date").asc_nulls_last())
-    return serving.ticker_series(bars, _features(spark, base_dir), ticker)
+    return serving.ticker_series(bars, _features(spark, base_dir), ticker or bars.agg(F.min("symbol")).scalar())
 
 
 def market_snapshot(spark, base_dir):
@@ -260,7 +256,7 @@ def market_snapshot(spark, base_dir):
 
 
 def prices_preview(spark, base_dir):
-    return serving.prices_preview(ret_ops.daily_returns(_bars(spark, base_dir)), 5)
+    return serving.first_returns(_bars(spark, base_dir), 5)
 
 
 def dashboard_refresh(spark, base_dir):
@@ -294,6 +290,19 @@ def snapshot_latest_bars(spark, base_dir):
     return snap.snapshot_latest_bars(_lines(spark, base_dir))
 
 
+def stored_returns(spark, base_dir):
+    facts = _facts(spark, base_dir).withColumnRenamed("symbol", "ticker")
+    return ret_ops.returns_attach(canonical_prices(_bars(spark, base_dir)), facts)
+
+
+def landed_bars(spark, base_dir):
+    downloads = vendor.daily_ingest(*_vendor(spark, base_dir))
+    snapshots = snap.raw_prices_typed(_lines(spark, base_dir))
+    columns = ("date", *vendor.FIELDS, "symbol")
+    return vendor.feeds_union(
+        snapshots.select(*columns, F.lit("snapshot").alias("feed")), downloads.select(*columns, F.lit("download").alias("feed")))
+
+
 def adjusted_history(spark, base_dir):
     return snap.adjusted_history(_lines(spark, base_dir))
 

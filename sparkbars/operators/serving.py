@@ -8,11 +8,11 @@ that an instrument that missed the last day does not drop out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.returns import with_returns
-from sparkbars.operators.series import TIEBREAK, clean_close, series_window, simple_return
+from sparkbars.operators.series import TIEBREAK, clean_close, ratio_change, series_window, simple_return
 
 FEATURE_COLUMNS = ("rsi_14", "momentum_10d", "vol_21d")
 
@@ -81,13 +81,14 @@ def price_history(prices: DataFrame, features: DataFrame, key: str = "symbol") -
     return df.join(feats, ["date", "ticker"], "left").select("date", "ticker", "close", "ret_1d", *FEATURE_COLUMNS)
 
 
-def ticker_series(prices: DataFrame, features: DataFrame, ticker: str, key: str = "symbol") -> DataFrame:
+def ticker_series(prices: DataFrame, features: DataFrame, ticker: str | Column, key: str = "symbol") -> DataFrame:
     """One instrument's dated close, return and features, ordered by date.
 
-    The ticker filter sits on the window's partition column, so Catalyst pushes
-    it below the window and into the Parquet scan.
+    ``ticker`` is a name, or a column that holds one for the whole table.  Both tables are cut to it
+    first, so that no step counts, sorts or shuffles the rows of other instruments.
     """
-    hist = price_history(prices, features, key).where(F.col("ticker") == F.lit(ticker))
+    name = ticker if isinstance(ticker, Column) else F.lit(ticker)
+    hist = price_history(prices.where(F.col(key) == name), features.where(F.col("ticker") == name), key)
     return hist.select("date", "close", "ret_1d", *FEATURE_COLUMNS).orderBy(F.col("date").asc_nulls_last())
 
 
@@ -99,13 +100,18 @@ def ticker_list(prices: DataFrame, key: str = "symbol") -> DataFrame:
 def market_snapshot(prices: DataFrame, features: DataFrame, key: str = "symbol") -> DataFrame:
     """One row per instrument: its own latest price and return, and its latest features.
 
-    Both sides are reduced to one row per instrument by a map-side-combined
-    ``max_by`` before they meet, so the join is instrument-to-instrument.
+    A return needs two rows, so each task keeps the last two of an instrument, and only those are
+    shuffled.  Features are reduced by a map-side-combined ``max_by``, so the join is
+    instrument-to-instrument.
     """
-    df = with_returns(prices, key).where(F.col(key).isNotNull() & F.col("date").isNotNull())
-    last_price = df.groupBy(F.col(key).alias("ticker")).agg(
-        F.max_by(F.struct("date", "close", "ret_1d"), F.col("date")).alias("p")
-    )
+    dated = prices.where(F.col(key).isNotNull() & F.col("date").isNotNull()).withColumn("close", clean_close(F.col("close")))
+    ties = [F.col(c).desc_nulls_first() for c in TIEBREAK if c in dated.columns]
+    newest_first = Window.partitionBy(key).orderBy(F.desc("date"), *ties)
+    two = dated.withColumn("_place", F.row_number().over(newest_first)).where("_place <= 2")
+    derived = ratio_change(F.max_by("close", -F.col("_place")), F.max(F.when(F.col("_place") == 2, F.col("close"))))
+    stored = F.max_by(clean_close(F.col("ret_1d")), -F.col("_place")) if "ret_1d" in dated.columns else derived
+    last_price = two.groupBy(F.col(key).alias("ticker")).agg(
+        F.struct(F.max("date").alias("date"), F.max_by("close", -F.col("_place")).alias("close"), stored.alias("ret_1d")).alias("p"))
     last_feat = (
         features.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
         .groupBy("ticker")
@@ -129,3 +135,16 @@ def features_recent(features: DataFrame, k: int = 10) -> DataFrame:
 def prices_preview(facts: DataFrame, k: int = 5) -> DataFrame:
     """The first k fact rows by symbol then date (NULLs last)."""
     return facts.orderBy(F.col("symbol").asc_nulls_last(), F.col("date").asc_nulls_last()).limit(k)
+
+
+def first_returns(prices: DataFrame, k: int = 5) -> DataFrame:
+    """The first k rows of a price table by symbol then date, with their returns.
+
+    The row before each of them in its series is among them as well, so returns are derived after the
+    cut and the table is neither shuffled nor sorted as a whole.
+    """
+    known = prices.withColumn("close", clean_close(F.col("close")))
+    order = [F.col(c).asc_nulls_last() for c in ("symbol", "date", *TIEBREAK) if c in known.columns]
+    first = known.orderBy(*order).limit(k)
+    return first.withColumn("ret_1d", simple_return(F.col("close"), series_window(first))).select(
+        "symbol", "date", "close", "volume", "ret_1d").orderBy(*order[:3])

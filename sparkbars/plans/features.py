@@ -89,9 +89,7 @@ def keyed_copy(stored: DataFrame, path: str) -> KeyedTable:
     A refresh works on this copy, so readers of the stored table see it whole
     until they are pointed to the refreshed one.
     """
-    table = KeyedTable(stored.sparkSession, path)
-    table.upsert(stored)
-    return table
+    return KeyedTable(stored.sparkSession, path).fill(stored)
 
 
 def refresh_from_facts(facts: DataFrame, table: KeyedTable, views_dir: str) -> DashboardViews:

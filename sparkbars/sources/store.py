@@ -108,6 +108,23 @@ class KeyedTable:
             .parquet(path)
         )
 
+    def fill(self, rows: DataFrame) -> "KeyedTable":
+        """Create the table with its first rows, which are written once.
+
+        A NULL or repeated key raises ``KeyViolation`` and leaves no table.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.ensure()
+        try:
+            first = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            self._write(self._with_partitions(first), self.path, "append")
+            require_unique_keys(self._stored(), self.keys)
+        except BaseException:
+            remove_own_path(self.spark, self.path)
+            raise
+        return self
+
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge the batch into the table and return the table as read afterwards.
 

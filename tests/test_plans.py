@@ -45,6 +45,21 @@ def test_ticker_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,NTLGH)]" in plan
 
 
+def test_a_preview_sorts_no_more_than_its_rows(spark):
+    plan = plan_text(entrypoints.prices_preview(spark, data_dir("sf0.01")))
+    assert plan.index("Window") < plan.index("TakeOrderedAndProject(limit=5") and "rangepartitioning" not in plan
+
+
+def test_a_chart_reads_only_its_ticker(spark):
+    plan = plan_text(entrypoints.ticker_series(spark, data_dir("sf0.01"), "NTLGH"))
+    assert "EqualTo(symbol,NTLGH)" in plan and "EqualTo(ticker,NTLGH)" in plan
+
+
+def test_market_snapshot_shuffles_the_last_rows_only(spark):
+    plan = plan_text(entrypoints.market_snapshot(spark, data_dir("sf0.01")))
+    assert re.search(r"Exchange hashpartitioning\(symbol[^\n]*\n[^\n]*WindowGroupLimit \[symbol[^\n]*2, Partial", plan)
+
+
 def test_snapshot_scan_reads_only_needed_columns(spark):
     lines = read_table(spark, data_dir("sf0.01"), "snapshot_lines")
     plan = plan_text(snap.current_lines(lines).select("file_name"))

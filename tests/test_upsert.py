@@ -50,6 +50,19 @@ def test_keyed_table_upsert_is_idempotent(spark):
     assert as_dict(table.read()) == first
 
 
+def test_first_rows_are_written_once(spark):
+    folder = tempfile.mkdtemp(prefix="sparkbars-test-")
+    rows = feats(spark, [(day(1), "k1", 5.0), (day(2), "k2", 6.0)])
+    table = KeyedTable(spark, f"{folder}/features").fill(rows)
+    assert as_dict(table.read()) == as_dict(rows)
+    with pytest.raises(FileExistsError):
+        table.fill(rows)
+    with pytest.raises(KeyViolation):
+        KeyedTable(spark, f"{folder}/bad").fill(rows.union(rows))
+    assert not KeyedTable(spark, f"{folder}/bad").exists()
+    assert table.upsert(feats(spark, [(day(2), "k2", 7.0)])).count() == 2
+
+
 def test_bucket_count_stays_with_the_table(spark):
     path = tempfile.mkdtemp(prefix="sparkbars-test-") + "/features"
     batch = feats(spark, [(day(n), f"k{n}", float(n)) for n in range(1, 9)])
