@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.byte_bpe import decode_texts, encode_texts
+from sparkbars.llm.byte_bpe import encode_texts
 from sparkbars.llm.decontamination import contaminated
 from sparkbars.llm.exact_dedup import exact_duplicates
 from sparkbars.llm.near_duplicates import near_duplicates
@@ -59,8 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to the same text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_texts(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
-    return decoded.select(
+    coded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks, decode=True)
+    return coded.select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"))
 

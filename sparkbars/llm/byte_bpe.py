@@ -15,8 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
@@ -27,9 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unicode white space; Python's own \s has four more characters.
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Distinct pieces whose ids one Python worker remembers.
-REMEMBERED_PIECES = 500_000
-# Characters of text that are held as pieces together; a longer text is taken alone.
+# Distinct pieces, and characters in them, whose ids one Python worker remembers.
+REMEMBERED_PIECES, REMEMBERED_CHARACTERS = 400_000, 8_000_000
+# Bytes of text that are encoded together; a longer text is taken alone.
 SPLIT_AT_ONCE = 1_000_000
 
 
@@ -74,7 +77,7 @@ class PieceCodes(dict):
 
     def __init__(self, tokenizer: Tokenizer, lengths: np.ndarray):
         """``lengths`` has the number of bytes of each token."""
-        self.tokenizer, self.lengths = tokenizer, lengths
+        self.tokenizer, self.lengths, self.characters = tokenizer, lengths, 0
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one text, and cut its ids where the pieces' bytes end.
@@ -82,7 +85,8 @@ class PieceCodes(dict):
         Pieces without a leading space follow a line feed, which stays a token of its own there.
         """
         parts = [part for piece in pieces for part in ((piece,) if piece[0] == " " else ("\n", piece))]
-        ids = np.array(self.tokenizer.encode("".join(parts), add_special_tokens=False).ids, dtype="<u4")
+        [encoded] = self.tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part.encode()) for part in parts])) + 1
         packed, start = ids.tobytes(), 0
         for part, end in zip(parts, (4 * ends).tolist(), strict=True):
@@ -91,20 +95,6 @@ class PieceCodes(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        encoded: list[bytes] = []
-        part: list[str] = []
-        size = 0
-        for text in texts:
-            if part and size + len(text) > SPLIT_AT_ONCE:
-                encoded += self._encode_together(part)
-                part, size = [], 0
-            part.append(text)
-            size += len(text)
-        return encoded + self._encode_together(part)
-
-    def _encode_together(self, texts: list[str]) -> list[bytes]:
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
         split = [_PIECE.findall(text) for text in texts]
         new = list({piece for pieces in split for piece in pieces if piece not in self})
         blank = [piece for piece in new if not piece.strip(_SPACE)]
@@ -113,7 +103,12 @@ class PieceCodes(dict):
         words = [piece for piece in new if piece not in self]
         for first in range(0, len(words), 10_000):
             self.learn(words[first:first + 10_000])
-        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
+        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
+        self.characters += sum(map(len, new))
+        if len(self) > REMEMBERED_PIECES or self.characters > REMEMBERED_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        return packed
 
 
 @cache
@@ -148,33 +143,58 @@ def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     return tokens
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, offsets: bool = False) -> DataFrame:
+def _parts(texts: pa.Array) -> Iterator[slice]:
+    """Slices of a batch with at most ``SPLIT_AT_ONCE`` bytes of text each, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    first, held = 0, 0
+    for row, size in enumerate(sizes.tolist()):
+        if row > first and held + size > SPLIT_AT_ONCE:
+            yield slice(first, row)
+            first, held = row, 0
+        held += size
+    yield slice(first, len(texts))
+
+
+def _span_lists(texts: list[str], ids: list[bytes], lengths: np.ndarray) -> pa.Array:
+    spans = [character_spans(text, packed, lengths) for text, packed in zip(texts, ids, strict=True)]
+    starts, ends = np.concatenate([np.empty((0, 2), np.int64), *spans]).astype(np.int32).T
+    offsets = np.concatenate([[0], np.cumsum([len(rows) for rows in spans])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(starts), pa.array(ends)], ["start", "end"]))
+
+
+def encode_texts(docs: DataFrame, ranks_file: str, offsets: bool = False, decode: bool = False) -> DataFrame:
     """``docs`` (text, ...) with its columns and ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
-    With ``offsets``, ``token_spans`` has the characters each token covers.
+    With ``offsets``, ``token_spans`` has the characters each token covers.  With ``decode``, ``decoded`` has the
+    bytes that the ids stand for, as ``decode_texts`` gives them, from the same pass.
     Every text is encoded whole, special strings as ordinary text; NULL and
     empty texts have no tokens.  A column named like a result is replaced.
     """
     ranks = read_ranks(ranks_file)
     lengths = np.array([len(token) for token in token_bytes(ranks)], dtype=np.int64)
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_of(ranks).to_str())
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = worker_codes(model.value, lengths.tobytes())
-        for texts in batches:
-            yield pd.Series(codes.encode(texts.tolist()), dtype=object)
-
-    text = F.coalesce(docs["text"], F.lit(""))
-    encoded = docs.withColumn("token_ids", encode(text))
-    if not offsets:
-        return encoded
-    @F.pandas_udf("array<struct<start: int, end: int>>")
-    def spans(texts: pd.Series, ids: pd.Series) -> pd.Series:
-        each = (character_spans(text, packed, lengths).tolist() for text, packed in zip(texts, ids, strict=True))
-        return pd.Series([[{"start": a, "end": b} for a, b in rows] for rows in each])
-
-    return encoded.withColumn("token_spans", spans(text, "token_ids"))
+    model = docs.sparkSession.sparkContext.broadcast((tokenizer_of(ranks).to_str(), token_bytes(ranks)))
+    span = StructType().add("start", "integer").add("end", "integer")
+    results = {"token_ids": BinaryType()} | ({"token_spans": ArrayType(span)} if offsets else {}) | (
+        {"decoded": BinaryType()} if decode else {})
+    kept = docs.drop(*results)
+    schema = StructType([*kept.schema, *(StructField(name, kind) for name, kind in results.items())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, tokens = model.value
+        codes = worker_codes(tokenizer, lengths.tobytes())
+        for batch in batches:
+            for part in _parts(batch.column("text")) if len(batch) else ():
+                rows = batch.slice(part.start, part.stop - part.start)
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                ids = codes.encode(texts)
+                columns = [*rows.columns, pa.array(ids, pa.binary())]
+                if offsets:
+                    columns.append(_span_lists(texts, ids, lengths))
+                if decode:
+                    columns.append(pa.array([decode_ids(packed, tokens) for packed in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:

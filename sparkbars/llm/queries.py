@@ -60,9 +60,10 @@ def document_byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks).drop("text"), ranks)
-    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.encode_texts(docs, ranks, offsets=True, decode=True)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+                        F.xxhash64("token_spans").alias("spans_hash"))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,3 +66,17 @@ def test_byte_tokens_of_odd_rows_with_character_spans(spark):
         for token, (start, end) in zip(ids, row["token_spans"], strict=True):
             assert encoding.decode_single_token_bytes(token) in text[start:end].encode()
     assert byte_bpe.decode_texts(byte_bpe.encode_texts(no_docs(spark), RANKS), RANKS).count() == 0
+    together = byte_bpe.encode_texts(docs, RANKS, decode=True)
+    assert together.columns == [c for c in docs.columns if c != "token_ids"] + ["token_ids", "decoded"]
+    assert sorted(bytes(r["decoded"]) for r in together.collect()) == sorted(bytes(r["decoded"]) for r in rows)
+
+
+def test_forgetting_pieces_changes_no_ids(monkeypatch):
+    ranks = byte_bpe.read_ranks(RANKS)
+    lengths = np.array([len(token) for token in byte_bpe.token_bytes(ranks)])
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_CHARACTERS", 10)
+    codes = byte_bpe.PieceCodes(byte_bpe.tokenizer_of(ranks), lengths)
+    texts = [text or "" for text in ODD_TEXTS]
+    for _ in range(2):
+        found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in codes.encode(texts)]
+        assert found == [library_encoding().encode_ordinary(text) for text in texts] and not codes
