@@ -30,8 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unicode white space; Python's own \s has four more characters.
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Distinct pieces, and characters in them, whose ids one Python worker remembers.
-REMEMBERED_PIECES, REMEMBERED_CHARACTERS = 400_000, 8_000_000
+# Distinct pieces, and characters in them, whose ids one Python worker remembers; as many older ones are kept beside them.
+REMEMBERED_PIECES, REMEMBERED_CHARACTERS = 700_000, 14_000_000
+# Tokens that are decoded at once.
+DECODED_AT_ONCE = 1 << 20
 # Bytes of text that are encoded together; a longer text is taken alone.
 SPLIT_AT_ONCE = 1_000_000
 
@@ -73,11 +75,15 @@ def tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 class PieceCodes(dict):
-    """Packed token ids (little-endian, 32 bits) of text pieces already met."""
+    """Packed token ids (little-endian, 32 bits) of text pieces already met.
+
+    When too many are held they become the older ones, which are forgotten next time unless they are met again.
+    """
 
     def __init__(self, tokenizer: Tokenizer, lengths: np.ndarray):
         """``lengths`` has the number of bytes of each token."""
         self.tokenizer, self.lengths, self.characters = tokenizer, lengths, 0
+        self.older: dict[str, bytes] = {}
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one text, and cut its ids where the pieces' bytes end.
@@ -96,7 +102,10 @@ class PieceCodes(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [_PIECE.findall(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self})
+        missing = {piece for piece in set().union(*split) if piece not in self}
+        self.characters += sum(map(len, missing))
+        self.update((piece, self.older[piece]) for piece in missing & self.older.keys())
+        new = list(missing - self.older.keys())
         blank = [piece for piece in new if not piece.strip(_SPACE)]
         for piece, encoded in zip(blank, self.tokenizer.encode_batch(blank, add_special_tokens=False), strict=True):
             self[piece] = np.array(encoded.ids, dtype="<u4").tobytes()
@@ -104,8 +113,8 @@ class PieceCodes(dict):
         for first in range(0, len(words), 10_000):
             self.learn(words[first:first + 10_000])
         packed = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
-        self.characters += sum(map(len, new))
         if len(self) > REMEMBERED_PIECES or self.characters > REMEMBERED_CHARACTERS:
+            self.older = dict(self) if self.characters <= 2 * REMEMBERED_CHARACTERS else {}
             self.clear()
             self.characters = 0
         return packed
@@ -123,16 +132,36 @@ def character_spans(text: str, ids: bytes, lengths: np.ndarray) -> np.ndarray:
     ``lengths`` has each token's bytes.  Tokens that share a split character
     both span it.
     """
+    ends = np.cumsum(lengths[np.frombuffer(ids, dtype="<u4")])
+    if not len(ends):
+        return np.empty((0, 2), np.int64)
+    starts = np.concatenate([[0], ends[:-1]])
+    if text.isascii():
+        return np.stack([starts, ends], axis=1)
     raw = np.frombuffer(text.encode(), dtype=np.uint8)
     character = np.cumsum((raw & 0xC0) != 0x80) - 1
-    ends = np.cumsum(lengths[np.frombuffer(ids, dtype="<u4")])
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.intp) if len(ends) else ends.astype(np.intp)
-    return np.stack([character[starts], character[ends - 1] + 1], axis=1) if len(ends) else np.empty((0, 2), np.int64)
+    return np.stack([character[starts], character[ends - 1] + 1], axis=1)
+
+
+class TokenTable:
+    """The bytes of all tokens in one array, from which packed ids are decoded."""
 
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array([len(token) for token in tokens], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
-def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
-    """The bytes that packed token ids stand for."""
-    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed token ids stand for."""
+        ids, parts = np.frombuffer(packed, dtype="<u4"), []
+        for first in range(0, len(ids), DECODED_AT_ONCE):
+            some = ids[first: first + DECODED_AT_ONCE]
+            lengths = self.lengths[some]
+            ends = np.cumsum(lengths)
+            # Where each byte lies in the table: its token's start, and on from there.
+            at = np.arange(ends[-1]) + np.repeat(self.starts[some] - ends + lengths, lengths)
+            parts.append(self.letters[at].tobytes())
+        return b"".join(parts)
 
 
 def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
@@ -181,6 +210,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, offsets: bool = False, decode
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, tokens = model.value
+        table = TokenTable(tokens)
         codes = worker_codes(tokenizer, lengths.tobytes())
         for batch in batches:
             for part in _parts(batch.column("text")) if len(batch) else ():
@@ -191,7 +221,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, offsets: bool = False, decode
                 if offsets:
                     columns.append(_span_lists(texts, ids, lengths))
                 if decode:
-                    columns.append(pa.array([decode_ids(packed, tokens) for packed in ids], pa.binary()))
+                    columns.append(pa.array(map(table.decode, ids), pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return kept.mapInArrow(encode, schema)
@@ -203,6 +233,7 @@ def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([decode_ids(packed, tokens.value) for packed in ids], dtype=object)
+        table = TokenTable(tokens.value)
+        return pd.Series([table.decode(packed) for packed in ids], dtype=object)
 
     return encoded.withColumn("decoded", decode("token_ids"))
