@@ -85,8 +85,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forty shards by document key, and where each document goes with a forty-first."""
-    placed = sharding.place_in_shards(
-        _table(spark, base_dir, "documents"), sharding.ShardTree(40), sharding.ShardTree(41))
+    placed = sharding.place_in_shards(_table(spark, base_dir, "documents"), sharding.ShardTree(40))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
