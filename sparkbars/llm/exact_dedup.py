@@ -1,21 +1,24 @@
 """Exact duplicates by a tree merge of digest runs.
 
 Every input partition yields one run: its distinct digests, each with the
-smallest identifier and the number of rows.  Runs are merged ``fan_in`` at a
-time by grouped aggregation, round after round, until one remains.  A digest that a third of all
-rows share is one entry per run from the first step on, so no task ever
+smallest identifier and the number of rows.  In each round, ``fan_in`` runs at a
+time are merged in the order of their digests, until one run remains.  Runs are
+cut into ranges of digests, so no task holds a whole one.  A digest that a third of
+all rows share is one entry per run from the first step on, so no task ever
 receives a group of copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.llm.scratch import saved
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Runs are cut by so many leading hexadecimal digits of a digest: 4096 ranges.
+RANGE_DIGITS = 3
 
 
 def normalised(text: Column) -> Column:
@@ -28,21 +31,20 @@ def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
 
     Entries are one text only if digest and the independent ``check`` hash both agree.
     """
-    key = ["run", "digest", "check"]
-
-    def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
-            F.min_by("keep_row", "keep_order").alias("keep_row"),
-            F.min("keep_id").alias("keep_id"),
-            F.min("keep_order").alias("keep_order"),
-            F.sum("group_size").alias("group_size"),
-        )
-
-    merged = combined(entries)
+    key = ["run", "range", "digest", "check"]
+    merged = entries.withColumn("range", F.substring("digest", 1, RANGE_DIGITS)).groupBy(*key).agg(
+        F.min_by("keep_row", "keep_order").alias("keep_row"), F.min("keep_id").alias("keep_id"),
+        F.min("keep_order").alias("keep_order"), F.sum("group_size").alias("group_size"))
+    # Each task sorts its range of the runs that meet, so equal digests lie side by side, one of each run at most.
+    side_by_side = Window.partitionBy(*key).orderBy("keep_order", F.col("keep_id").asc_nulls_last(), "keep_row")
+    all_of_them = side_by_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while runs > 1:
-        merged = combined(merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")))
+        met = merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("run", "range")
+        merged = met.withColumns({
+            "place": F.row_number().over(side_by_side), "group_size": F.sum("group_size").over(all_of_them),
+        }).where("place = 1").drop("place")
         runs = -(-runs // fan_in)
-    return merged.drop("run", "keep_order")
+    return merged.drop("run", "range", "keep_order")
 
 
 def exact_duplicates(docs: DataFrame, carry: tuple[str, ...] = (), fan_in: int = 16) -> DataFrame:
