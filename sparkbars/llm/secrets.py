@@ -34,6 +34,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# Matches that are placed together.
+BLOCK_MATCHES = 256
 FOUND = "found array<struct<start: int, rule: int, end: int>>"
 
 
@@ -46,13 +48,14 @@ def rule_spans(text: Column, number: int, rule: Rule) -> Column:
 
     The text between matches comes from splitting at the same pattern, so a
     match starts where the lengths of all parts and matches before it end.
+    Matches are placed in blocks first and blocks in the text then, so that no
+    long list is copied for each match.
     """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    span = "struct<start: int, rule: int, end: int>"
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start: int, rule: int, end: int>>")
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
@@ -61,8 +64,20 @@ def rule_spans(text: Column, number: int, rule: Rule) -> Column:
         found = F.coalesce(F.length(piece["value"]) >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(found, F.concat(done["spans"], here)).otherwise(done["spans"]).alias("spans"))
 
-    spans = F.aggregate(pieces, state, step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{span}>"))
+    def next_block(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + done["at"]).alias("start"), span["rule"].alias("rule"), (span["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    def placed(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(every), F.lit(BLOCK_MATCHES))
+        blocks = F.transform(starts, lambda start: F.aggregate(
+            F.slice(every, start, F.lit(BLOCK_MATCHES)), F.struct(F.lit(0).alias("at"), no_spans.alias("spans")), step))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start: int, rule: int, end: int>>>").alias("blocks"))
+        return F.aggregate(blocks, first, next_block, lambda done: F.flatten(done["blocks"]))
+
+    # As the only element of an array, the pieces are made once and not for every block.
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(pieces), placed)[0]).otherwise(no_spans)
 
 
 def scan_text(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -44,6 +44,14 @@ def test_made_up_credentials(spark):
     assert {r["doc_id"]: r["spans"] for r in found} == {i: listed(spans_of(t or "")) for i, t in enumerate(texts)}
 
 
+def test_many_matches_in_one_text(spark):
+    # Made up for the test: more matches than are placed together, with other text between them.
+    text = "".join(f"é{'-' * (n % 7)} token={n:06d}{'x' * (n % 5)} " for n in range(40_000)) + "token=abc"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_secrets(docs, scratch_path(spark, "ledger")).select(span_list("found").alias("spans")).first()
+    assert found["spans"] == listed(spans_of(text))
+
+
 def test_ledger_scans_only_unseen_content(spark):
     path = scratch_path(spark, "ledger")
     docs = odd_docs(spark)
