@@ -28,6 +28,8 @@ from sparkbars.llm.scratch import saved
 LEAST_REVISITED_BYTES = 1000
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+# Frames that one task reads back in a large archive.
+FRAMES_AT_ONCE = 256
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 
 INDEX = ("page_id long, bundle string, frame int, frame_start long, frame_bytes long, record_start long, "
@@ -205,7 +207,9 @@ def read_archive(folder: str, index: DataFrame) -> DataFrame:
                 yield pd.DataFrame(records).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     frames = index.select("bundle", "frame_start", "frame_bytes").distinct()
-    return frames.mapInPandas(read, RECORD)
+    # The index is small and would be read by one task, but the frames that it names are the whole archive.
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), frames.count() // FRAMES_AT_ONCE)
+    return frames.repartition(tasks, "bundle", "frame_start").mapInPandas(read, RECORD)
 
 
 def read_page(folder: str, entry: dict) -> dict:
