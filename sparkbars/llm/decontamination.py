@@ -9,8 +9,7 @@ were reordered or spread out.  Running hashes of five words find the seeds.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +27,9 @@ LEAST_COVERAGE = 0.6
 BLOCK_CHARACTERS = 16_000_000
 
 FOUND = "doc_id long, item_id long, coverage double, tiled_words int, item_words int, tiles array<struct<doc: int, item: int, words: int>>"
+# An odd number and its inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PUNCTUATION = bytes(code for code in range(33, 127) if not chr(code).isalnum())
 
@@ -38,37 +40,70 @@ def plain_words(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def greedy_tiles(seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Non-overlapping common runs, longest first, as (document word, item word, number of words).
+class RunHashes:
+    """Hashes of a text's runs of successive words, for any length of run, by Karp and Rabin's running sums."""
 
-    ``seeds`` are the pairs of places where ``LEAST_RUN`` words agree.  Seeds
-    that follow each other in both texts form one maximal run.  A run that
-    meets earlier tiles is cut down to its free parts, which wait their turn.
+    def __init__(self, words: np.ndarray):
+        powers = np.cumprod(np.full(len(words), _BASE, dtype=np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+        self.back = np.cumprod(np.full(len(words), _INVERSE, dtype=np.uint64))
+
+    def of(self, length: int) -> np.ndarray:
+        sums = self.sums[length:] - self.sums[:-length]
+        return sums * self.back[:len(sums)]
+
+
+def greedy_tiles(doc: np.ndarray, item: np.ndarray) -> list[tuple[int, int, int]]:
+    """Non-overlapping common runs of two texts, longest first, as (document word, item word, number of words).
+
+    Texts are arrays of word hashes.  A text with a common run of some length
+    has common runs of all shorter ones, so halving finds the longest that is
+    still free.  All runs of that length are marked before the next search, so
+    repeated words cost no more than others.
     """
-    runs, known = [], set(seeds)
-    for doc, item in sorted(known):
-        if (doc - 1, item - 1) not in known:
-            length = LEAST_RUN
-            while (doc + length - LEAST_RUN + 1, item + length - LEAST_RUN + 1) in known:
-                length += 1
-            runs.append((-length, item, doc))
-    heapq.heapify(runs)
-    tiles, doc_taken, item_taken = [], set(), set()
-    while runs:
-        length, item, doc = heapq.heappop(runs)
-        free = [doc + i not in doc_taken and item + i not in item_taken for i in range(-length)]
-        if all(free):
-            tiles.append((doc, item, -length))
-            doc_taken.update(range(doc, doc - length))
-            item_taken.update(range(item, item - length))
-            continue
-        start = 0
-        for end, is_free in enumerate([*free, False]):
-            if not is_free:
-                if end - start >= LEAST_RUN:
-                    heapq.heappush(runs, (start - end, item + start, doc + start))
-                start = end + 1
-    return tiles
+    if min(len(doc), len(item)) < LEAST_RUN:
+        return []
+    hashes = RunHashes(doc), RunHashes(item)
+    seeds = [each.of(LEAST_RUN) for each in hashes]
+    # No tile can lie outside the seeds that both texts have.
+    free = [_covered(np.isin(seeds[0], seeds[1])), _covered(np.isin(seeds[1], seeds[0]))]
+
+    def free_runs(text: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+        taken = np.concatenate([[0], np.cumsum(~free[text])])
+        starts = np.flatnonzero(taken[length:] == taken[:-length])
+        return starts, hashes[text].of(length)[starts]
+
+    tiles, longest = [], min(len(doc), len(item))
+    while True:
+        least = LEAST_RUN - 1
+        while least < longest:
+            length = (least + longest + 1) // 2
+            if np.isin(free_runs(1, length)[1], free_runs(0, length)[1]).any():
+                least = length
+            else:
+                longest = length - 1
+        if longest < LEAST_RUN:
+            return tiles
+        places = defaultdict(deque)
+        for start, run in zip(*map(np.ndarray.tolist, free_runs(0, longest)), strict=True):
+            places[run].append(start)
+        for start, run in zip(*map(np.ndarray.tolist, free_runs(1, longest)), strict=True):
+            waiting = places.get(run)
+            # Tiles of this length that overlap a run of the same length cover one of its ends.
+            while waiting and not (free[0][waiting[0]] and free[0][waiting[0] + longest - 1]):
+                waiting.popleft()
+            if waiting and free[1][start]:
+                tiles.append((waiting[0], start, longest))
+                free[0][waiting[0]:waiting[0] + longest] = free[1][start:start + longest] = False
+        longest -= 1
+
+
+def _covered(seeds: np.ndarray) -> np.ndarray:
+    """Which words the marked ones of a text's seeds cover."""
+    words = np.zeros(len(seeds) + LEAST_RUN - 1, dtype=bool)
+    for offset in range(LEAST_RUN):
+        words[offset:offset + len(seeds)] |= seeds
+    return words
 
 
 class TestItems:
@@ -77,11 +112,10 @@ class TestItems:
     __test__ = False
 
     def __init__(self, items: list[tuple[int, str]]):
-        words = [plain_words(text) for _, text in items]
+        self.words = [plain_words(text) for _, text in items]
         self.ids = [item_id for item_id, _ in items]
-        self.lengths = [len(each) for each in words]
-        long = [n for n, each in enumerate(words) if len(each) >= LEAST_RUN]
-        hashes = [window_hashes(words[n], LEAST_RUN) for n in long]
+        long = [n for n, each in enumerate(self.words) if len(each) >= LEAST_RUN]
+        hashes = [window_hashes(self.words[n], LEAST_RUN) for n in long]
         seeds = np.concatenate([*hashes, np.empty(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
@@ -89,19 +123,21 @@ class TestItems:
         self.place = np.concatenate([*map(np.arange, map(len, hashes)), np.empty(0, np.int64)]).astype(np.int64)[order]
 
     def tile(self, text: str) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-        """Items that share seeds with a text, and their tiles."""
+        """Items that seeds of a text cover well enough, and their tiles."""
         words = plain_words(text)
         if len(words) < LEAST_RUN or not len(self.seeds):
             return
-        windows = window_hashes(words, LEAST_RUN)
-        first = np.searchsorted(self.seeds, windows)
-        hits = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == windows)
+        seeds = np.unique(window_hashes(words, LEAST_RUN))
+        first, last = np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, side="right")
         shared = defaultdict(list)
-        for at in hits.tolist():
-            for entry in range(first[at], np.searchsorted(self.seeds, windows[at], side="right")):
-                shared[int(self.item[entry])].append((at, int(self.place[entry])))
-        for item, seeds in shared.items():
-            yield item, greedy_tiles(seeds)
+        for hit in np.flatnonzero(first < last).tolist():
+            for entry in range(first[hit], last[hit]):
+                shared[int(self.item[entry])].append(self.place[entry])
+        for item, places in shared.items():
+            marked = np.zeros(len(self.words[item]) - LEAST_RUN + 1, dtype=bool)
+            marked[places] = True
+            if _covered(marked).sum() >= LEAST_COVERAGE * len(self.words[item]):
+                yield item, greedy_tiles(words, self.words[item])
 
 
 def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -140,7 +176,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, carry: tuple[str, ...] =
                 pairs = []
                 for doc_id, text, *carried in rows.itertuples(index=False):
                     for item, tiles in items.tile(text):
-                        tiled, words = sum(n for _, _, n in tiles), items.lengths[item]
+                        tiled, words = sum(n for _, _, n in tiles), len(items.words[item])
                         if tiled >= LEAST_COVERAGE * words:
                             spans = [{"doc": d, "item": i, "words": n} for d, i, n in tiles]
                             pairs.append((doc_id, items.ids[item], tiled / words, tiled, words, spans, *carried))

@@ -1,6 +1,9 @@
 import random
+import re
 
-from sparkbars.llm.decontamination import LEAST_RUN, contaminated, greedy_tiles
+import numpy as np
+
+from sparkbars.llm.decontamination import LEAST_COVERAGE, LEAST_RUN, contaminated, greedy_tiles
 from sparkbars.llm.queries import benchmark_leaks
 from tests.llm.corpus import base, each_scale, no_docs, odd_docs, table
 
@@ -36,8 +39,37 @@ def test_tiles_follow_the_definition():
     for _ in range(60):
         item = [rng.randrange(3) for _ in range(rng.randrange(5, 40))]
         doc = item[10:] + [9] + item[:14] + [rng.randrange(3) for _ in range(20)]
-        seeds = [(d, i) for d in range(len(doc) - 4) for i in range(len(item) - 4) if doc[d:d + 5] == item[i:i + 5]]
-        assert [n for _, _, n in greedy_tiles(seeds)] == slow_tiles(doc, item)
+        tiles = greedy_tiles(np.array(doc, np.uint64), np.array(item, np.uint64))
+        assert [n for _, _, n in tiles] == slow_tiles(doc, item)
+        assert all(doc[d:d + n] == item[i:i + n] for d, i, n in tiles)
+
+
+def slow_coverage(text, item):
+    """Share of an item's words in tiles, by the definition."""
+    doc, item = ([word for word in re.sub(r"[!-/:-@\[-`{-~]", "", each.lower()).split()] for each in (text, item))
+    return sum(slow_tiles(doc, item)) / len(item)
+
+
+def test_pairs_equal_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    items = [" ".join(rng.choices("abcdefgh", k=rng.randrange(5, 30))) for _ in range(12)]
+    texts = []
+    for _ in range(40):
+        words = rng.choice(items).split()
+        cut = rng.randrange(len(words))
+        texts.append(" ".join([*words[cut:], "X,", *words[:cut], *rng.choices("abcdefgh", k=10)]))
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if slow_coverage(text, item) >= LEAST_COVERAGE}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert len(expected) > 20
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, bench).collect()} == expected
+
+
+def test_long_texts_of_repeated_words(spark):
+    docs = spark.createDataFrame([(0, "again " * 50_000), (1, "now and then " * 20_000)], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, "again " * 3000), (6, "then now and " * 1000)], "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["tiled_words"], len(r["tiles"])) for r in contaminated(docs, bench).collect()]
+    assert sorted(found) == [(0, 5, 3000, 1), (1, 6, 3000, 1)]
 
 
 def test_reordered_passage_is_caught_and_others_are_not(spark):
