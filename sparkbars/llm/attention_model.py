@@ -1,10 +1,10 @@
 """A small causal self-attention language model over subword ids, trained and run in numpy.
 
 Subwords fall into classes: frequent ones have a class of their own, the others
-are grouped by the company they keep.  The model gives a distribution over the
-next class from the last subword and from attention over the window before it;
-inside a class, a subword has its share of the class's uses.  So every text has
-a proper probability.
+are grouped by the company they keep.  The model predicts a group of classes and
+then the class inside it, both from the last subword and from attention over the
+window before it; inside a class, a subword has its share of the class's uses.  So
+every text has a proper probability.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 
 CLASSES, OWN_CLASS, WIDTH = 256, 176, 32
+GROUPS = 16
+MEMBERS = CLASSES // GROUPS
 # A window has CONTEXT subwords to look back on and then SCORED ones that it scores; windows overlap by the context.
 CONTEXT, SCORED = 32, 32
 END = CLASSES - 1
 PADDING = -1
-LEAST_STEPS = 500
+# Windows in one training step, and the fewest steps over all.
+BATCH, LEAST_STEPS = 64, 500
 
 # Given a row and a column for each subword and, last, the end of a text, adds up how often one follows
 # another: the first's row, the second's column.  Negative rows and columns are left out.
@@ -53,35 +56,50 @@ class AttentionModel:
         total = np.einsum("ijk->ij", attention)[..., None]
         return {"query": query, "key": key, "value": value, "attention": attention, "total": total, "seen": attention @ value / total}
 
-    def score(self, texts: list[np.ndarray], at_once: int = 16) -> np.ndarray:
+    def class_logs(self, seen: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Log probability of each ``wanted`` class after the ``last`` one; ``wanted`` must be in order."""
+        w, every, group = self.weights, np.arange(len(wanted)), wanted // MEMBERS
+        logits = seen @ w["out_group"]
+        chosen = logits[every, group] + w["after_group"][last, group] + w["after"][last, wanted]
+        # exp(a + b) summed is a scalar product of exp(a), which is the same for all texts, and exp(b).
+        scale = np.einsum("ij,ij->i", np.exp(logits, out=logits), self.odds_group.take(last, axis=0))
+        bounds = np.searchsorted(wanted, np.arange(0, CLASSES + 1, MEMBERS))
+        for members, odds, first, end in zip(self.out_by_group, self.odds_by_group, bounds[:-1], bounds[1:], strict=True):
+            logits = seen[first:end] @ members
+            chosen[first:end] += logits[every[:end - first], wanted[first:end] % MEMBERS]
+            scale[first:end] *= np.einsum("ij,ij->i", np.exp(logits, out=logits), odds.take(last[first:end], axis=0))
+        return chosen - np.log(scale)
+
+    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """The log10 probability of each text, given as an array of subword ids; its end counts as a subword."""
+        w = self.weights
+        self.odds_group = np.exp(w["after_group"])
+        self.odds_by_group = np.exp(w["after"]).reshape(CLASSES, GROUPS, MEMBERS).transpose(1, 0, 2).copy()
+        self.out_by_group = w["out"].reshape(WIDTH, GROUPS, MEMBERS).transpose(1, 0, 2).copy()
         windows = [windows_of(self.class_of[ids]) for ids in texts]
         inputs, targets = (np.concatenate(each) for each in zip(*windows, strict=True))
-        owner = np.repeat(np.arange(len(texts)), [len(each) for each, _ in windows])
+        owner = np.repeat(np.arange(len(texts)), [len(each) * SCORED for each, _ in windows])
         total = np.array([np.log(self.share[ids]).sum() for ids in texts])
-        after, odds_after = self.weights["after"], np.exp(self.weights["after"])
         for first in range(0, len(inputs), at_once):
-            part = slice(first, first + at_once)
-            last, wanted = inputs[part, CONTEXT:].ravel(), targets[part].ravel()
-            logits = self.attend(inputs[part])["seen"].reshape(-1, WIDTH) @ self.weights["out"]
-            chosen = logits[np.arange(len(wanted)), wanted] + after[last, wanted]
-            # exp(a + b) summed over the classes is a scalar product of exp(a), which is the same for all texts, and exp(b).
-            scale = np.einsum("ij,ij->i", np.exp(logits, out=logits), odds_after.take(last, axis=0))
-            logs = np.where(wanted == PADDING, 0, chosen - np.log(scale)).reshape(-1, SCORED)
-            total += np.bincount(owner[part], logs.sum(axis=1, dtype=np.float64), len(texts))
+            part = inputs[first:first + at_once]
+            wanted = targets[first:first + at_once].ravel()
+            order = np.argsort(wanted.astype(np.int16), kind="stable")[(wanted == PADDING).sum():]
+            seen = self.attend(part)["seen"].reshape(-1, WIDTH)[order]
+            logs = self.class_logs(seen, part[:, CONTEXT:].ravel()[order], wanted[order])
+            total += np.bincount(owner[first * SCORED + order], logs, len(texts))
         return total / np.log(10)
 
 
-def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows_of(classes: np.ndarray, end: int = END) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows of input classes and the classes to predict, each of which is in one window only.
 
-    Ends of text fill the context before a text.
+    Ends of text fill the context before a text.  With their own ``end``, subword ids can take the place of classes.
     """
     count = len(classes) // SCORED + 1
-    inputs = np.full(CONTEXT + count * SCORED, END, dtype=np.int64)
+    inputs = np.full(CONTEXT + count * SCORED, end, dtype=np.int64)
     inputs[CONTEXT + 1:CONTEXT + 1 + len(classes)] = classes
     targets = np.full(count * SCORED, PADDING, dtype=np.int64)
-    targets[:len(classes)], targets[len(classes)] = classes, END
+    targets[:len(classes)], targets[len(classes)] = classes, end
     views = np.lib.stride_tricks.sliding_window_view(inputs, CONTEXT + SCORED)[::SCORED]
     return views, targets.reshape(count, SCORED)
 
@@ -134,59 +152,78 @@ def subword_classes(tally: Tally, vocabulary: int, rng: np.random.Generator) ->
     return class_of, smoothed / np.bincount(class_of, smoothed, CLASSES)[class_of]
 
 
-def train(texts: list[np.ndarray], vocabulary: int, steps: int | None = None, batch: int = 64, seed: int = 7,
-          tally: Tally | None = None) -> AttentionModel:
-    """Fit the model to texts of subword ids, by Adam on windows drawn at random.
-
-    Classes, shares and the odds after the last subword come from ``tally``,
-    which may cover more texts.  Unless given, there are as many steps as it
-    takes to draw each window once on average, and ``LEAST_STEPS`` at least.
-    """
+def untrained(tally: Tally, vocabulary: int, seed: int = 7) -> AttentionModel:
+    """A model that knows the classes, their shares and what follows the last subword, but has random attention."""
     rng = np.random.default_rng(seed)
-    tally = tally or tally_of(texts, vocabulary)
     class_of, share = subword_classes(tally, vocabulary, rng)
-    windows = [windows_of(class_of[ids]) for ids in texts] or [windows_of(np.empty(0, np.int64))]
-    # Small integers, as the windows of all texts are held at once.
-    inputs, targets = (np.concatenate([part.astype(np.int16) for part in each]) for each in zip(*windows, strict=True))
-    steps = steps or max(LEAST_STEPS, len(inputs) // batch)
     with_end = np.append(class_of, END)
     pairs = tally(with_end, with_end)
+    pairs = np.pad(pairs, [(0, CLASSES - size) for size in pairs.shape])
     alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    after = np.log((pairs + 20 * alone) / (pairs.sum(axis=1, keepdims=True) + 20))
+    after = (pairs + 20 * alone) / (pairs.sum(axis=1, keepdims=True) + 20)
+    groups = after.reshape(CLASSES, GROUPS, MEMBERS).sum(axis=2)
     sizes = {"query": (CLASSES, WIDTH), "key": (CLASSES, WIDTH), "value": (CLASSES, WIDTH), "out": (WIDTH, CLASSES),
-             "query_at": (SCORED, WIDTH), "key_at": (CONTEXT + SCORED, WIDTH)}
+             "out_group": (WIDTH, GROUPS), "query_at": (SCORED, WIDTH), "key_at": (CONTEXT + SCORED, WIDTH)}
     weights = {name: rng.normal(0, 0.05, size).astype("f4") for name, size in sizes.items()}
-    weights["after"] = after.astype("f4")
-    model = AttentionModel(class_of, share, weights)
-    mean = {name: np.zeros_like(value) for name, value in weights.items()}
-    square = {name: np.zeros_like(value) for name, value in weights.items()}
+    weights["after"] = np.log(after / np.repeat(groups, MEMBERS, axis=1)).astype("f4")
+    weights["after_group"] = np.log(groups).astype("f4")
+    return AttentionModel(class_of, share, weights)
+
+
+def learn(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, steps: int, begun: float = 0, done: float = 1) -> None:
+    """Improve the attention weights by Adam on windows, all of which are used before one is used again.
+
+    The rate falls towards the end of the training, of which this call covers the part from ``begun`` to ``done``.
+    """
+    rng, weights = np.random.default_rng(len(inputs)), model.weights
+    mean, square, waiting = {}, {}, np.empty(0, np.int64)
     for step in range(1, steps + 1):
-        drawn = rng.integers(0, len(inputs), batch)
-        rate = 0.01 * min(1, step / 50, 2 * (1 - step / (steps + 1)))
+        while len(waiting) < BATCH:
+            waiting = np.append(waiting, rng.permutation(len(inputs)))
+        drawn, waiting = waiting[:BATCH], waiting[BATCH:]
+        rate = 0.01 * min(1, step / 20, 2 * (1 - begun - (done - begun) * step / (steps + 1)))
         for name, slope in gradients(model, inputs[drawn].astype(np.int64), targets[drawn].astype(np.int64)).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope**2 - square[name])
+            mean[name] = 0.9 * mean.get(name, 0) + 0.1 * slope
+            square[name] = 0.99 * square.get(name, 0) + 0.01 * slope**2
             weights[name] -= (rate * (mean[name] / (1 - 0.9**step))
                               / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)).astype("f4")
+
+
+def train(texts: list[np.ndarray], vocabulary: int, steps: int | None = None) -> AttentionModel:
+    """Fit a model to texts of subword ids that fit into memory, by all of their windows."""
+    model = untrained(tally_of(texts, vocabulary), vocabulary)
+    windows = [windows_of(model.class_of[ids]) for ids in texts] or [windows_of(np.empty(0, np.int64))]
+    inputs, targets = (np.concatenate(each) for each in zip(*windows, strict=True))
+    learn(model, inputs, targets, steps or max(LEAST_STEPS, len(inputs) // BATCH))
     return model
 
 
 def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean log loss over the scored places of some windows."""
     w, run = model.weights, model.attend(inputs)
-    last = inputs[:, CONTEXT:]
-    logits = run["seen"] @ w["out"] + w["after"][last]
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
-    rows, places = np.nonzero(targets != PADDING)
-    error[rows, places, targets[rows, places]] -= 1
-    error *= (targets != PADDING)[..., None] / np.float32(max(1, len(rows)))
-    flat = error.reshape(-1, CLASSES)
-    seen = (flat @ w["out"].T).reshape(run["seen"].shape)
+    places = np.flatnonzero(targets.ravel() != PADDING)
+    last, wanted = inputs[:, CONTEXT:].ravel()[places], targets.ravel()[places]
+    seen, group = run["seen"].reshape(-1, WIDTH)[places], wanted // MEMBERS
+
+    def error(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        odds /= odds.sum(axis=1, keepdims=True)
+        odds[np.arange(len(right)), right] -= 1
+        return odds / np.float32(max(1, len(right)))
+
+    of_group = error(seen @ w["out_group"] + w["after_group"][last], group)
+    members = group[:, None] * MEMBERS + np.arange(MEMBERS)
+    inside = error(np.take_along_axis(seen @ w["out"], members, axis=1) + w["after"][last[:, None], members], wanted % MEMBERS)
+    of_class = np.zeros((len(places), CLASSES), dtype="f4")
+    np.put_along_axis(of_class, members, inside, axis=1)
+
+    slopes = np.zeros((targets.size, WIDTH), dtype="f4")
+    slopes[places] = of_group @ w["out_group"].T + of_class @ w["out"].T
+    slopes = slopes.reshape(run["seen"].shape)
     attention = run["attention"] / run["total"]
-    scores = seen @ run["value"].transpose(0, 2, 1)
+    scores = slopes @ run["value"].transpose(0, 2, 1)
     scores = attention * (scores - (scores * attention).sum(axis=2, keepdims=True))
-    query, key, value = scores @ run["key"], scores.transpose(0, 2, 1) @ run["query"], attention.transpose(0, 2, 1) @ seen
+    query, key, value = scores @ run["key"], scores.transpose(0, 2, 1) @ run["query"], attention.transpose(0, 2, 1) @ slopes
 
     def gathered(slopes: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Slopes of table rows: the sum over all places that used the row."""
@@ -194,7 +231,7 @@ def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) ->
         return used @ slopes.reshape(-1, slopes.shape[-1])
 
     return {
-        "out": run["seen"].reshape(-1, WIDTH).T @ flat, "after": gathered(error, last),
-        "query": gathered(query, last), "key": gathered(key, inputs), "value": gathered(value, inputs),
+        "out": seen.T @ of_class, "out_group": seen.T @ of_group,
+        "query": gathered(query, inputs[:, CONTEXT:]), "key": gathered(key, inputs), "value": gathered(value, inputs),
         "query_at": query.sum(axis=0), "key_at": key.sum(axis=0),
     }

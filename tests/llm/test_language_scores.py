@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkbars.llm import attention_model, language_scores
-from sparkbars.llm.attention_model import CLASSES, CONTEXT, PADDING, SCORED, gradients, train, windows_of
+from sparkbars.llm.attention_model import CLASSES, CONTEXT, GROUPS, PADDING, SCORED, gradients, train, windows_of
 from sparkbars.llm.byte_bpe import read_ranks, tokenizer_of
-from sparkbars.llm.language_scores import SubwordIds, fit_model, score_texts, words_of
+from sparkbars.llm.language_scores import SubwordIds, counted, fit_model, score_texts, words_of
 from sparkbars.llm.queries import document_language_scores
+from sparkbars.llm.scratch import saved
 from tests.llm.corpus import base, each_scale, no_docs, odd_docs, table
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -44,21 +45,29 @@ def test_attention_and_context_help_on_held_out_texts(spark):
     model, held_out = train(ids[100:], vocabulary), ids[:100]
     full = model.score(held_out).sum()
     model.weights["out"] *= 0
+    model.weights["out_group"] *= 0
     last_subword_only = model.score(held_out).sum()
     counts = np.bincount(np.concatenate(ids[100:]), minlength=vocabulary) + 0.02
     no_context = sum(np.log10(counts[each] / counts.sum()).sum() for each in held_out)
     assert full > 0.95 * last_subword_only > 0.95 * no_context
 
 
-def test_subwords_outside_the_sample_are_learned(spark, monkeypatch):
-    monkeypatch.setattr(language_scores, "LEAST_TRAINING_TEXTS", 1)
-    monkeypatch.setattr(language_scores, "TRAINING_TEXTS_BY_ROOT", 1)
+def test_model_trained_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_scores, "TASK_WINDOWS", 300)
     ranks = read_ranks(RANKS)
     subwords, vocabulary = SubwordIds(ranks), max(ranks.values()) + 1
     docs = spark.read.parquet(f"{base('sf0.01')}/documents.parquet").where("text is not null").select("doc_id", "text")
     ids = [subwords.of(words_of(row["text"])).astype(np.int64) for row in docs.collect()]
-    found, whole = fit_model(docs, spark.sparkContext.broadcast(subwords), vocabulary), train(ids, vocabulary, steps=1)
+    counts = saved(counted(docs, spark.sparkContext.broadcast(subwords), vocabulary), "counted")
+    assert counts.where("window is not null").count() == len(ids)
+    found, whole = fit_model(counts, vocabulary), train(ids, vocabulary, steps=1)
+    # Subwords and their successions come from all texts, wherever the windows were drawn.
     assert (found.class_of == whole.class_of).all() and np.allclose(found.share, whole.share)
+    assert np.allclose(found.weights["after"], whole.weights["after"])
+    with_attention = found.score(ids).sum()
+    found.weights["out"] *= 0
+    found.weights["out_group"] *= 0
+    assert with_attention > found.score(ids).sum()
 
 
 def test_subwords_of_words_are_those_of_the_text():
@@ -87,11 +96,18 @@ def test_model_is_a_distribution_and_slopes_are_right():
     inputs, targets = windows_of(model.class_of[texts[0]])
 
     def loss():
-        logits = (model.attend(inputs)["seen"] @ model.weights["out"] + model.weights["after"][inputs[:, CONTEXT:]]).astype(float)
-        logs = logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+        seen, last = model.attend(inputs)["seen"], inputs[:, CONTEXT:]
+        groups = (seen @ model.weights["out_group"] + model.weights["after_group"][last]).astype(float)
+        groups -= np.log(np.exp(groups).sum(axis=2, keepdims=True))
+        inside = (seen @ model.weights["out"] + model.weights["after"][last]).astype(float).reshape(*last.shape, GROUPS, -1)
+        inside -= np.log(np.exp(inside).sum(axis=3, keepdims=True))
+        logs = (groups[..., None] + inside).reshape(*last.shape, CLASSES)
         rows, places = np.nonzero(targets != PADDING)
         return -logs[rows, places, targets[rows, places]].mean()
 
+    expected = np.log(model.share[texts[0]]).sum() - loss() * (len(texts[0]) + 1)
+    assert abs(model.score([texts[0]])[0] * np.log(10) - expected) < 1e-3
+
     for name, slopes in gradients(model, inputs, targets).items():
         at = np.unravel_index(np.abs(slopes).argmax(), slopes.shape)
         before, weight = model.weights[name][at], model.weights[name]
