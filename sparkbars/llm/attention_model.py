@@ -225,13 +225,12 @@ def gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) ->
     scores = attention * (scores - (scores * attention).sum(axis=2, keepdims=True))
     query, key, value = scores @ run["key"], scores.transpose(0, 2, 1) @ run["query"], attention.transpose(0, 2, 1) @ slopes
 
-    def gathered(slopes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Slopes of table rows: the sum over all places that used the row."""
-        used = (classes.reshape(1, -1) == np.arange(CLASSES)[:, None]).astype("f4")
-        return used @ slopes.reshape(-1, slopes.shape[-1])
-
+    # Slopes of a table's row are summed over all places that used the row, for three tables at once.
+    used = (inputs.astype(np.int16).reshape(1, -1) == np.arange(CLASSES, dtype=np.int16)[:, None]).astype("f4")
+    of_places = np.zeros((*inputs.shape, 3 * WIDTH), dtype="f4")
+    of_places[..., :WIDTH], of_places[..., WIDTH:2 * WIDTH], of_places[:, CONTEXT:, 2 * WIDTH:] = key, value, query
+    of_keys, of_values, of_queries = np.split(used @ of_places.reshape(-1, 3 * WIDTH), 3, axis=1)
     return {
-        "out": seen.T @ of_class, "out_group": seen.T @ of_group,
-        "query": gathered(query, inputs[:, CONTEXT:]), "key": gathered(key, inputs), "value": gathered(value, inputs),
+        "out": seen.T @ of_class, "out_group": seen.T @ of_group, "query": of_queries, "key": of_keys, "value": of_values,
         "query_at": query.sum(axis=0), "key_at": key.sum(axis=0),
     }
