@@ -15,6 +15,8 @@ from sparkbars.operators import features as feat_ops
 from sparkbars.operators import quality as dq
 from sparkbars.operators import returns as ret_ops
 from sparkbars.operators import serving, signals
+from sparkbars.operators.backfill import backfill_plan as plan_backfill
+from sparkbars.operators.peers import ticker_peers as closest_peers
 from sparkbars.plans import features as feat_plans
 from sparkbars.plans.cycle import run_daily_cycle
 from sparkbars.plans.dashboard import publish_dashboard, refresh_dashboard
@@ -195,6 +197,10 @@ def ticker_freshness(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     return dq.ticker_freshness(_bars(spark, base_dir), as_of)
 
 
+def backfill_plan(spark, base_dir):
+    return plan_backfill(_bars(spark, base_dir))
+
+
 def quality_run(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     """Checks over the fact table when one exists, else the raw price table."""
     return write_quality_report(
@@ -219,9 +225,22 @@ def signal_ic(spark, base_dir):
 
 def return_forecast(spark, base_dir):
     """Forecasts by monthly models, which are written as a table of their own."""
+    return signals.return_forecast(*_forecast_models(spark, base_dir))
+
+
+def _forecast_models(spark, base_dir):
     rows = signals.with_next_return(_features(spark, base_dir), _facts(spark, base_dir))
-    models = written(signals.monthly_models(rows), new_folder(spark, "forecast-models"))
-    return signals.return_forecast(rows, models)
+    return rows, written(signals.monthly_models(rows), new_folder(spark, "forecast-models"))
+
+
+def signal_backtest(spark, base_dir):
+    """Daily long-short portfolios of the stored features and of the forecasts, whose weights are written as a table."""
+    rows = signals.with_forecast(*_forecast_models(spark, base_dir))
+    return signals.signal_backtest(written(signals.signal_weights(rows), new_folder(spark, "signal-weights")))
+
+
+def ticker_peers(spark, base_dir):
+    return closest_peers(_facts(spark, base_dir))
 
 
 # --- serving -----------------------------------------------------------------
@@ -307,6 +326,14 @@ def adjusted_history(spark, base_dir):
     return snap.adjusted_history(_lines(spark, base_dir))
 
 
+def adjustment_events(spark, base_dir):
+    return snap.adjustment_events(_lines(spark, base_dir))
+
+
+def point_in_time_features(spark, base_dir):
+    return snap.point_in_time_features(_lines(spark, base_dir))
+
+
 def snapshot_revisions(spark, base_dir):
     return snap.snapshot_revisions(_lines(spark, base_dir))
 

@@ -199,3 +199,24 @@ def features_daily(
         F.col("momentum").alias(f"momentum_{momentum_lookback}d"),
         F.col("vol").alias("vol_21d"),
     )
+
+
+def newest_features(bars: DataFrame, *series: str) -> DataFrame:
+    """The last row of every short series with its rsi_14, momentum_10d and vol_21d; all other columns stay.
+
+    ``series`` names the columns that identify one.  Meant for series that fit in a window each,
+    with one row per date and no missing close, where the exponential mean is never needed.
+    """
+    w = Window.partitionBy(*series).orderBy("date")
+    change = F.col("close") - F.lag("close").over(w)
+    steps = bars.withColumns({
+        "_gain": F.greatest(change, F.lit(0.0)), "_loss": F.greatest(-change, F.lit(0.0)),
+        "_ret": ratio_change(F.col("close"), F.lag("close").over(w)), "_last": F.lead("date").over(w).isNull()})
+    # ``greatest`` skips NULL, so the first row's missing change is put back.
+    known = F.col("_ret").isNotNull()
+    gain, loss = (full_rows_mean(F.when(known, F.col(c)), w, RSI_PERIOD) for c in ("_gain", "_loss"))
+    return steps.withColumns({
+        "rsi_14": _rsi_value(gain, loss),
+        "momentum_10d": ratio_change(F.col("close"), F.lag("close", MOMENTUM_LOOKBACK).over(w)),
+        "vol_21d": full_rows_stddev(F.col("_ret"), w, VOL_WINDOW),
+    }).where("_last").drop("_gain", "_loss", "_ret", "_last")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars.functions.cells import first_failing_column, line_is_valid, parsed_date, typed_cells
+from sparkbars.operators.features import newest_features
 
 CELLS = ("date", "open", "high", "low", "close", "volume", "symbol")
 # The run date ends the file's name, or the name of the folder that holds its one part.
@@ -121,9 +122,8 @@ def adjusted_history(lines: DataFrame) -> DataFrame:
     later one of all files' neighbours, so the pairs are found by aggregation, without a join.
     """
     typed = numbered_lines(lines).where(line_is_valid()).select("file_no", "line_no", *typed_cells())
-    bars = typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull() & (F.col("close") > 0))
     # One exchange serves both steps inside a file and symbol, which hold no more rows than a file has dates.
-    in_file = bars.repartition("file_no", "symbol").groupBy("file_no", "symbol", "date").agg(
+    in_file = usable_bars(typed).repartition("file_no", "symbol").groupBy("file_no", "symbol", "date").agg(
         F.max_by("close", "line_no").alias("close"))
     before = Window.partitionBy("file_no", "symbol").orderBy("date")
     pairs = in_file.withColumn("before", F.lag("date").over(before)).withColumn(
@@ -144,6 +144,59 @@ def adjusted_history(lines: DataFrame) -> DataFrame:
                          (F.col("ratio") - 1).alias("ret_1d"))
 
 
+def usable_bars(typed: DataFrame) -> DataFrame:
+    """Typed bars with a date, a symbol and a positive close."""
+    return typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull() & (F.col("close") > 0))
+
+
+def adjustment_events(lines: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Dividends and splits, recovered from the way each symbol's successive snapshots restate its history.
+
+    Returns symbol, prev_run_date, run_date, shared_dates, price_factor and volume_factor for every two
+    neighbouring run dates of a symbol between which its prices were rescaled by more than ``tolerance``.
+    The factors are medians over the dates that both hold, so single revised bars do not move them: a
+    two-for-one split gives 0.5 and 2, a dividend of one percent 0.99 and 1.
+
+    Each bar meets its successor in a window over one (symbol, date), which holds one row per run
+    date.  A pair of run dates counts only if the symbol has no run date between them.
+    """
+    typed = numbered_lines(lines).where(line_is_valid()).select("file_no", "run_date", "line_no", *typed_cells())
+    in_file = usable_bars(typed).groupBy("run_date", "file_no", "symbol", "date").agg(
+        F.max_by("close", "line_no").alias("close"), F.max_by("volume", "line_no").alias("volume"))
+    bars = in_file.groupBy("run_date", "symbol", "date").agg(
+        F.max_by("close", "file_no").alias("close"), F.max_by("volume", "file_no").alias("volume"))
+    runs = Window.partitionBy("symbol", "date").orderBy("run_date")
+    pairs = bars.where(F.col("run_date").isNotNull()).select(
+        "symbol", F.col("run_date").alias("prev_run_date"), F.lead("run_date").over(runs).alias("run_date"),
+        (F.lead("close").over(runs) / F.col("close")).alias("price"),
+        F.when((F.col("volume") > 0) & (F.lead("volume").over(runs) > 0), F.lead("volume").over(runs) / F.col("volume")).alias("volume"))
+    # Run dates without a successor on some date stay, so that every run date of a symbol is known below.
+    factors = pairs.groupBy("symbol", "prev_run_date", "run_date").agg(
+        F.count(F.lit(1)).alias("shared_dates"), F.median("price").alias("price_factor"), F.median("volume").alias("volume_factor"))
+    later = Window.partitionBy("symbol").orderBy(F.unix_date("prev_run_date")).rangeBetween(1, Window.unboundedFollowing)
+    return factors.withColumn("next_run", F.min("prev_run_date").over(later)).where(
+        (F.col("run_date") == F.col("next_run")) & (F.abs(F.col("price_factor") - 1) > tolerance)).drop("next_run")
+
+
+def point_in_time_features(lines: DataFrame) -> DataFrame:
+    """Each snapshot's newest features per symbol, from that file alone, with the return that followed.
+
+    Returns file_name, symbol, date, known_at, close, rsi_14, momentum_10d, vol_21d and next_ret_1d, one row
+    per file and symbol for the last date that the file holds.  ``known_at`` is when the file landed.  A
+    model trained on these rows sees nothing that was not known then; only ``next_ret_1d``, its
+    target, comes from the whole history.  Features are NULL where the file holds too few dates.
+    """
+    typed = usable_bars(type_lines(current_lines(lines)))
+    # One exchange serves all steps inside a file and symbol, which hold no more rows than a file has dates.
+    bars = typed.repartition("file_name", "symbol").groupBy("file_name", "symbol", "date").agg(
+        F.max("landed_at").alias("known_at"), F.max_by("close", "line_no").alias("close"))
+    newest = newest_features(bars, "file_name", "symbol")
+    series = Window.partitionBy("symbol").orderBy("date")
+    following = adjusted_history(lines).select("symbol", "date", F.lead("ret_1d").over(series).alias("next_ret_1d"))
+    return newest.join(following, ["symbol", "date"], "left").select(
+        "file_name", "symbol", "date", "known_at", "close", "rsi_14", "momentum_10d", "vol_21d", "next_ret_1d")
+
+
 def snapshot_revisions(lines: DataFrame) -> DataFrame:
     """(symbol, date) keys whose close differs between snapshot lines."""
     typed = raw_prices_typed(lines).where(
