@@ -1,13 +1,11 @@
 """Keeping the feature table current as price rows arrive.
 
-Each micro-batch of price rows is stored (in its own ``batch_id`` partition,
-sorted by symbol), then every series it touches is recomputed over all of its
-stored rows (read with the batch's symbol list pushed into the scan) and
-upserted into the keyed feature table, which rewrites only the partitions of
-those instruments.  A late row therefore updates the
-later rows whose windows include it, and the final table equals a full
-build over all rows, whatever the arrival order.  Replaying a batch rewrites
-the same partition and upserts the same values.
+Each micro-batch of price rows is stored in its own ``batch_id`` partition.  The series it touches
+are then computed over all of their stored rows, and the features from each series' earliest
+arrived date on are upserted into the keyed feature table.  A batch of new days thus rewrites only the
+newest partitions of its instruments, while a late row also updates the later rows whose windows
+include it.  The final table equals a full build over all rows, whatever the arrival order.
+Replaying a batch rewrites the same partition and upserts the same values.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkbars.plans.features import computed_features
 from sparkbars.sources.store import KeyedTable, path_exists
+from sparkbars.sources.tables import FEATURE_SCHEMA
 from sparkbars.streaming.lines import write_batch_partition
 
 PRICE_SCHEMA = T.StructType(
@@ -47,13 +46,9 @@ class FeatureStreamUpsert:
         self.price_store = price_store.rstrip("/")
         self.table = table
 
-    def prices(self, symbols: list | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.price_store):
-            return self.spark.createDataFrame([], PRICE_SCHEMA)
-        df = self.spark.read.parquet(self.price_store).drop("batch_id")
-        if symbols is not None:
-            df = df.where(F.col("symbol").isin(symbols))
-        return df
+    def prices(self) -> DataFrame:
+        """Every stored price row, with the batch that brought it."""
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.price_store)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
@@ -61,12 +56,16 @@ class FeatureStreamUpsert:
         if not path_exists(self.spark, self.price_store):
             return
         # Read back from the batch's own stored partition, not the landed files again.
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.price_store).where(F.col("batch_id") == batch_id)
-        touched = stored.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol").distinct()
-        # Bounded by the batch: the instruments among its rows.
-        symbols = [r["symbol"] for r in touched.collect()]
-        if symbols:
-            self.table.upsert(computed_features(self.prices(symbols)))
+        arrived = self.prices().where(
+            (F.col("batch_id") == batch_id) & F.col("symbol").isNotNull() & F.col("date").isNotNull())
+        touched = arrived.groupBy("symbol").agg(F.min("date").alias("since"))
+        if touched.isEmpty():
+            return
+        series = self.prices().drop("batch_id").join(touched, "symbol", "left_semi")
+        # A row never changes the features of earlier dates, so those stay as they are stored.
+        changed = computed_features(series).join(touched.withColumnRenamed("symbol", "ticker"), "ticker").where(
+            F.col("date") >= F.col("since"))
+        self.table.upsert(changed.select(*FEATURE_SCHEMA.fieldNames()))
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         self.table.ensure()

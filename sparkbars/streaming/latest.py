@@ -1,14 +1,16 @@
 """Each ticker's latest bar, kept current as snapshot files land.
 
-After every micro-batch the latest bar is recomputed for the affected symbols
-only: those on any version of the files the batch lands (a new version can
-drop a symbol or a day).  Their stored lines are read with the symbol list
-pushed into the scan, so a batch reads the history of its own symbols, not
-the whole store.
+A micro-batch is merged with the stored bars: the newest of its lines takes a symbol's place if it
+ranks above the stored one, so a batch reads its own lines and one stored row per symbol.
+
+A file that lands again replaces its earlier version, whose lines no longer count.  If a stored
+bar came from that version and the new one has nothing as recent, the bar is lost, and
+only then is the stored history read again, for the symbols concerned.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,62 +31,96 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("volume", T.LongType()),
     ]
 )
-# The schema is given on reading: a batch without valid lines writes no file.
-UPDATE_SCHEMA = T.StructType([*LATEST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+# Of two lines of a symbol, the one that is greater in these columns, in order, holds its latest bar.
+RANK_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+    ]
+)
+RANK = RANK_SCHEMA.fieldNames()
+STATE = [*RANK, *[c for c in LATEST_SCHEMA.fieldNames() if c not in ("symbol", "date")]]
+# The schema is given on reading: a batch without changes writes no file.
+UPDATE_SCHEMA = T.StructType([*LATEST_SCHEMA.fields, *RANK_SCHEMA.fields[1:], T.StructField("batch_id", T.LongType())])
+# Every so many batches the whole table is written, so that no batch reads more updates than that.
+BATCHES_PER_FULL_COPY = 50
 
 
-def latest_bar_per_symbol(lines: DataFrame) -> DataFrame:
-    """From typed current lines: per symbol its greatest date and that day's chosen bar.
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """Per symbol the line that holds its latest bar, with the columns that rank it.
 
-    The bar of a (symbol, date) comes from the file with the latest run date,
-    then the later landing, the greater file name and the greater line.  Both
-    steps are map-side-combined ``max_by`` aggregates.
+    It has the greatest date; of a date's lines it comes from the file with the latest run date, then
+    the later landing, the greater file name and the greater line.
     """
     rows = lines.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
-    rank = F.struct(F.col("date"), run_date(F.col("file_name")).alias("rd"), "landed_at", "file_name", "line_no")
-    values = F.struct("date", "open", "high", "low", "close", "volume")
-    best = rows.groupBy("symbol").agg(F.max_by(values, rank).alias("v"))
-    return best.select("symbol", "v.date", "v.open", "v.high", "v.low", "v.close", "v.volume")
+    ranked = rows.withColumn("run_date", run_date(F.col("file_name")))
+    return ranked.groupBy("symbol").agg(F.max(F.struct(*STATE)).alias("v")).select("symbol", "v.*")
+
+
+def latest_bar_per_symbol(lines: DataFrame) -> DataFrame:
+    """From typed current lines: per symbol its greatest date and that day's chosen bar."""
+    return newest_lines(lines).select(*LATEST_SCHEMA.fieldNames())
 
 
 class LatestBars:
     """The per-symbol latest-bar table, kept as an append-only log of updates.
 
-    Each micro-batch writes, into its own ``batch_id`` partition, one row per
-    affected symbol: the fresh latest bar, or a row with NULL date when the
-    symbol no longer has a current line.  The table is the newest update per
-    symbol.  Nothing is ever overwritten outside the batch's own partition, so
-    a replayed batch is harmless and a crash never loses other symbols.
+    Each micro-batch writes, into its own ``batch_id`` partition, one row per symbol whose latest
+    bar it changes, or a row with NULL date when the symbol no longer has a current line.  The
+    table is the newest update per symbol.  Nothing is ever overwritten outside the batch's own
+    partition, so a replayed batch is harmless and a crash never loses other symbols.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batches_per_full_copy: int = BATCHES_PER_FULL_COPY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = LineStore(spark, f"{self.root}/store")
         self.updates_path = f"{self.root}/latest_updates"
+        self.batches_per_full_copy = batches_per_full_copy
 
-    def table(self) -> DataFrame:
+    def _newest_updates(self, first: int = 0, before: int | None = None) -> DataFrame:
+        """The newest update per symbol from the batches ``first`` up to ``before``."""
         if not path_exists(self.spark, self.updates_path):
-            return self.spark.createDataFrame([], LATEST_SCHEMA)
-        updates = self.spark.read.schema(UPDATE_SCHEMA).parquet(self.updates_path)
-        newest = updates.groupBy("symbol").agg(
-            F.max_by(F.struct(*[c for c in LATEST_SCHEMA.fieldNames() if c != "symbol"]), "batch_id").alias("v")
-        )
-        return newest.where(F.col("v.date").isNotNull()).select("symbol", "v.*")
+            return self.spark.createDataFrame([], UPDATE_SCHEMA).drop("batch_id")
+        updates = self.spark.read.schema(UPDATE_SCHEMA).parquet(self.updates_path).where(F.col("batch_id") >= first)
+        if before is not None:
+            updates = updates.where(F.col("batch_id") < before)
+        newest = updates.groupBy("symbol").agg(F.max_by(F.struct(*STATE), "batch_id").alias("v"))
+        return newest.select("symbol", "v.*")
+
+    def table(self) -> DataFrame:
+        return self._newest_updates().where(F.col("date").isNotNull()).select(*LATEST_SCHEMA.fieldNames())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store.append(batch, batch_id)
-        # The batch's files come back from its small versions partition, so
-        # the raw lines are read once, by the append.
-        relanded = self.store.files_of_batch(batch_id)
-        affected = self.store.symbols_of_files(relanded).where(F.col("symbol").isNotNull())
-        # Bounded by the batch: the symbols on its files' versions.
-        symbols = [r["symbol"] for r in affected.collect()]
-        current = self.store.current_lines(symbols)
-        fresh = latest_bar_per_symbol(current)
-        wanted = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
-        update = wanted.join(fresh, "symbol", "left").select(*LATEST_SCHEMA.fieldNames())
-        write_batch_partition(update, self.updates_path, batch_id)
+        versions = self.store.current_versions()
+        version = ["file_name", "landed_at"]
+        arrived = newest_lines(self.store.lines_of_batch(batch_id).join(versions, version, "left_semi"))
+        every = self.batches_per_full_copy
+        stored = self._newest_updates(max(0, batch_id - 1) // every * every, batch_id)
+
+        known = stored.join(versions.withColumn("current", F.lit(True)), version, "left").select(
+            "symbol", F.struct(*STATE).alias("old"), F.coalesce("current", F.col("date").isNull()).alias("holds"))
+        both = known.join(arrived.select("symbol", F.struct(*STATE).alias("new")), "symbol", "full")
+        rank_old, rank_new = (F.struct(*[F.col(f"{side}.{c}") for c in RANK]) for side in ("old", "new"))
+        wins = F.col("new").isNotNull() & (F.col("old").isNull() | (rank_new >= rank_old))
+        # At most one row per symbol; kept, as the writes below read it more than once.
+        merged = both.select("symbol", "old", "new", wins.alias("wins"), (~wins & ~F.col("holds")).alias("lost")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            update = merged.where("wins").select("symbol", "new.*")
+            if batch_id % every == 0:
+                update = update.unionByName(merged.where("not wins and not lost").select("symbol", "old.*"))
+            lost = merged.where("lost").select("symbol")
+            if not lost.isEmpty():
+                history = self.store.current_lines().join(lost, "symbol", "left_semi")
+                update = update.unionByName(lost.join(newest_lines(history), "symbol", "left"))
+            write_batch_partition(update, self.updates_path, batch_id)
+        finally:
+            merged.unpersist()
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

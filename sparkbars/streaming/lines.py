@@ -88,27 +88,18 @@ class LineStore:
         versions = self.spark.read.parquet(self.versions_path)
         return versions.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
-    def lines(self, symbols: list | None = None) -> DataFrame:
-        """Stored typed lines, optionally only those of the given symbols (pushed into the scan)."""
+    def lines(self) -> DataFrame:
+        """Stored typed lines of all file versions, with the batch that stored them."""
         # The schema is given, so a store without any valid line yet reads as empty.
-        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path).drop("batch_id")
-        if symbols is not None:
-            df = df.where(F.col("symbol").isin(symbols))
-        return df
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path)
 
-    def files_of_batch(self, batch_id: int) -> DataFrame:
-        """file_name of every file version one stored micro-batch landed (its versions partition)."""
-        versions = self.spark.read.parquet(self.versions_path)
-        return versions.where(F.col("batch_id") == batch_id).select("file_name").distinct()
-
-    def symbols_of_files(self, file_names: DataFrame) -> DataFrame:
-        """Symbols on any stored version of the given files (from the small versions table)."""
-        versions = self.spark.read.parquet(self.versions_path).join(file_names, "file_name", "left_semi")
-        return versions.select(F.explode("symbols").alias("symbol")).distinct()
+    def lines_of_batch(self, batch_id: int) -> DataFrame:
+        """Typed valid lines that one micro-batch stored (its own partition)."""
+        return self.lines().where(F.col("batch_id") == batch_id)
 
-    def current_lines(self, symbols: list | None = None) -> DataFrame:
+    def current_lines(self) -> DataFrame:
         """Typed valid lines of current file versions."""
-        return self.lines(symbols).join(self.current_versions(), ["file_name", "landed_at"], "left_semi")
+        return self.lines().drop("batch_id").join(self.current_versions(), ["file_name", "landed_at"], "left_semi")
 
     def raw_table(self) -> DataFrame:
         """The raw price table: file_name, line_no and the typed cells of current lines."""

@@ -1,6 +1,7 @@
 """Streaming jobs: restarts, replays, re-landed files and arrival order."""
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from sparkbars.sources import snapshots as snap
 from sparkbars.sources.store import KeyedTable
 from sparkbars.sources.tables import FEATURE_SCHEMA
 from sparkbars.streaming.features import FeatureStreamUpsert, price_stream
-from sparkbars.streaming.latest import LatestBars
+from sparkbars.streaming.latest import LatestBars, latest_bar_per_symbol
 from sparkbars.streaming.lines import LINE_SCHEMA, LineStore
 from sparkbars.streaming.snapshots import line_stream, start_snapshot_ingest
 from tests.frames import bars, weekdays
@@ -88,6 +89,29 @@ def test_latest_bar_follows_relanded_file(spark):
     assert got == {"AAA": ("2024-01-10", 10.6), "BBB": ("2024-01-11", 11.0)}
 
 
+def test_latest_bar_is_merged_from_any_order_of_landings(spark):
+    rng = random.Random(11)
+    landed = []
+    for version in range(7):  # made-up files, most of which land more than once
+        run = rng.randint(10, 14)
+        name = f"landing/{rng.choice('ab')}/equity_prices_202401{run}.csv"
+        at = dt.datetime(2024, 1, run, 8, version, tzinfo=UTC)
+        symbols = rng.sample(["aaa", "bbb", "ccc", "ddd"], rng.randint(1, 3))
+        landed.append([line(name, at, i, f"2024-01-{rng.randint(5, run):02}", f"{version}.{i}", s) for i, s in enumerate(symbols, 1)])
+    rng.shuffle(landed)
+    # The newest file lands again without any of its bars.
+    name, at = max((rows[0] for rows in landed), key=lambda r: r[1])[:2]
+    landed.append([line(name, at + dt.timedelta(hours=1), 1, "2024-01-02", "0.5")])
+    job = LatestBars(spark, tempfile.mkdtemp(prefix="sparkbars-stream-"), batches_per_full_copy=3)
+    for i, rows in enumerate(landed):
+        job.process(spark.createDataFrame(rows, LINE_SCHEMA), i)
+        if i == 4:
+            job.process(spark.createDataFrame(rows, LINE_SCHEMA), i)  # a replay
+        so_far = spark.createDataFrame([r for part in landed[: i + 1] for r in part], LINE_SCHEMA)
+        expected = latest_bar_per_symbol(snap.type_lines(snap.current_lines(so_far)))
+        assert sorted(map(tuple, job.table().collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_feature_stream_matches_batch_build_in_any_order(spark):
     root = tempfile.mkdtemp(prefix="sparkbars-stream-")
     days = weekdays(40)
