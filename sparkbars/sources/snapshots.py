@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from sparkbars.functions.cells import first_failing_column, line_is_valid, parsed_date, typed_cells
 from sparkbars.operators.features import newest_features
+from sparkbars.session import dealt
 
 CELLS = ("date", "open", "high", "low", "close", "volume", "symbol")
 # The run date ends the file's name, or the name of the folder that holds its one part.
@@ -36,12 +37,12 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest landed version of each file name.
 
-    The latest landing per file is a small aggregate; the lines meet it in a
-    semi join, which adaptive execution turns into a broadcast when the
-    aggregate is small and splits when one file holds many lines.
+    The latest landing per file is a small aggregate, which each task keeps as
+    a hash table for its files; so the lines are not sorted, and adaptive
+    execution can split a file that holds many of them.
     """
     latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, ["file_name", "landed_at"], "left_semi")
+    return lines.join(latest.hint("shuffle_hash"), ["file_name", "landed_at"], "left_semi")
 
 
 def csv_glob_scan(lines: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """
     files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     in_order = files.withColumn("run_date", run_date(F.col("file_name"))).orderBy("run_date", "landed_at", "file_name")
-    return lines.join(in_order.withColumn("file_no", F.monotonically_increasing_id()), ["file_name", "landed_at"])
+    numbered = in_order.withColumn("file_no", F.monotonically_increasing_id())
+    return lines.join(numbered.hint("shuffle_hash"), ["file_name", "landed_at"])
 
 
 def newest_bars(typed: DataFrame, *rank: str) -> DataFrame:
@@ -122,8 +124,9 @@ def adjusted_history(lines: DataFrame) -> DataFrame:
     later one of all files' neighbours, so the pairs are found by aggregation, without a join.
     """
     typed = numbered_lines(lines).where(line_is_valid()).select("file_no", "line_no", *typed_cells())
+    rows = lines.count()
     # One exchange serves both steps inside a file and symbol, which hold no more rows than a file has dates.
-    in_file = usable_bars(typed).repartition("file_no", "symbol").groupBy("file_no", "symbol", "date").agg(
+    in_file = dealt(usable_bars(typed), rows, "file_no", "symbol").groupBy("file_no", "symbol", "date").agg(
         F.max_by("close", "line_no").alias("close"))
     before = Window.partitionBy("file_no", "symbol").orderBy("date")
     pairs = in_file.withColumn("before", F.lag("date").over(before)).withColumn(
@@ -136,7 +139,7 @@ def adjusted_history(lines: DataFrame) -> DataFrame:
 
     forward = Window.partitionBy("symbol").orderBy("date")
     shared = F.col("before") == F.lag("date").over(forward)
-    joined = daily.withColumn(
+    joined = dealt(daily, rows, "symbol").withColumn(
         "ratio", F.when(shared, F.col("ratio")).otherwise(F.col("close") / F.lag("close").over(forward)))
     backward = Window.partitionBy("symbol").orderBy(F.desc("date"))
     later = F.coalesce(F.product("ratio").over(backward.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
