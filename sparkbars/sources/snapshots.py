@@ -191,7 +191,7 @@ def point_in_time_features(lines: DataFrame) -> DataFrame:
     """
     typed = usable_bars(type_lines(current_lines(lines)))
     # One exchange serves all steps inside a file and symbol, which hold no more rows than a file has dates.
-    bars = typed.repartition("file_name", "symbol").groupBy("file_name", "symbol", "date").agg(
+    bars = dealt(typed, lines.count(), "file_name", "symbol").groupBy("file_name", "symbol", "date").agg(
         F.max("landed_at").alias("known_at"), F.max_by("close", "line_no").alias("close"))
     newest = newest_features(bars, "file_name", "symbol")
     series = Window.partitionBy("symbol").orderBy("date")

@@ -22,7 +22,7 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name, keys", [("adjusted_history", ["file_no", "symbol"])])
+@pytest.mark.parametrize("name, keys", [("adjusted_history", ["file_no", "symbol"]), ("point_in_time_features", ["file_name", "symbol"])])
 def test_snapshot_series_follow_the_rows(spark, monkeypatch, capsys, name, keys):
     lines, query = landed(spark), getattr(snapshots, name)
     usual = [tuple(r) for r in query(lines).collect()]
