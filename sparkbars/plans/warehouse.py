@@ -63,7 +63,8 @@ def rebuild_warehouse(spark: SparkSession, lines: DataFrame, warehouse: str, one
     else:
         raw = raw_prices_typed(current)
     raw = raw.select(*RAW_PRICE_SCHEMA.fieldNames())
-    raw.sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(raw_path)
+    # Parts of a bounded size, so that no task sorts more of a larger landing.
+    raw.hint("rebalance", F.col("symbol")).sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(raw_path)
     raw_written = spark.read.parquet(raw_path)
     daily_returns(raw_written).sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(fact_path)
     facts = spark.read.parquet(fact_path)

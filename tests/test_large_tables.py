@@ -5,8 +5,11 @@ import re
 import pytest
 
 from sparkbars import session
+from sparkbars.operators.returns import daily_returns
+from sparkbars.plans.warehouse import rebuild_warehouse
 from sparkbars.sources import snapshots
 from tests.compare import assert_same_rows
+from tests.frames import bars, day
 
 
 def landed(spark):
@@ -32,7 +35,20 @@ def test_snapshot_series_follow_the_rows(spark, monkeypatch, capsys, name, keys)
     assert_same_rows(usual, [tuple(r) for r in query(lines).collect()])
 
 
+def test_series_windows_follow_the_rows(spark, monkeypatch, capsys):
+    df = bars(spark, [(f"S{i % 50}", day(1 + i // 50), float(1 + i % 7)) for i in range(200)])
+    usual = [tuple(r) for r in daily_returns(df).collect()]
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    found = daily_returns(df)
+    assert re.search(r"hashpartitioning\(symbol#\d+, 20\)", plan(found, capsys))
+    assert_same_rows(usual, [tuple(r) for r in found.collect()])
+
+
 def test_current_lines_are_not_sorted(spark, capsys):
     found = plan(snapshots.current_lines(landed(spark)), capsys)
     assert "ShuffledHashJoin" in found and "Sort " not in found
 
+
+def test_rebuild_keeps_every_line(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    assert rebuild_warehouse(spark, landed(spark), str(tmp_path)).facts.count() == 360
