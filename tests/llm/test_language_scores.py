@@ -59,9 +59,11 @@ def test_model_trained_in_tasks(spark, monkeypatch):
     docs = spark.read.parquet(f"{base('sf0.01')}/documents.parquet").where("text is not null").select("doc_id", "text")
     ids = [subwords.of(words_of(row["text"])).astype(np.int64) for row in docs.collect()]
     counts = saved(counted(docs, spark.sparkContext.broadcast(subwords), vocabulary), "counted")
-    assert counts.where("window is not null").count() == len(ids)
+    # The attention learns from every subword of every text.
+    learned = [bytes(row["subwords"]) for row in counts.where("subwords is not null").collect()]
+    assert sorted(learned) == sorted(each.astype("<u4").tobytes() for each in ids)
     found, whole = fit_model(counts, vocabulary), train(ids, vocabulary, steps=1)
-    # Subwords and their successions come from all texts, wherever the windows were drawn.
+    # Subwords and their successions come from all texts, in whatever parts they were counted.
     assert (found.class_of == whole.class_of).all() and np.allclose(found.share, whole.share)
     assert np.allclose(found.weights["after"], whole.weights["after"])
     with_attention = found.score(ids).sum()
