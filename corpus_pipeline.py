@@ -17,7 +17,7 @@ from sparkbars.llm.decontamination import contaminated
 from sparkbars.llm.exact_dedup import exact_duplicates
 from sparkbars.llm.near_duplicates import near_duplicates
 from sparkbars.llm.queries import fold
-from sparkbars.llm.scratch import saved, scratch_path
+from sparkbars.llm.scratch import saved
 from sparkbars.llm.toxicity import REJECT_AT, fit_toxicity, score_toxicity
 
 ROW = "pipeline_row"
@@ -78,7 +78,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
