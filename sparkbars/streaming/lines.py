@@ -13,7 +13,6 @@ superseded version stay stored but drop out of every current view.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,16 +35,13 @@ STORED_SCHEMA = T.StructType([*LINE_SCHEMA.fields[:3], *RAW_PRICE_SCHEMA.fields,
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
-    """Write (or rewrite, on replay) the partition of one micro-batch."""
-    df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write (or rewrite, on replay) the partition of one micro-batch.
+
+    Its folder is named here, as dealing the rows by ``batch_id`` would sort all of them once more.
+    """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 class LineStore:
@@ -59,27 +55,22 @@ class LineStore:
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Type and store one micro-batch of raw lines.
 
-        The batch is validated once and kept in memory (spilling to disk) for
-        its three writes, instead of re-reading the landed files for each.
+        The batch is read twice, for its valid and its failing lines, and never held: what a large batch
+        fills beyond memory would be written and read once more.  Its versions come from what was stored.
         """
-        checked = (
-            batch.select(*LINE_SCHEMA.fieldNames())
-            .withColumn("_bad", first_failing_column())
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            ok = F.col("_bad").isNull()
-            valid = checked.where(ok).select("file_name", "landed_at", "line_no", *typed_cells())
-            cell = F.coalesce(*[F.when(F.col("_bad") == name, F.col(name)) for name in CELLS])
-            bad = checked.where(~ok).select("file_name", "landed_at", "line_no", F.col("_bad").alias("column"), cell.alias("cell"))
-            versions = checked.groupBy("file_name", "landed_at").agg(
-                F.array_sort(F.collect_set(F.when(ok, F.upper("symbol")))).alias("symbols")
-            )
-            write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
-            write_batch_partition(bad, self.quarantine_path, batch_id)
-            write_batch_partition(versions, self.versions_path, batch_id)
-        finally:
-            checked.unpersist()
+        version = ["file_name", "landed_at"]
+        checked = batch.select(*LINE_SCHEMA.fieldNames()).withColumn("_bad", first_failing_column())
+        valid = checked.where(F.col("_bad").isNull()).select(*version, "line_no", *typed_cells())
+        cell = F.coalesce(*[F.when(F.col("_bad") == name, F.col(name)) for name in CELLS])
+        bad = checked.where(F.col("_bad").isNotNull()).select(*version, "line_no", F.col("_bad").alias("column"), cell.alias("cell"))
+        write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
+        write_batch_partition(bad, self.quarantine_path, batch_id)
+
+        stored = self.lines_of_batch(batch_id).select(*version, F.upper("symbol").alias("symbol"))
+        failed = self.spark.read.schema(bad.schema).parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+        versions = stored.unionByName(failed.select(*version), allowMissingColumns=True).groupBy(*version).agg(
+            F.array_sort(F.collect_set("symbol")).alias("symbols"))
+        write_batch_partition(versions, self.versions_path, batch_id)
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.versions_path)
