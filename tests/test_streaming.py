@@ -68,6 +68,21 @@ def test_first_batch_of_only_invalid_lines(spark):
     assert sorted((r["symbol"], r["close"]) for r in latest.table().collect()) == [("AAA", 10.6), ("BBB", 11.0)]
 
 
+def test_batch_is_stored_without_holding_it(spark, monkeypatch):
+    def held(*_):
+        raise AssertionError("a batch may be larger than memory")
+
+    rows = [("a.csv", dt.datetime(2024, 1, 2), line, day, *["1.5"] * 4, "10", "abc") for line, day in enumerate(["2024-01-02", "no date"])]
+    store = LineStore(spark, tempfile.mkdtemp())
+    batch = spark.createDataFrame(rows, LINE_SCHEMA)
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(batch), name, held)
+    store.append(batch, 0)
+    assert store.raw_table().count() == 1
+    assert [r["symbols"] for r in spark.read.parquet(store.versions_path).collect()] == [["ABC"]]
+    assert [r["cell"] for r in spark.read.parquet(store.quarantine_path).collect()] == ["no date"]
+
+
 def test_replayed_batch_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="sparkbars-stream-")
     store = LineStore(spark, f"{root}/store")
