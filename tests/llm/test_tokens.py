@@ -1,7 +1,9 @@
+import gc
 import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -80,3 +82,14 @@ def test_forgetting_pieces_changes_no_ids(monkeypatch):
     for _ in range(2):
         found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in codes.encode(texts)]
         assert found == [library_encoding().encode_ordinary(text) for text in texts] and not codes
+
+
+def test_idle_workers_hold_no_pieces(spark):
+    def held(batches):
+        for rows in batches:
+            codes = [each for each in gc.get_objects() if type(each).__name__ == "PieceCodes"]
+            yield pd.DataFrame({"n": [len(codes)] * len(rows)})
+
+    docs = spark.read.parquet(f"{base('sf0.01')}/documents.parquet").repartition(8)
+    assert byte_bpe.encode_texts(docs, RANKS).where("octet_length(token_ids) > 0").count() > 0
+    assert {row["n"] for row in spark.range(0, 64, 1, 8).mapInPandas(held, "n long").collect()} == {0}
