@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import numpy as np
 
 from sparkbars.llm.components import components
 from sparkbars.llm.near_duplicates import near_duplicates, sketch
 from sparkbars.llm.queries import document_near_duplicates
+from sparkbars.session import checkpoint_dir
 from tests.llm.corpus import base, each_scale, no_docs, odd_docs, table
 
 
@@ -74,3 +77,12 @@ def test_components_of_a_path_and_a_star(spark):
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = dict.fromkeys(range(41), 0) | dict.fromkeys(range(100, 120), 100) | dict.fromkeys((50, 55, 60), 50)
     assert found == expected
+
+
+def test_only_what_the_result_reads_stays_on_disk(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = {*folder.iterdir()}
+    found = near_duplicates(spark.read.parquet(f"{base('sf0.01')}/documents.parquet"))
+    left = " ".join(path.name for path in folder.iterdir() if path not in before)
+    assert "sketches" in left and not any(name in left for name in ("buckets", "candidate-sets", "open-members"))
+    assert found.where("kept").count() > 0

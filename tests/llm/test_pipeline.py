@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_leaks, run
 from sparkbars.llm.scratch import saved
 from tests.llm.corpus import ODD_TEXTS, base, odd_docs
 
@@ -26,3 +26,9 @@ def test_odd_rows_pass_every_stage(spark):
     for _, stage in STAGES:
         empty = saved(stage(spark, empty, base("sf0.01")), "empty")
     assert empty.count() == 0
+
+
+def test_texts_are_not_dealt_out_to_drop_a_few(spark):
+    docs = spark.read.parquet(f"{base('sf0.01')}/documents.parquet")
+    plan = drop_benchmark_leaks(spark, docs, base("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
