@@ -1,8 +1,10 @@
 """A store of landed snapshot lines, appended micro-batch by micro-batch.
 
 Three Parquet folders under one root:
-  lines/       valid lines, typed, with file_name, landed_at and line_no
-  quarantine/  lines with a cell that fails the typed load, and the cell
+  lines/       typed lines with file_name, landed_at and line_no; a line with a
+               cell that fails the typed load also has the cell and its column,
+               and drops out of every view
+  quarantine/  the failing lines alone
   versions/    one row per landed file version: file_name, landed_at and the
                symbols on its valid lines
 Each is partitioned by ``batch_id``; line files are sorted by symbol, so a
@@ -31,7 +33,9 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-STORED_SCHEMA = T.StructType([*LINE_SCHEMA.fields[:3], *RAW_PRICE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+FAILURE = ("column", "cell")
+STORED_SCHEMA = T.StructType([*LINE_SCHEMA.fields[:3], *RAW_PRICE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in FAILURE),
+                              T.StructField("batch_id", T.LongType())])
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
@@ -55,21 +59,19 @@ class LineStore:
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Type and store one micro-batch of raw lines.
 
-        The batch is read twice, for its valid and its failing lines, and never held: what a large batch
-        fills beyond memory would be written and read once more.  Its versions come from what was stored.
+        The batch is read and checked once, and never held: what a large batch fills beyond memory would be
+        written and read once more.  Its failing lines and its versions come from what was stored.
         """
-        version = ["file_name", "landed_at"]
+        place = ["file_name", "landed_at", "line_no"]
         checked = batch.select(*LINE_SCHEMA.fieldNames()).withColumn("_bad", first_failing_column())
-        valid = checked.where(F.col("_bad").isNull()).select(*version, "line_no", *typed_cells())
         cell = F.coalesce(*[F.when(F.col("_bad") == name, F.col(name)) for name in CELLS])
-        bad = checked.where(F.col("_bad").isNotNull()).select(*version, "line_no", F.col("_bad").alias("column"), cell.alias("cell"))
-        write_batch_partition(valid, self.lines_path, batch_id, ("symbol", "date"))
-        write_batch_partition(bad, self.quarantine_path, batch_id)
-
-        stored = self.lines_of_batch(batch_id).select(*version, F.upper("symbol").alias("symbol"))
-        failed = self.spark.read.schema(bad.schema).parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-        versions = stored.unionByName(failed.select(*version), allowMissingColumns=True).groupBy(*version).agg(
-            F.array_sort(F.collect_set("symbol")).alias("symbols"))
+        typed = checked.select(*place, *typed_cells(), F.col("_bad").alias("column"), cell.alias("cell"))
+        write_batch_partition(typed, self.lines_path, batch_id, ("symbol", "date"))
+
+        stored = self._stored().where(F.col("batch_id") == batch_id)
+        write_batch_partition(stored.where(F.col("column").isNotNull()).select(*place, *FAILURE), self.quarantine_path, batch_id)
+        symbol = F.when(F.col("column").isNull(), F.upper("symbol"))
+        versions = stored.groupBy("file_name", "landed_at").agg(F.array_sort(F.collect_set(symbol)).alias("symbols"))
         write_batch_partition(versions, self.versions_path, batch_id)
 
     def exists(self) -> bool:
@@ -79,11 +81,14 @@ class LineStore:
         versions = self.spark.read.parquet(self.versions_path)
         return versions.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
-    def lines(self) -> DataFrame:
-        """Stored typed lines of all file versions, with the batch that stored them."""
-        # The schema is given, so a store without any valid line yet reads as empty.
+    def _stored(self) -> DataFrame:
+        # The schema is given, so a store without any line yet reads as empty.
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path)
 
+    def lines(self) -> DataFrame:
+        """Valid typed lines of all file versions, with the batch that stored them."""
+        return self._stored().where(F.col("column").isNull()).drop(*FAILURE)
+
     def lines_of_batch(self, batch_id: int) -> DataFrame:
         """Typed valid lines that one micro-batch stored (its own partition)."""
         return self.lines().where(F.col("batch_id") == batch_id)

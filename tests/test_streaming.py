@@ -83,6 +83,21 @@ def test_batch_is_stored_without_holding_it(spark, monkeypatch):
     assert [r["cell"] for r in spark.read.parquet(store.quarantine_path).collect()] == ["no date"]
 
 
+def test_batch_is_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    rows = [row for part in chunks() for row in part]
+    store = LineStore(spark, tempfile.mkdtemp(prefix="sparkbars-stream-"))
+    store.append(spark.createDataFrame(rows, LINE_SCHEMA).mapInPandas(counted, LINE_SCHEMA), 0)
+    assert seen.value == len(rows)
+    assert store.lines().count() == len(rows) - 1 and spark.read.parquet(store.quarantine_path).count() == 1
+
+
 def test_replayed_batch_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="sparkbars-stream-")
     store = LineStore(spark, f"{root}/store")
