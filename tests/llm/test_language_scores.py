@@ -121,6 +121,22 @@ def test_model_is_a_distribution_and_slopes_are_right():
         assert abs((high - low) / 0.04 - slopes[at]) < 0.05 * abs(slopes[at]) + 1e-5, name
 
 
+def test_steep_weights_leave_scores_finite():
+    texts = [np.arange(start, start + 90) for start in range(30)]
+    model = train(texts, 500, steps=5)
+    for name in ("out", "out_group"):
+        model.weights[name] *= 1e5
+    assert np.isfinite(model.score(texts)).all()
+    assert all(np.isfinite(slopes).all() for slopes in gradients(model, *windows_of(model.class_of[texts[0]])).values())
+
+
+def test_sums_by_class():
+    rng = np.random.default_rng(5)
+    rows, classes = rng.normal(size=(900, 8)).astype("f4"), rng.integers(0, 200, 900)
+    expected = np.stack([rows[classes == each].sum(axis=0) for each in range(CLASSES)])
+    assert np.allclose(attention_model.summed_by_class(rows, classes), expected, atol=1e-5)
+
+
 def test_odd_rows(spark):
     docs = odd_docs(spark)
     for learn in (F.lit(True), F.col("doc_id") > 3, F.lit(False)):
